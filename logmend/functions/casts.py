@@ -16,8 +16,7 @@ INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 # yyyy-M-d HH:mm:ss with an optional fraction of 1 to 9 digits.
 TIMESTAMP_PATTERN = (
-    "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) "
-    "([0-9]{2}):([0-9]{2}):([0-9]{2})(\\.([0-9]{1,9}))?\\z"
+    "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?\\z"
 )
 
 
@@ -45,14 +44,17 @@ def to_timestamp_ntz(text: Column | str) -> Column:
     (a bare date, a ``T`` separator, February 30, hour 24) is NULL.
     """
     text = _col(text)
+    ok = text.rlike(TIMESTAMP_PATTERN)
+    # Once the shape is checked, the parts are the pieces between separators.
+    parts = F.split(text, "[-: .]", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
+        return F.get(parts, i).try_cast("int")
 
-    ok = text.rlike(TIMESTAMP_PATTERN)
-    year, month, day = part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int")
-    hour, minute, second = part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int")
-    micros = F.rpad(F.substring(part(8), 1, 6), 6, "0").try_cast("int")
+    year, month, day = part(0), part(1), part(2)
+    hour, minute, second = part(3), part(4), part(5)
+    micros = F.rpad(F.substring(F.coalesce(F.get(parts, 6), F.lit("")), 1, 6), 6, "0") \
+        .try_cast("int")
     in_range = (
         month.between(1, 12) & day.between(1, 31) & hour.between(0, 23)
         & minute.between(0, 59) & second.between(0, 59)

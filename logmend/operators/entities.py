@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logmend.functions import casts
 from logmend.functions import fields as fl
+from logmend.functions.pinning import pin
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,9 @@ def project(emitted: DataFrame, order: str = "seq") -> DataFrame:
 
     ``emitted`` has ``route, key, <order>, master_line, detail_line``.
     """
-    m = fl.split_fields("master_line")
-    d = fl.split_fields("detail_line")
-    df = emitted.withColumn("_m", m).withColumn("_d", d)
+    route = F.col("route")
+    split = pin(emitted, {"_m": fl.split_fields("master_line"),
+                          "_d": fl.split_fields("detail_line")})
 
     def mf(i: int) -> Column:
         return fl.field("_m", i)
@@ -88,11 +89,12 @@ def project(emitted: DataFrame, order: str = "seq") -> DataFrame:
     def df_(i: int) -> Column:
         return fl.field("_d", i)
 
-    route = F.col("route")
+    # Typed transaction values, parsed once per row.
+    typed = pin(split, {"_tx_seq": F.when(route == 3, casts.to_int32(mf(2))),
+                        "_bal": F.when(route == 3, casts.to_int32(mf(5))),
+                        "_reg": F.when(route == 3, casts.to_timestamp_ntz(mf(3)))})
+    tx_seq, aftr_bal, reg = F.col("_tx_seq"), F.col("_bal"), F.col("_reg")
     alone = F.col("detail_line").isNull()
-    tx_seq = casts.to_int32(mf(2))
-    aftr_bal = casts.to_int32(mf(5))
-    reg = casts.to_timestamp_ntz(mf(3))
     missing = (
         F.when(route == 1, ~_present(mf(3), df_(3), df_(4)))
         .when(route == 2, F.when(alone, ~_present(mf(3), mf(4)))
@@ -125,12 +127,11 @@ def project(emitted: DataFrame, order: str = "seq") -> DataFrame:
     }
     target = (F.when(route == 1, F.lit("customer")).when(route == 2, F.lit("account"))
               .when(route == 3, F.lit("transaction")))
-    return df.select(
-        "route", "key", order, "master_line", "detail_line",
-        target.alias("target"),
-        *[cols[c].cast(t).alias(c) for c, t in ALL_COLUMNS],
-        reason.alias("reason"),
-    )
+    out = pin(typed, {"target": target,
+                      **{c: cols[c].cast(t) for c, t in ALL_COLUMNS},
+                      "reason": reason})
+    return out.select("route", "key", order, "master_line", "detail_line", "target",
+                      *[c for c, _ in ALL_COLUMNS], "reason")
 
 
 def valid_rows(projected: DataFrame) -> DataFrame:

@@ -48,8 +48,14 @@ def master_tag_of(route: Column) -> Column:
     return expr
 
 
-def _annotate_window(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Annotate rows with ``pos``, ``prev_line`` and ``prev_pos`` per group."""
+def _annotate_window(rows: DataFrame, group: list[str], order: str,
+                     ttl: int | None = None) -> DataFrame:
+    """Annotate rows with ``pos``, ``prev_line`` and ``prev_pos`` per group.
+
+    With ``ttl``, a key's state is dropped when its next row arrives more than
+    ``ttl`` (in ``order`` units) after its previous row, so that row starts
+    afresh; ``_gap_expired`` marks it.
+    """
     w = Window.partitionBy(*group).orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,9 +64,11 @@ def _annotate_window(rows: DataFrame, group: list[str], order: str) -> DataFrame
         .withColumn("_rn", F.row_number().over(w))
         .withColumn("prev_line", F.lag("line").over(w))
         .withColumn("_prev_standalone", F.lag("standalone").over(w))
+        .withColumn("_gap_expired", F.lit(False) if ttl is None else
+                    F.coalesce(F.col(order) - F.lag(order).over(w) > F.lit(ttl), F.lit(False)))
     )
     start = ((F.col("_rn") == 1) | (F.col("line") == F.col("prev_line"))
-             | F.coalesce(F.col("_prev_standalone"), F.lit(False)))
+             | F.coalesce(F.col("_prev_standalone"), F.lit(False)) | F.col("_gap_expired"))
     stage2 = (
         stage1
         .withColumn("_start_rn", F.when(start, F.col("_rn")))
@@ -78,10 +86,11 @@ def _annotate_window(rows: DataFrame, group: list[str], order: str) -> DataFrame
 def classify_actions(annotated: DataFrame) -> DataFrame:
     """Turn ``pos`` / ``prev_pos`` into the row's action and its pair."""
     even = (F.col("pos") % 2) == 0
+    fresh = F.col("_gap_expired") if "_gap_expired" in annotated.columns else F.lit(False)
     action = (
         F.when(~even, F.lit(PAIRED))
         .when(F.col("standalone"), F.lit(ALONE))
-        .when((F.col("line") == F.col("prev_line")) & ((F.col("prev_pos") % 2) == 0),
+        .when((F.col("line") == F.col("prev_line")) & ((F.col("prev_pos") % 2) == 0) & ~fresh,
               F.lit(SUPPRESSED))
         .otherwise(F.lit(PENDING))
     )
@@ -105,7 +114,7 @@ def classify_actions(annotated: DataFrame) -> DataFrame:
 
 def annotate_pairs(routed: DataFrame, order: str = "seq",
                    hot_keys: DataFrame | None = None,
-                   chunk_rows: int = 1_000_000) -> DataFrame:
+                   chunk_rows: int = 1_000_000, ttl: int | None = None) -> DataFrame:
     """Run the pairing state machine over routed lines.
 
     ``routed`` needs ``route``, ``key``, ``line`` (without trailing CR),
@@ -117,9 +126,13 @@ def annotate_pairs(routed: DataFrame, order: str = "seq",
     ``hot_keys`` (``route``, ``key``) names keys to split into chunks of about
     ``chunk_rows`` rows in arrival order so that no task holds a whole hot
     key; the result is the same with or without it.
+
+    ``ttl`` expires a pending line when its key's next row arrives more than
+    ``ttl`` later (in ``order`` units); see :func:`expired_halves`.  It runs
+    on one window per key.
     """
-    if hot_keys is None:
-        return classify_actions(_annotate_window(routed, ["route", "key"], order))
+    if hot_keys is None or ttl is not None:
+        return classify_actions(_annotate_window(routed, ["route", "key"], order, ttl))
     from logmend.operators.scan import annotate_pairs_split
     return classify_actions(annotate_pairs_split(routed, order, hot_keys, chunk_rows))
 
@@ -157,3 +170,32 @@ def pending_at_end(actions: DataFrame, order: str = "seq") -> DataFrame:
 def suppressed_repeats(actions: DataFrame, order: str = "seq") -> DataFrame:
     """Rows ignored because they repeat their key's pending line."""
     return actions.where(F.col("action") == SUPPRESSED).select(order, "route", "key")
+
+
+def expired_halves(actions: DataFrame, order: str, ttl: int, now: Column) -> DataFrame:
+    """Pending lines dropped by a time-to-live: ``route, key, <order>, line,
+    expired_by`` where ``expired_by`` is the row that found its key expired,
+    NULL when the line was still waiting at ``now`` with its ttl passed.
+
+    ``actions`` must come from :func:`annotate_pairs` with the same ``ttl``.
+    """
+    w = Window.partitionBy("route", "key").orderBy(order)
+    held = F.when(F.col("action") == PENDING,
+                  F.struct(F.col(order).alias("o"), F.col("line").alias("l")))
+    marked = (
+        actions
+        .withColumn("_held", F.last(held, ignorenulls=True).over(
+            w.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_prev_action", F.lag("action").over(w))
+    )
+    by_gap = (marked.where(F.col("_gap_expired")
+                           & F.col("_prev_action").isin(PENDING, SUPPRESSED))
+              .select("route", "key", F.col("_held.o").alias(order),
+                      F.col("_held.l").alias("line"), F.col(order).alias("expired_by")))
+    last_row = F.max_by(F.struct(F.col(order).alias("o"), F.col("action").alias("a")), F.col(order))
+    tails = actions.groupBy("route", "key").agg(last_row.alias("_last"))
+    waiting = pending_at_end(actions, order).join(tails, ["route", "key"])
+    at_end = (waiting.where(now - F.col("_last.o") > F.lit(ttl))
+              .select("route", "key", order, "line",
+                      F.lit(None).cast(actions.schema[order].dataType).alias("expired_by")))
+    return by_gap.unionByName(at_end)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmend.functions import fields as fl
+from logmend.functions.pinning import pin
 
 
 def clean_lines(log: DataFrame, line: str = "line") -> DataFrame:
@@ -21,15 +22,14 @@ def clean_lines(log: DataFrame, line: str = "line") -> DataFrame:
 def parse_lines(log: DataFrame) -> DataFrame:
     """Add ``fields``, ``tag``, ``key``, ``route``, ``standalone`` and
     ``reject_reason`` to a log whose ``line`` has lost its trailing CR."""
-    fields = fl.split_fields("line")
-    return (
-        log.withColumn("fields", fields)
-        .withColumn("tag", fl.split_tag("line"))
-        .withColumn("key", fl.derive_key("fields"))
-        .withColumn("route", fl.route_of(fl.field("fields", 0)))
-        .withColumn("standalone", fl.is_standalone("fields") & (F.col("route") == 2))
-        .withColumn("reject_reason", fl.reject_reason("fields"))
-    )
+    split = pin(log, {"fields": fl.split_fields("line")})
+    return pin(split, {
+        "tag": fl.split_tag("line"),
+        "key": fl.derive_key("fields"),
+        "route": fl.route_of(fl.field("fields", 0)),
+        "standalone": fl.is_standalone("fields") & (fl.route_of(fl.field("fields", 0)) == 2),
+        "reject_reason": fl.reject_reason("fields"),
+    })
 
 
 def keyed_lines(parsed: DataFrame) -> DataFrame:

@@ -164,3 +164,22 @@ def role_join(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_m.seq").alias("master_seq"), F.col("_m.line").alias("master_line"),
         F.col("_d.seq").alias("detail_seq"), F.col("_d.line").alias("detail_line"),
     )
+
+
+# Arrival positions a half may wait for its other half in pending_ttl_expiry.
+PENDING_TTL_LINES = 10_000
+
+
+def pending_ttl_expiry(spark: SparkSession, data_dir: str,
+                       ttl_lines: int = PENDING_TTL_LINES) -> DataFrame:
+    """Halves dropped by a time-to-live instead of waiting forever.
+
+    Arrival order stands in for time: a key's state expires when ``ttl_lines``
+    log lines pass without a line of that key.  Lists each expired half with
+    the line that found it expired (NULL when the log ended first).
+    """
+    lines = routing.pairable_lines(parsed_log(spark, data_dir)).select(
+        "route", "key", "seq", "line", "standalone")
+    actions = pairing.annotate_pairs(lines, "seq", ttl=ttl_lines)
+    now = F.lit(parsed_log(spark, data_dir).agg(F.max("seq")).first()[0])
+    return pairing.expired_halves(actions, "seq", ttl_lines, now)
