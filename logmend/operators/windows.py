@@ -101,9 +101,10 @@ def window_end_micros(ts: Column, size_s: int) -> Column:
 
 
 def prior_max(rows: DataFrame, order: str, value: str, out: str,
-              chunk_rows: int = WATERMARK_CHUNK_ROWS) -> DataFrame:
+              chunk_rows: int = WATERMARK_CHUNK_ROWS, initial: Column | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over all rows with a smaller
-    ``order`` (NULL for the first row).
+    ``order`` and ``initial`` (the maximum seen before these rows; NULL for
+    none).
 
     The running maximum is global, so it is computed in arrival-ordered
     chunks: a window per chunk, plus the maximum of all earlier chunks from a
@@ -111,8 +112,10 @@ def prior_max(rows: DataFrame, order: str, value: str, out: str,
     """
     bounds = rows.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
                       F.count(F.lit(1)).alias("n")).first()
+    if initial is None:
+        initial = F.lit(None).cast(rows.schema[value].dataType)
     if bounds is None or bounds["n"] == 0:
-        return rows.withColumn(out, F.lit(None).cast(rows.schema[value].dataType))
+        return rows.withColumn(out, initial)
     lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     chunks = max(1, -(-n // chunk_rows))
     width = max(1, -(-(hi - lo + 1) // chunks))
@@ -125,19 +128,20 @@ def prior_max(rows: DataFrame, order: str, value: str, out: str,
     carry = per_chunk.select("_chunk", F.max("_chunk_max").over(wc).alias("_carry"))
     joined = skew.join_small(local, carry, ["_chunk"], "left")
     return joined.select(*rows.columns,
-                         F.greatest(F.col("_carry"), F.col("_local_max")).alias(out))
+                         F.greatest(F.col("_carry"), F.col("_local_max"), initial).alias(out))
 
 
 def late_flags(rows: DataFrame, ts: str, arrival: str, delay_s: int, size_s: int,
-               chunk_rows: int = WATERMARK_CHUNK_ROWS) -> DataFrame:
+               chunk_rows: int = WATERMARK_CHUNK_ROWS, initial_max: Column | None = None) -> DataFrame:
     """Add ``late``: whether the row's window had closed when it arrived.
 
     The watermark at a row's arrival is the largest ``ts`` of the rows that
     arrived before it minus ``delay_s``; a row is late when the end of its
     ``size_s`` window is at or before that watermark.  A row behind the
-    watermark whose window is still open is not late.
+    watermark whose window is still open is not late.  ``initial_max`` is the
+    largest ``ts`` that arrived before ``rows`` (a stream's earlier batches).
     """
-    with_max = prior_max(rows, arrival, ts, "_prior_max", chunk_rows)
+    with_max = prior_max(rows, arrival, ts, "_prior_max", chunk_rows, initial_max)
     wm = F.unix_micros(F.col("_prior_max")) - F.lit(delay_s * MICROS)
     late = F.coalesce(window_end_micros(F.col(ts), size_s) <= wm, F.lit(False))
     return with_max.withColumn("late", late).drop("_prior_max")
