@@ -82,3 +82,74 @@ def pair(rows):
             else:
                 out.append((route, key, seq, line, p[1]))
     return out, pending, suppressed
+
+
+TX_PATTERN = re.compile(
+    r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?")
+
+
+def to_timestamp(s):
+    import datetime as dt
+    if s is None:
+        return None
+    m = TX_PATTERN.fullmatch(s)
+    if not m or not s.isascii():
+        return None
+    y, mo, d, h, mi, se = (int(m.group(i)) for i in range(1, 7))
+    frac = (m.group(7) or "")[:6].ljust(6, "0")
+    if h > 23 or mi > 59 or se > 59:
+        return None
+    try:
+        return dt.datetime(y, mo, d, h, mi, se, int(frac))
+    except ValueError:
+        return None
+
+
+def get(f, i):
+    return f[i] if i < len(f) else None
+
+
+def project(route, master, detail):
+    """(target, row dict, reason) of one emission."""
+    m = split_fields(master)
+    d = split_fields(detail) if detail is not None else None
+    if route == 1:
+        if None in (get(m, 3), get(d, 3), get(d, 4)):
+            return "customer", None, "missing_field"
+        return "customer", dict(cust_no=m[1], cust_nm=m[3], rec_nm=get(m, 4) or "",
+                                sex_cd=d[3], cust_attr=d[4]), None
+    if route == 2:
+        need = [get(m, 3), get(m, 4)] + ([] if d is None else [get(d, 3)])
+        if None in need:
+            return "account", None, "missing_field"
+        return "account", dict(acct_no=m[1], cust_no=m[3], gds_nm=m[4],
+                               link_acct_no="" if d is None else d[3]), None
+    if None in (get(m, 2), get(m, 3), get(m, 4), get(m, 5), get(d, 4)):
+        return "transaction", None, "missing_field"
+    tx, bal = to_int32(m[2]), to_int32(m[5])
+    if tx is None or bal is None:
+        return "transaction", None, "bad_integer"
+    ts = to_timestamp(m[3])
+    if ts is None:
+        return "transaction", None, "bad_timestamp"
+    return "transaction", dict(acct_no=m[1], tx_seq=tx, reg_dttm=ts, tx_chnl=m[4],
+                               aftr_bal=bal, recv_nm=d[4]), None
+
+
+KEYS = {"customer": ("cust_no",), "account": ("acct_no",), "transaction": ("acct_no", "tx_seq")}
+
+
+def final_tables(emissions, priors):
+    """Target rows after loading ``emissions`` (in seq order) over ``priors``
+    (dict target -> list of row dicts)."""
+    out = {t: list(rows) for t, rows in priors.items()}
+    seen = {t: {tuple(r[k] for k in KEYS[t]) for r in rows} for t, rows in priors.items()}
+    for route, key, seq, master, detail in sorted(emissions, key=lambda e: e[2]):
+        target, row, reason = project(route, master, detail)
+        if reason:
+            continue
+        k = tuple(row[c] for c in KEYS[target])
+        if k not in seen[target]:
+            seen[target].add(k)
+            out[target].append(row)
+    return out
