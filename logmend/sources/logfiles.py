@@ -4,7 +4,7 @@ poll are read, and only complete lines.
 Offsets are ``{file: {"end": byte, "head": fingerprint}}``.  At each poll the
 driver lists the folder and, per file, finds the last newline byte (reading
 backwards from the end, usually a few kilobytes) and a fingerprint of the
-file's first bytes.  A micro-batch reads, per file, the bytes from the
+file's first line.  A micro-batch reads, per file, the bytes from the
 previous end to the new one; a file whose fingerprint changed or whose
 complete part shrank below the previous end is read again from its start, as
 a new file.  The reading itself happens on executors, in byte ranges of at
@@ -55,9 +55,13 @@ def _complete_end(path: str, size: int) -> int:
     return 0
 
 
-def _head(path: str, end: int) -> str:
+def _head(path: str) -> str:
+    """Fingerprint of the file's first line (at most ``HEAD_BYTES`` bytes),
+    which no longer changes once that line is complete."""
     with open(path, "rb") as f:
-        return hashlib.sha1(f.read(min(HEAD_BYTES, end))).hexdigest()
+        head = f.read(HEAD_BYTES)
+    cut = head.find(b"\n")
+    return hashlib.sha1(head if cut < 0 else head[:cut + 1]).hexdigest()
 
 
 def _decode(raw: bytes) -> str:
@@ -129,7 +133,7 @@ class GrowingLogStreamReader(DataSourceStreamReader):
                 continue
             end = _complete_end(path, os.path.getsize(path))
             if end > 0:
-                out[name] = {"end": end, "head": _head(path, end)}
+                out[name] = {"end": end, "head": _head(path)}
         return out
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
