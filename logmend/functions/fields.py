@@ -49,7 +49,8 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Remove one trailing carriage return (a CR ends a line)."""
-    return F.regexp_replace(_col(line), "\r\\z", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column | str) -> Column:
@@ -60,10 +61,11 @@ def split_fields(line: Column | str) -> Column:
     carriage return (see :func:`strip_cr`).
     """
     line = _col(line)
+    trimmed = F.rtrim(line, F.lit(","))
     return (
         F.when(line == "", F.array(F.lit("")))
-        .when(line.rlike("^,+\\z"), F.array().cast("array<string>"))
-        .otherwise(F.split(F.regexp_replace(line, ",+\\z", ""), ",", -1))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, ",", -1))
     )
 
 

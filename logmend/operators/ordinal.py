@@ -21,15 +21,16 @@ HOT_GROUP_ROWS = 2_000_000
 
 
 def row_numbers(rows: DataFrame, group: Sequence[str], order: str, out: str = "rn",
-                hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+                hot_group_rows: int | None = HOT_GROUP_ROWS,
+                row_bound: int | None = None) -> DataFrame:
     """Add ``out``, the 1-based position of each row within its group by the
-    integral, unique-within-group column ``order``."""
+    integral, unique-within-group column ``order``.  ``row_bound`` (at least
+    the number of rows) skips the search for hot groups when none can exist."""
     group = list(group)
     hot = None
     if hot_group_rows is not None:
-        hot = skew.hot_keys(rows, group, hot_group_rows, order=order, chunk_rows=hot_group_rows)
-        if hot.isEmpty():
-            hot = None
+        hot = skew.detect(rows, group, hot_group_rows, order=order, chunk_rows=hot_group_rows,
+                          row_bound=row_bound)
     if hot is None:
         w = Window.partitionBy(*group).orderBy(order)
         return rows.withColumn(out, F.row_number().over(w).cast("long"))

@@ -20,7 +20,8 @@ HOT_GROUP_ROWS = 2_000_000
 
 
 def with_next(rows: DataFrame, group: str, order: Sequence[str], chunk_by: Column,
-              carry: Sequence[str], hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+              carry: Sequence[str], hot_group_rows: int | None = HOT_GROUP_ROWS,
+              row_bound: int | None = None) -> DataFrame:
     """Add ``next_<c>`` for every column ``c`` of ``carry``: its value on the
     group's next row in ``order`` (NULL for the last row).
 
@@ -30,9 +31,8 @@ def with_next(rows: DataFrame, group: str, order: Sequence[str], chunk_by: Colum
     rows = rows.withColumn("_cb", chunk_by.cast("long"))
     hot = None
     if hot_group_rows is not None:
-        hot = skew.hot_keys(rows, [group], hot_group_rows, order="_cb", chunk_rows=hot_group_rows)
-        if hot.isEmpty():
-            hot = None
+        hot = skew.detect(rows, [group], hot_group_rows, order="_cb", chunk_rows=hot_group_rows,
+                          row_bound=row_bound)
     if hot is None:
         w = Window.partitionBy(group).orderBy(*order)
         out = rows
@@ -64,13 +64,14 @@ def with_next(rows: DataFrame, group: str, order: Sequence[str], chunk_by: Colum
 
 def next_event_matches(events: DataFrame, group: str, ts: str, event_id: str, event_type: str,
                        within_s: float, first_type: str, next_type: str | None = None,
-                       hot_group_rows: int | None = HOT_GROUP_ROWS) -> DataFrame:
+                       hot_group_rows: int | None = HOT_GROUP_ROWS,
+                       row_bound: int | None = None) -> DataFrame:
     """Matches of "an event of ``first_type`` and the group's directly next
     event, less than ``within_s`` seconds later", the next event optionally
     required to be of ``next_type``.  Matches may overlap."""
     chunk_by = F.unix_micros(F.col(ts))
     nexts = with_next(events, group, [ts, event_id], chunk_by, [event_id, ts, event_type],
-                      hot_group_rows)
+                      hot_group_rows, row_bound)
     gap = F.unix_micros(F.col(f"next_{ts}")) - F.unix_micros(F.col(ts))
     cond = ((F.col(event_type) == first_type) & F.col(f"next_{event_id}").isNotNull()
             & (gap < F.lit(int(within_s * 1_000_000))))

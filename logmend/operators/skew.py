@@ -50,6 +50,18 @@ def hot_keys(rows: DataFrame, group: Sequence[str], threshold: int,
                       width.cast("long").alias("_width"))
 
 
+def detect(rows: DataFrame, group: Sequence[str], threshold: int, order: str | None = None,
+           chunk_rows: int | None = None, row_bound: int | None = None) -> DataFrame | None:
+    """Hot groups of ``rows`` (see :func:`hot_keys`), or None when there are
+    none.  ``row_bound``, an upper bound of the row count (a Parquet
+    footer count, say), skips the sample when no group can reach
+    ``threshold``."""
+    if row_bound is not None and row_bound <= threshold:
+        return None
+    hot = hot_keys(rows, group, threshold, order=order, chunk_rows=chunk_rows)
+    return None if hot.isEmpty() else hot
+
+
 def join_small(rows: DataFrame, small: DataFrame, on: Sequence[str],
                how: str = "left", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``small`` into ``rows``, broadcasting it only after checking that it

@@ -60,18 +60,21 @@ def keyed_reduce(rows: DataFrame, key: str, v: str) -> DataFrame:
 
 
 def count_groups(rows: DataFrame, key: str, order: str, size: int,
-                 hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS) -> DataFrame:
+                 hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS,
+                 row_bound: int | None = None) -> DataFrame:
     """Rows with ``_grp``: the index of their window of ``size`` rows within
     the key, in ``order``."""
-    numbered = ordinal.row_numbers(rows, [key], order, out="_rn", hot_group_rows=hot_group_rows)
+    numbered = ordinal.row_numbers(rows, [key], order, out="_rn", hot_group_rows=hot_group_rows,
+                                   row_bound=row_bound)
     return numbered.withColumn("_grp", F.floor((F.col("_rn") - 1) / size))
 
 
 def count_window_sum(rows: DataFrame, key: str, order: str, v: str, size: int,
-                     hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS) -> DataFrame:
+                     hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS,
+                     row_bound: int | None = None) -> DataFrame:
     """Per key, consecutive windows of ``size`` rows in ``order``; only full
     windows emit, with their first and last ``order`` and the sum of ``v``."""
-    grouped = count_groups(rows, key, order, size, hot_group_rows)
+    grouped = count_groups(rows, key, order, size, hot_group_rows, row_bound)
     return (grouped.groupBy(key, "_grp")
             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("first_seq"),
                  F.max(order).alias("last_seq"), F.sum(F.col(v).cast("bigint")).alias("sum_v"))
@@ -80,11 +83,12 @@ def count_window_sum(rows: DataFrame, key: str, order: str, v: str, size: int,
 
 
 def count_window_average(rows: DataFrame, key: str, order: str, v: str, size: int = 2,
-                         hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS) -> DataFrame:
+                         hot_group_rows: int | None = ordinal.HOT_GROUP_ROWS,
+                         row_bound: int | None = None) -> DataFrame:
     """After every ``size`` values of a key, their integer mean (truncated
     toward zero) with the ``order`` of the last one; a partial window emits
     nothing."""
-    grouped = count_groups(rows, key, order, size, hot_group_rows)
+    grouped = count_groups(rows, key, order, size, hot_group_rows, row_bound)
     return (grouped.groupBy(key, "_grp")
             .agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias(order),
                  F.sum(F.col(v).cast("bigint")).alias("_s"))

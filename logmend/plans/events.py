@@ -45,12 +45,14 @@ def counted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_window(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Sums of each key's consecutive full windows of three values."""
-    return windows.count_window_sum(counted_values(spark, data_dir), "key", "seq", "v", size)
+    values = counted_values(spark, data_dir)
+    return windows.count_window_sum(values, "key", "seq", "v", size, row_bound=values.count())
 
 
 def count_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer mean of every two consecutive values of a key."""
-    return windows.count_window_average(counted_values(spark, data_dir), "key", "seq", "v", 2)
+    values = counted_values(spark, data_dir)
+    return windows.count_window_average(values, "key", "seq", "v", 2, row_bound=values.count())
 
 
 def flagged_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +82,10 @@ def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pattern(spark: SparkSession, data_dir: str, next_type: str | None) -> DataFrame:
+    bound = read_table(spark, data_dir, "login_events").count()
     matches = patterns.next_event_matches(login_events(spark, data_dir), "user_id", "ts",
-                                          "event_id", "event_type", 2.0, "fail", next_type)
+                                          "event_id", "event_type", 2.0, "fail", next_type,
+                                          row_bound=bound)
     return matches.select("user_id", F.col("event_id").alias("first_event_id"),
                           F.col("ts").alias("first_ts"),
                           F.col("next_event_id"), F.col("next_ts"),

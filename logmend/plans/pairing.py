@@ -13,36 +13,43 @@ from pyspark.sql import functions as F
 
 from logmend.functions import fields as fl
 from logmend.operators import entities, loading, pairing, routing
-from logmend.operators.skew import hot_keys as find_hot_keys
+from logmend.operators import skew
 from logmend.plans.parsing import parsed_log
+from logmend.sources.tables import read_table
 
 # Rows per task above which a single pairing key is split into chunks.
 HOT_KEY_ROWS = 2_000_000
 
 
 def pair_actions(parsed: DataFrame, order: str = "seq",
-                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                 hot_key_rows: int | None = HOT_KEY_ROWS,
+                 row_bound: int | None = None) -> DataFrame:
     """Pairing actions of parsed lines; rejected lines take no part.
 
     Keys estimated to hold more than ``hot_key_rows`` lines are split into
     arrival-ordered chunks (the result is the same); ``None`` disables the
-    split.
+    split.  ``row_bound`` (at least the number of lines) skips the search
+    for hot keys when no key can hold that many.
     """
     lines = routing.pairable_lines(parsed).select("route", "key", order, "line", "standalone")
     hot = None
     if hot_key_rows is not None:
-        hot = find_hot_keys(lines, ["route", "key"], hot_key_rows, order=order,
-                            chunk_rows=hot_key_rows)
-        if hot.isEmpty():
-            hot = None
+        hot = skew.detect(lines, ["route", "key"], hot_key_rows, order=order,
+                          chunk_rows=hot_key_rows, row_bound=row_bound)
     return pairing.annotate_pairs(lines, order, hot_keys=hot,
                                   chunk_rows=hot_key_rows or 1)
 
 
+def log_rows(spark: SparkSession, data_dir: str) -> int:
+    """Rows of the log, from the Parquet footers (no data is read)."""
+    return read_table(spark, data_dir, "app_log").count()
+
+
 def log_actions(spark: SparkSession, data_dir: str,
                 hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Pairing actions over the whole application log."""
-    return pair_actions(parsed_log(spark, data_dir), "seq", hot_key_rows)
+    return pair_actions(parsed_log(spark, data_dir), "seq", hot_key_rows,
+                        row_bound=log_rows(spark, data_dir))
 
 
 def log_projection(spark: SparkSession, data_dir: str) -> DataFrame:

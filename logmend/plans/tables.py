@@ -2,13 +2,13 @@
 
 :func:`backfill` is the batch job: it quarantines bad lines, pairs the rest,
 rejects bad pairs, records the lines left pending and loads the three tables
-insert-if-absent.  The pairing result feeds five outputs, so it is
-checkpointed once (to the session's checkpoint folder) instead of being
-recomputed for each.
+insert-if-absent.  The pairing result feeds five outputs, so it is written
+once as a table next to the targets instead of being recomputed for each.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +38,29 @@ def seeded_store(spark: SparkSession, data_dir: str, name: str) -> ParquetTables
 
 
 def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
-             hot_key_rows: int | None = pairing_plans.HOT_KEY_ROWS) -> None:
+             hot_key_rows: int | None = pairing_plans.HOT_KEY_ROWS,
+             row_bound: int | None = None) -> None:
     """Rebuild the three target tables of ``store`` from a parsed log.
 
-    Writes side tables ``rejected_lines``, ``rejected_pairs`` and
-    ``pending_lines`` next to the targets.  Running it again over the same
-    log adds nothing.
+    Writes side tables ``rejected_lines``, ``emissions`` (every projected
+    pair, partitioned by route), ``rejected_pairs`` and ``pending_lines``
+    next to the targets.  The pairing runs once: its result is persisted
+    while the emissions and pending lines are written, and every later step
+    reads those written tables, so a lost executor costs a re-read, not a
+    re-pairing.  Running the job again over the same log adds nothing.
     """
     store.write_side("rejected_lines", routing.rejected_lines(parsed, order))
-    actions = (pairing_plans.pair_actions(parsed, order, hot_key_rows)
+    actions = (pairing_plans.pair_actions(parsed, order, hot_key_rows, row_bound)
                .select("route", "key", order, "line", "action", "master_line", "detail_line")
-               .checkpoint(eager=True))
-    projected = entities.project(pairing.emissions(actions, order), order).checkpoint(eager=True)
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        (entities.project(pairing.emissions(actions, order), order)
+         .write.mode("overwrite").partitionBy("route").parquet(store.path("emissions")))
+        store.write_side("pending_lines", pairing.pending_at_end(actions, order))
+    finally:
+        actions.unpersist()
+    projected = store.read_side("emissions")
     store.write_side("rejected_pairs", entities.rejected_pairs(projected, order))
-    store.write_side("pending_lines", pairing.pending_at_end(actions, order))
     for t in entities.TARGETS:
         store.load(t, entities.rows_of(projected, t, order), order)
 
@@ -65,7 +74,7 @@ def combined_tables(store: ParquetTables) -> DataFrame:
 def backfill_log_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-rebuild the three tables from the whole log over the prior rows."""
     store = seeded_store(spark, data_dir, "backfill")
-    backfill(parsed_log(spark, data_dir), store)
+    backfill(parsed_log(spark, data_dir), store, row_bound=pairing_plans.log_rows(spark, data_dir))
     return combined_tables(store)
 
 

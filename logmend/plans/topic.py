@@ -73,11 +73,11 @@ def topic_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_records(keyed: DataFrame, topic: str = tp.DEFAULT_TOPIC,
-                      partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+                      partitions: int = TOPIC_PARTITIONS, row_bound: int | None = None) -> DataFrame:
     """Keyed lines as they land in a topic: every record of a key in one
     partition, offsets dense and rising with ``seq`` within a partition."""
     records = tp.encode(keyed, topic).withColumn("partition", tp.partition_of("key", partitions))
-    numbered = ordinal.row_numbers(records, ["partition"], "seq", out="_rn")
+    numbered = ordinal.row_numbers(records, ["partition"], "seq", out="_rn", row_bound=row_bound)
     return numbered.select("seq", "topic", "partition", (F.col("_rn") - 1).alias("offset"),
                            "key", "value")
 
@@ -90,7 +90,7 @@ def topic_sink(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC
     otherwise to a Parquet topic folder under the checkpoint folder.
     """
     keyed = routing.keyed_lines(parsed_log(spark, data_dir)).select("seq", "key", "line")
-    records = published_records(keyed, topic)
+    records = published_records(keyed, topic, row_bound=read_table(spark, data_dir, "app_log").count())
     if servers:
         tp.write_kafka(records, servers, topic)
         return records
@@ -116,5 +116,6 @@ def consume_topic_to_tables(spark: SparkSession, data_dir: str,
     records = wire_records(spark, data_dir, topic)
     store = table_plans.seeded_store(spark, data_dir, "consume")
     store.write_side("rejected_records", tp.wire_rejects(records))
-    table_plans.backfill(parsed_records(records), store)
+    bound = read_table(spark, data_dir, "wire_records").count()
+    table_plans.backfill(parsed_records(records), store, row_bound=bound)
     return table_plans.combined_tables(store)
