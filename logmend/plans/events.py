@@ -100,3 +100,51 @@ def event_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def fail_then_fail_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failed login directly followed by another within 2 s."""
     return _pattern(spark, data_dir, "fail").drop("next_type")
+
+
+# DuckDB reference SQL stating each job's result over the input tables.
+_TV = "SELECT key, v, CAST(ts AS TIMESTAMP) AS ts, arrival, epoch_us(CAST(ts AS TIMESTAMP)) AS us FROM timed_values"
+TUMBLING_SUM_SQL = f"""WITH t AS ({_TV})
+SELECT key, make_timestamp(us - us % 5000000) AS window_start,
+       make_timestamp(us - us % 5000000 + 5000000) AS window_end, sum(v)::BIGINT AS sum_v
+FROM t GROUP BY key, us - us % 5000000"""
+SLIDING_WINDOW_SQL = f"""WITH t AS ({_TV}),
+w AS (SELECT key, v, us - us % 5000000 AS s FROM t
+      UNION ALL SELECT key, v, us - us % 5000000 - 5000000 FROM t)
+SELECT key, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end,
+       count(*) AS n, sum(v)::BIGINT AS sum_v FROM w GROUP BY key, s"""
+SESSION_WINDOW_SQL = f"""WITH t AS ({_TV}),
+g AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY key ORDER BY us) <= 5000000
+                     THEN 0 ELSE 1 END AS new_session FROM t),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY key ORDER BY us
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT key, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 5000000) AS session_end,
+       count(*) AS n, sum(v)::BIGINT AS sum_v FROM s GROUP BY key, sid"""
+KEYED_REDUCE_SQL = """SELECT key, count(*) AS n, count(v) AS n_v, sum(v)::BIGINT AS sum_v,
+       min(v) AS min_v, max(v) AS max_v FROM timed_values GROUP BY key"""
+COUNT_WINDOW_SQL = """WITH n AS (SELECT *, (row_number() OVER (PARTITION BY key ORDER BY seq) - 1) // 3 AS g
+                   FROM counted_values)
+SELECT key, min(seq) AS first_seq, max(seq) AS last_seq, sum(v)::BIGINT AS sum_v
+FROM n GROUP BY key, g HAVING count(*) = 3"""
+COUNT_WINDOW_AVERAGE_SQL = """WITH n AS (SELECT *, (row_number() OVER (PARTITION BY key ORDER BY seq) - 1) // 2 AS g
+                   FROM counted_values)
+SELECT key, max(seq) AS seq, CAST(trunc(sum(v) / 2) AS BIGINT) AS avg_v
+FROM n GROUP BY key, g HAVING count(*) = 2"""
+WATERMARK_LATE_DATA_SQL = f"""WITH t AS ({_TV}),
+m AS (SELECT *, max(us) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  AS prior_max FROM t)
+SELECT key, v, ts, arrival FROM m WHERE us - us % 5000000 + 5000000 <= prior_max - 20000000"""
+_LOGINS = """SELECT DISTINCT event_id, user_id, event_type, CAST(ts AS TIMESTAMP) AS ts
+             FROM login_events"""
+_NEXT = f"""WITH e AS ({_LOGINS}),
+n AS (SELECT *, lead(event_id) OVER w AS next_event_id, lead(ts) OVER w AS next_ts,
+             lead(event_type) OVER w AS next_type
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id))"""
+EVENT_PATTERN_SQL = f"""{_NEXT}
+SELECT user_id, event_id AS first_event_id, ts AS first_ts, next_event_id, next_ts, next_type
+FROM n WHERE event_type = 'fail' AND next_event_id IS NOT NULL
+  AND epoch_us(next_ts) - epoch_us(ts) < 2000000"""
+FAIL_THEN_FAIL_PATTERN_SQL = f"""{_NEXT}
+SELECT user_id, event_id AS first_event_id, ts AS first_ts, next_event_id, next_ts
+FROM n WHERE event_type = 'fail' AND next_type = 'fail'
+  AND epoch_us(next_ts) - epoch_us(ts) < 2000000"""

@@ -16,6 +16,7 @@ from logmend.operators import entities, loading, pairing, routing
 from logmend.operators import skew
 from logmend.plans.parsing import parsed_log
 from logmend.sources.tables import read_table
+from logmend.plans.sql_fragments import PAIRED, PARSED, PENDING, PROJECTED
 
 # Rows per task above which a single pairing key is split into chunks.
 HOT_KEY_ROWS = 2_000_000
@@ -190,3 +191,54 @@ def pending_ttl_expiry(spark: SparkSession, data_dir: str,
     actions = pairing.annotate_pairs(lines, "seq", ttl=ttl_lines)
     now = F.lit(parsed_log(spark, data_dir).agg(F.max("seq")).first()[0])
     return pairing.expired_halves(actions, "seq", ttl_lines, now)
+
+
+# DuckDB reference SQL stating each job's result over the input tables.
+
+CUSTOMER_JOIN_SQL = (f"WITH {PROJECTED} SELECT seq, cust_no, cust_nm, rec_nm, sex_cd, cust_attr "
+                     "FROM valid WHERE route = 1")
+ACCOUNT_JOIN_SQL = (f"WITH {PROJECTED} SELECT seq, acct_no, cust_no, gds_nm, link_acct_no "
+                    "FROM valid WHERE route = 2")
+TRANSACTION_JOIN_SQL = (f"WITH {PROJECTED} SELECT seq, acct_no, tx_seq, reg_dttm, tx_chnl, "
+                        "aftr_bal, recv_nm FROM valid WHERE route = 3")
+FIRST_PER_KEY_SQL = (
+    f"WITH {PROJECTED}, firsts AS (SELECT acct_no, tx_seq, arg_min(struct_pack(seq := seq, "
+    "reg_dttm := reg_dttm, tx_chnl := tx_chnl, aftr_bal := aftr_bal, recv_nm := recv_nm), seq) "
+    "AS r FROM valid WHERE route = 3 GROUP BY acct_no, tx_seq) "
+    "SELECT r.seq AS seq, acct_no, tx_seq, r.reg_dttm AS reg_dttm, r.tx_chnl AS tx_chnl, "
+    "r.aftr_bal AS aftr_bal, r.recv_nm AS recv_nm FROM firsts")
+PROJECT_ENTITIES_SQL = (
+    f"WITH {PROJECTED} SELECT seq, target, cust_no, cust_nm, rec_nm, sex_cd, cust_attr, acct_no, "
+    "gds_nm, link_acct_no, tx_seq, reg_dttm, tx_chnl, aftr_bal, recv_nm FROM valid")
+REJECT_BAD_PAIRS_SQL = (f"WITH {PROJECTED} SELECT route, key, seq, master_line, detail_line, reason "
+                        "FROM proj WHERE reason IS NOT NULL")
+SUPPRESS_REPEATS_SQL = f"WITH {PAIRED} SELECT seq, route, key FROM acts WHERE action = 'suppressed'"
+PENDING_LINES_REPORT_SQL = f"WITH {PENDING} SELECT route, key, seq, line FROM pending"
+PAIR_ROLE_CHECK_SQL = (
+    f"WITH {PAIRED} SELECT route, key, seq, split_part(master_line, ',', 1) AS master_tag, "
+    "split_part(detail_line, ',', 1) AS detail_tag, "
+    "(split_part(master_line, ',', 1), split_part(detail_line, ',', 1)) IN "
+    "(('고객', '고객상세'), ('계좌', '연결계좌'), ('거래내역', '상세거래내역')) AS roles_ok "
+    "FROM em WHERE detail_line IS NOT NULL")
+LATE_LINK_ACCOUNTS_SQL = (
+    f"WITH {PENDING}, alone AS (SELECT key, min(seq) AS first_alone FROM em "
+    "WHERE route = 2 AND detail_line IS NULL GROUP BY key) "
+    "SELECT p.key AS acct_no, string_split(rtrim(p.line, ','), ',')[4] AS link_acct_no, "
+    "p.seq AS link_seq FROM pending p JOIN alone a ON a.key = p.key "
+    "WHERE p.route = 2 AND split_part(p.line, ',', 1) = '연결계좌' AND a.first_alone < p.seq")
+PADDED_KEY_MISMATCH_SQL = (
+    f"WITH {PENDING}, g AS (SELECT key, split_part(line, ',', 2) AS acct_no, "
+    "split_part(line, ',', 3) AS s FROM pending WHERE route = 3) "
+    "SELECT acct_no, TRY_CAST(s AS BIGINT) AS tx_seq, list_sort(list(DISTINCT key)) AS keys "
+    "FROM g WHERE regexp_full_match(s, '[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL "
+    "GROUP BY acct_no, TRY_CAST(s AS BIGINT) HAVING count(DISTINCT key) >= 2")
+ROLE_JOIN_SQL = (
+    f"WITH {PARSED}, r AS (SELECT route, key, "
+    "arg_min(struct_pack(seq := seq, line := line), seq) FILTER (WHERE tag = CASE route "
+    "WHEN 1 THEN '고객' WHEN 2 THEN '계좌' ELSE '거래내역' END) AS m, "
+    "arg_min(struct_pack(seq := seq, line := line), seq) FILTER (WHERE tag = CASE route "
+    "WHEN 1 THEN '고객상세' WHEN 2 THEN '연결계좌' ELSE '상세거래내역' END) AS d "
+    "FROM parsed WHERE reason IS NULL GROUP BY route, key) "
+    "SELECT route, key, m.seq AS master_seq, m.line AS master_line, d.seq AS detail_seq, "
+    "d.line AS detail_line FROM r WHERE m IS NOT NULL AND (d IS NOT NULL OR (route = 2 AND "
+    "coalesce(string_split(rtrim(m.line, ','), ',')[5] <> '세이프박스', false)))")

@@ -16,6 +16,7 @@ from logmend.functions import casts
 from logmend.functions import fields as fl
 from logmend.operators import routing
 from logmend.sources.tables import read_table
+from logmend.plans.sql_fragments import PARSED, to_int, to_ts
 
 DEFAULT_TOPIC = "AppEvent"
 
@@ -152,3 +153,35 @@ def approx_keys_per_route(spark: SparkSession, data_dir: str,
     return (routed.groupBy("route")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.approx_count_distinct("key", rsd).cast("double").alias("est_keys")))
+
+
+# DuckDB reference SQL stating each job's result over the input tables.
+
+LOG_SCAN_SQL = f"WITH {PARSED} SELECT seq, line FROM log"
+SPLIT_FIELDS_SQL = f"WITH {PARSED} SELECT seq, f AS fields FROM parsed"
+SPLIT_TAG_SQL = f"WITH {PARSED} SELECT seq, tag FROM parsed"
+DERIVE_KEY_SQL = f"WITH {PARSED} SELECT seq, key FROM parsed"
+CLASSIFY_RECORDS_SQL = f"WITH {PARSED} SELECT seq, key, line, route FROM parsed WHERE key IS NOT NULL"
+ROUTE_FILTER_SQL = (f"WITH {PARSED} SELECT seq, key, line, route FROM parsed "
+                    "WHERE key IS NOT NULL AND route = 3")
+KEY_BY_SQL = (f"WITH {PARSED} SELECT route, key, count(*) AS n, list(line ORDER BY seq) AS lines "
+              "FROM parsed WHERE key IS NOT NULL GROUP BY route, key")
+STANDALONE_FILTER_SQL = (f"WITH {PARSED} SELECT seq, standalone FROM parsed "
+                         "WHERE key IS NOT NULL AND route = 2")
+OPTIONAL_FIELD_SQL = f"WITH {PARSED} SELECT seq, coalesce(f[5], '') AS rec_nm FROM parsed WHERE tag = '고객'"
+CAST_INTEGERS_SQL = (f"WITH {PARSED} SELECT seq, {to_int('f[3]')} AS tx_seq, "
+                     f"{to_int('f[6]')} AS aftr_bal FROM parsed WHERE tag = '거래내역'")
+CAST_TIMESTAMPS_SQL = (f"WITH {PARSED} SELECT seq, {to_ts('f[4]')} AS reg_dttm "
+                       "FROM parsed WHERE tag = '거래내역'")
+FORMAT_RECORDS_SQL = (
+    f"WITH {PARSED} SELECT seq, "
+    "'AppLog{key=''' || key || ''', value=''' || line || '''}' AS app_text, "
+    "'Event{key=''' || key || ''', value=''' || line || ''', gubun=''' || CAST(route AS VARCHAR) "
+    "|| '''}' AS event_text FROM parsed WHERE key IS NOT NULL")
+TAG_CENSUS_SQL = (
+    f"WITH {PARSED} SELECT tag, CASE tag WHEN '계좌' THEN 2 WHEN '연결계좌' THEN 2 "
+    "WHEN '거래내역' THEN 3 WHEN '상세거래내역' THEN 3 ELSE 1 END AS route, "
+    "count(*) AS lines, count(key) AS keyed FROM parsed GROUP BY tag")
+ENCODE_RECORDS_SQL = (f"WITH {PARSED} SELECT seq, 'AppEvent' AS topic, encode(key) AS key, "
+                      "encode(line) AS value FROM parsed WHERE key IS NOT NULL")
+QUARANTINE_BAD_LINES_SQL = f"WITH {PARSED} SELECT seq, line, reason FROM parsed WHERE reason IS NOT NULL"

@@ -18,6 +18,7 @@ from logmend.plans.parsing import parsed_log, read_log
 from logmend.session import work_dir
 from logmend.sources.tables import read_table
 from logmend.sources.targets import ParquetTables
+from logmend.plans.sql_fragments import FINAL, PROJECTED
 
 PRIOR_TABLE = {"customer": "prior_customer", "account": "prior_account",
                "transaction": "prior_transaction"}
@@ -172,3 +173,43 @@ def sql_over_entities(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ENT
     """Run ``sql`` over the loaded tables and the log."""
     register_entity_views(spark, data_dir)
     return spark.sql(sql)
+
+
+# DuckDB reference SQL stating each job's result over the input tables.
+CUSTOMER_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_customer"
+ACCOUNT_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_account"
+TRANSACTION_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_transaction"
+BACKFILL_LOG_TO_TABLES_SQL = f"""WITH {FINAL}
+SELECT 'customer' AS target, cust_no, cust_nm, rec_nm, sex_cd, cust_attr,
+       NULL::VARCHAR AS acct_no, NULL::VARCHAR AS gds_nm, NULL::VARCHAR AS link_acct_no,
+       NULL::INTEGER AS tx_seq, NULL::TIMESTAMP AS reg_dttm, NULL::VARCHAR AS tx_chnl,
+       NULL::INTEGER AS aftr_bal, NULL::VARCHAR AS recv_nm FROM final_customer
+UNION ALL
+SELECT 'account', cust_no, NULL, NULL, NULL, NULL, acct_no, gds_nm, link_acct_no,
+       NULL, NULL, NULL, NULL, NULL FROM final_account
+UNION ALL
+SELECT 'transaction', NULL, NULL, NULL, NULL, NULL, acct_no, NULL, NULL,
+       tx_seq, reg_dttm, tx_chnl, aftr_bal, recv_nm FROM final_transaction"""
+CONFLICTING_RELOADS_SQL = f"""WITH {PROJECTED}
+SELECT v.seq, v.acct_no, v.tx_seq,
+       concat_ws(',', CASE WHEN v.reg_dttm IS DISTINCT FROM CAST(p.reg_dttm AS TIMESTAMP)
+                           THEN 'reg_dttm' END,
+                 CASE WHEN v.tx_chnl IS DISTINCT FROM p.tx_chnl THEN 'tx_chnl' END,
+                 CASE WHEN v.aftr_bal IS DISTINCT FROM p.aftr_bal THEN 'aftr_bal' END,
+                 CASE WHEN v.recv_nm IS DISTINCT FROM p.recv_nm THEN 'recv_nm' END) AS diff_columns
+FROM valid v JOIN prior_transaction p ON v.acct_no = p.acct_no AND v.tx_seq = p.tx_seq
+WHERE v.route = 3 AND (v.reg_dttm IS DISTINCT FROM CAST(p.reg_dttm AS TIMESTAMP)
+  OR v.tx_chnl IS DISTINCT FROM p.tx_chnl OR v.aftr_bal IS DISTINCT FROM p.aftr_bal
+  OR v.recv_nm IS DISTINCT FROM p.recv_nm)"""
+ACCOUNT_LATEST_BALANCE_SQL = f"""WITH {FINAL},
+latest AS (SELECT acct_no, arg_max(struct_pack(tx_seq := tx_seq, reg_dttm := reg_dttm,
+                                               aftr_bal := aftr_bal), tx_seq) AS r
+           FROM final_transaction GROUP BY acct_no)
+SELECT acct_no, r.tx_seq AS tx_seq, r.reg_dttm AS reg_dttm, r.aftr_bal AS aftr_bal FROM latest"""
+CHANNEL_DAILY_COUNTS_SQL = f"""WITH {FINAL}
+SELECT CAST(reg_dttm AS DATE) AS day, tx_chnl, count(*) AS n
+FROM final_transaction GROUP BY CAST(reg_dttm AS DATE), tx_chnl"""
+CUSTOMER_ACCOUNT_SUMMARY_SQL = f"""WITH {FINAL},
+n AS (SELECT cust_no, count(*) AS n_accounts FROM final_account GROUP BY cust_no)
+SELECT c.cust_no, c.cust_nm, coalesce(n.n_accounts, 0) AS n_accounts
+FROM final_customer c LEFT JOIN n ON n.cust_no = c.cust_no"""

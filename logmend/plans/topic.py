@@ -119,3 +119,13 @@ def consume_topic_to_tables(spark: SparkSession, data_dir: str,
     bound = read_table(spark, data_dir, "wire_records").count()
     table_plans.backfill(parsed_records(records), store, row_bound=bound)
     return table_plans.combined_tables(store)
+
+
+# DuckDB reference SQL stating each job's result over the input tables.
+TOPIC_SOURCE_SQL = """SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
+       key, value FROM wire_records WHERE topic = 'AppEvent'"""
+TOPIC_DUPLICATES_SQL = """WITH r AS (
+  SELECT topic, "partition", "offset",
+         min("offset") OVER (PARTITION BY topic, "partition", key, value) AS first_offset
+  FROM wire_records WHERE key IS NOT NULL AND value IS NOT NULL)
+SELECT topic, "partition", "offset", first_offset FROM r WHERE "offset" > first_offset"""
