@@ -242,3 +242,22 @@ ROLE_JOIN_SQL = (
     "SELECT route, key, m.seq AS master_seq, m.line AS master_line, d.seq AS detail_seq, "
     "d.line AS detail_line FROM r WHERE m IS NOT NULL AND (d IS NOT NULL OR (route = 2 AND "
     "coalesce(string_split(rtrim(m.line, ','), ',')[5] <> '세이프박스', false)))")
+
+
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines and rejected pairs counted per stage, route and reason:
+    the data-quality view of one load."""
+    parsed = parsed_log(spark, data_dir)
+    lines = (routing.rejected_lines(parsed)
+             .select(F.lit("line").alias("stage"), F.lit(None).cast("int").alias("route"), "reason"))
+    pairs = entities.rejected_pairs(log_projection(spark, data_dir)).select(
+        F.lit("pair").alias("stage"), "route", "reason")
+    return (lines.unionByName(pairs).groupBy("stage", "route", "reason")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+REJECT_SUMMARY_SQL = (
+    f"WITH {PROJECTED}, r AS (SELECT 'line' AS stage, NULL::INTEGER AS route, reason FROM parsed "
+    "WHERE reason IS NOT NULL UNION ALL SELECT 'pair', route, reason FROM proj "
+    "WHERE reason IS NOT NULL) SELECT stage, route, reason, count(*) AS n FROM r "
+    "GROUP BY stage, route, reason")
