@@ -96,7 +96,7 @@ class JdbcTables(TableStore):
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None,
-                 table_names: dict[str, str] | None = None, varchar: int = 400):
+                 table_names: dict[str, str] | None = None, varchar: int = 4000):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
