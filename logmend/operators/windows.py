@@ -43,13 +43,45 @@ def sliding_sum(rows: DataFrame, key: str, ts: str, v: str, size: str, slide: st
                     F.col("_w.end").alias("window_end"), "n", "sum_v"))
 
 
-def session_sum(rows: DataFrame, key: str, ts: str, v: str, gap: str) -> DataFrame:
-    """Per key, sessions that close after ``gap`` without activity; events
-    exactly one gap apart stay in one session."""
-    return (rows.groupBy(key, F.session_window(ts, gap).alias("_s"))
-            .agg(F.count(F.lit(1)).alias("n"), _sum_or_null(v).alias("sum_v"))
-            .select(key, F.col("_s.start").alias("session_start"),
-                    F.col("_s.end").alias("session_end"), "n", "sum_v"))
+def session_sum(rows: DataFrame, key: str, ts: str, v: str, gap_s: int,
+                bucket_s: int = 3600) -> DataFrame:
+    """Per key, sessions that close after ``gap_s`` seconds without activity;
+    events exactly one gap apart stay in one session.  A session runs from its
+    first event to its last event plus the gap.
+
+    Spark's session window sends all of a key's events to one task.  Here the
+    events are first sessionized per key and ``bucket_s`` time bucket (so a
+    hot key is spread over its buckets); a session that is neither the first
+    nor the last of its bucket cannot touch another bucket and is final.  The
+    first and last sessions of each bucket, at most two per bucket, are then
+    merged per key wherever one starts before the previous one ends.
+    """
+    gap = f"{gap_s} seconds"
+    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_s * MICROS))
+    local = (rows.where(F.col(ts).isNotNull())
+             .groupBy(key, bucket.alias("_b"), F.session_window(ts, gap).alias("_s"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(v).cast("bigint")).alias("sum_v"),
+                  F.count(v).alias("n_v"))
+             .select(key, "_b", F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"),
+                     "n", "sum_v", "n_v"))
+    wb = Window.partitionBy(key, "_b").orderBy("_start")
+    edge = (F.row_number().over(wb) == 1) | F.lead(F.lit(1)).over(wb).isNull()
+    marked = local.withColumn("_edge", edge)
+    final = marked.where(~F.col("_edge"))
+    edges = marked.where(F.col("_edge"))
+    wk = Window.partitionBy(key).orderBy("_start")
+    reach = F.max("_end").over(wk.rowsBetween(Window.unboundedPreceding, -1))
+    starts = edges.withColumn("_new", F.coalesce(F.col("_start") > reach, F.lit(True)).cast("int"))
+    grouped = starts.withColumn("_sid", F.sum("_new").over(
+        wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = (grouped.groupBy(key, "_sid")
+              .agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"),
+                   F.sum("n").alias("n"), F.sum("sum_v").alias("sum_v"),
+                   F.sum("n_v").alias("n_v")))
+    cols = [key, F.col("_start").alias("session_start"), F.col("_end").alias("session_end"),
+            F.col("n").cast("bigint").alias("n"),
+            F.when(F.col("n_v") > 0, F.col("sum_v")).cast("bigint").alias("sum_v")]
+    return final.select(*cols).unionByName(merged.select(*cols))
 
 
 def keyed_reduce(rows: DataFrame, key: str, v: str) -> DataFrame:

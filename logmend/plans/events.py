@@ -31,7 +31,7 @@ def sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's sessions, closed by 5 seconds without activity."""
-    return windows.session_sum(timed_values(spark, data_dir), "key", "ts", "v", "5 seconds")
+    return windows.session_sum(timed_values(spark, data_dir), "key", "ts", "v", 5)
 
 
 def keyed_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,13 @@ def test_session_window(spark, data_dir):
     assert_same(rows_of(events.session_window(spark, data_dir)), rows_from(want, cols))
 
 
+@pytest.mark.parametrize("bucket_s", [1, 7, 3600])
+def test_session_buckets_do_not_change_sessions(spark, data_dir, bucket_s):
+    vals = events.timed_values(spark, data_dir)
+    want = rows_of(windows.session_sum(vals, "key", "ts", "v", 5, bucket_s=10**9))
+    assert rows_of(windows.session_sum(vals, "key", "ts", "v", 5, bucket_s=bucket_s)) == want
+
+
 def test_keyed_reduce(spark, data_dir):
     by_key = {}
     for r in _tv(data_dir):
@@ -212,7 +219,7 @@ def test_event_time_cases(spark):
     se = _frame(spark, [("k", 1, ts(0)), ("k", 1, ts(5)), ("k", 1, ts(11))],
                 "key string, v int, ts timestamp_ntz").selectExpr("key", "v", "cast(ts as timestamp) as ts")
     got = sorted((r.session_start.second, r.session_end.second, r.n) for r in
-                 windows.session_sum(se, "key", "ts", "v", "5 seconds").collect())
+                 windows.session_sum(se, "key", "ts", "v", 5).collect())
     assert got == [(0, 10, 2), (11, 16, 1)]
     cv = _frame(spark, [(i, 1, v) for i, v in enumerate([3, 6, -1, -2, 9])], "seq long, key long, v long")
     got = [r.avg_v for r in windows.count_window_average(cv, "key", "seq", "v").orderBy("seq").collect()]
