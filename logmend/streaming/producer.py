@@ -11,7 +11,7 @@ sink is at-least-once: a replay may send a batch again.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmend.operators import routing
@@ -24,12 +24,13 @@ class TopicPublisher:
     trailing CR (sources that already did so pass False)."""
 
     def __init__(self, folder: str, topic: str = tp.DEFAULT_TOPIC, servers: str | None = None,
-                 keep: tuple[str, ...] = ("seq",), strip_cr: bool = True):
+                 keep: tuple[str, ...] = ("seq",), strip_cr: bool = True, partitions: int = 6):
         self.folder = folder.rstrip("/")
         self.topic = topic
         self.servers = servers
         self.keep = keep
         self.strip_cr = strip_cr
+        self.partitions = partitions
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         lines = routing.clean_lines(batch) if self.strip_cr else batch
@@ -45,14 +46,24 @@ class TopicPublisher:
             if self.servers:
                 tp.write_kafka(records, self.servers, self.topic)
             else:
-                records.write.mode("overwrite").parquet(
-                    f"{self.folder}/records/batch_id={batch_id}")
+                # Kafka-shaped: a partition per key hash, offsets rising within
+                # a partition with the batch and the position in the batch.
+                w = Window.partitionBy("partition").orderBy(*self.keep)
+                shaped = (records.withColumn("partition", tp.partition_of("key", self.partitions))
+                          .withColumn("offset", F.lit(batch_id << 32) + F.row_number().over(w) - 1)
+                          .withColumn("timestamp", F.current_timestamp()))
+                shaped.write.mode("overwrite").parquet(f"{self.folder}/records/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
     def read_records(self, spark) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/records").drop("batch_id")
 
+    @property
+    def records_folder(self) -> str:
+        """The Parquet topic: one sub-folder of records per batch."""
+        return f"{self.folder}/records"
+
 
 def start_producer(lines: DataFrame, publisher: TopicPublisher, checkpoint: str,
                    trigger: dict | None = None):
