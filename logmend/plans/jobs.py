@@ -39,14 +39,15 @@ def producer_job(spark: SparkSession, log_folder: str, checkpoint: str, topic: s
 
 def table_store(spark: SparkSession, jdbc_url: str | None = None,
                 jdbc_properties: dict[str, str] | None = None,
-                table_folder: str | None = None) -> TableStore:
+                table_folder: str | None = None, buckets: int = 256) -> TableStore:
     """The target tables: a database when ``jdbc_url`` is given, else Parquet
-    folders under ``table_folder``."""
+    folders under ``table_folder`` in ``buckets`` key-hash buckets, so each
+    micro-batch checks only the buckets it touches."""
     if jdbc_url:
         return JdbcTables(spark, jdbc_url, jdbc_properties)
     if not table_folder:
         raise ValueError("give jdbc_url or table_folder")
-    return ParquetTables(spark, table_folder)
+    return ParquetTables(spark, table_folder, buckets)
 
 
 def consumer_job(spark: SparkSession, checkpoint: str, store: TableStore,

@@ -30,9 +30,10 @@ def prior_table(spark: SparkSession, data_dir: str, target: entities.Target) ->
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in target.columns])
 
 
-def seeded_store(spark: SparkSession, data_dir: str, name: str) -> ParquetTables:
+def seeded_store(spark: SparkSession, data_dir: str, name: str,
+                 buckets: int | None = None) -> ParquetTables:
     """A new Parquet table store whose targets start as the prior tables."""
-    store = ParquetTables(spark, work_dir(spark, name))
+    store = ParquetTables(spark, work_dir(spark, name), buckets)
     for t in entities.TARGETS:
         store.create(t, prior_table(spark, data_dir, t))
     return store

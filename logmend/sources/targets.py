@@ -13,7 +13,8 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logmend.operators import loading
 from logmend.operators.entities import Target
@@ -50,34 +51,68 @@ class TableStore:
         """Create the table with ``rows`` as its initial contents."""
         raise NotImplementedError
 
+    def existing_keys(self, target: Target, rows: DataFrame) -> DataFrame:
+        """Rows of the table that can share a key with ``rows``."""
+        return self.read(target)
+
     def load(self, target: Target, rows: DataFrame, order: str = "seq") -> None:
         """Insert-if-absent: add the first row (by ``order``) of every key
         missing from the table."""
         def attempt() -> None:
-            added = loading.new_rows(self.read(target), rows, list(target.key), order)
+            existing = self.existing_keys(target, rows)
+            added = loading.new_rows(existing, rows, list(target.key), order)
             self.append(target, added.select(*target.column_names))
         with_retries(attempt)
 
 
 class ParquetTables(TableStore):
-    """Target tables as Parquet folders under ``root``; safe for one writer."""
+    """Target tables as Parquet folders under ``root``; safe for one writer.
+
+    With ``buckets``, each table is partitioned by a hash bucket of its key
+    (a ``_bucket`` folder level), and a load reads only the buckets that its
+    rows fall in: a small micro-batch then checks a few folders instead of
+    the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def path(self, target: Target | str) -> str:
         name = target if isinstance(target, str) else target.name
         return f"{self.root}/{name}"
 
+    def bucket_of(self, target: Target) -> Column:
+        return F.pmod(F.xxhash64(*target.key), F.lit(self.buckets)).cast("int")
+
+    def _scan(self, target: Target) -> DataFrame:
+        schema = target.ddl + (", _bucket int" if self.buckets else "")
+        return self.spark.read.schema(schema).parquet(self.path(target))
+
     def read(self, target: Target) -> DataFrame:
-        return self.spark.read.schema(target.ddl).parquet(self.path(target))
+        return self._scan(target).select(*target.column_names)
+
+    def existing_keys(self, target: Target, rows: DataFrame) -> DataFrame:
+        if not self.buckets:
+            return self.read(target)
+        touched = [r[0] for r in rows.select(self.bucket_of(target)).distinct().collect()]
+        return (self._scan(target).where(F.col("_bucket").isin(touched))
+                .select(*target.column_names))
+
+    def _write(self, target: Target, rows: DataFrame, mode: str) -> None:
+        rows = rows.select(*target.column_names)
+        if self.buckets:
+            rows.withColumn("_bucket", self.bucket_of(target)).write.mode(mode) \
+                .partitionBy("_bucket").parquet(self.path(target))
+        else:
+            rows.write.mode(mode).parquet(self.path(target))
 
     def append(self, target: Target, rows: DataFrame) -> None:
-        rows.select(*target.column_names).write.mode("append").parquet(self.path(target))
+        self._write(target, rows, "append")
 
     def create(self, target: Target, rows: DataFrame) -> None:
-        rows.select(*target.column_names).write.mode("overwrite").parquet(self.path(target))
+        self._write(target, rows, "overwrite")
 
     def write_side(self, name: str, rows: DataFrame) -> None:
         """Write a side table (rejects, pending lines) next to the targets."""

@@ -21,3 +21,16 @@ def test_jdbc_load_is_insert_if_absent_and_idempotent(spark, data_root):
         store.load(target, rows)
         assert rows_of(store.read(target)) == once
         assert once == rows_of(tables.final_table(spark, data_dir, target))
+
+
+def test_bucketed_parquet_store_loads_the_same_rows(spark, data_root, tmp_path):
+    from logmend.sources.targets import ParquetTables
+    data_dir = os.path.join(data_root, "sf0.01")
+    projection = pairing.log_projection(spark, data_dir)
+    store = ParquetTables(spark, str(tmp_path / "bucketed"), buckets=8)
+    for target in entities.TARGETS:
+        store.create(target, tables.prior_table(spark, data_dir, target))
+        rows = entities.rows_of(projection, target)
+        store.load(target, rows)
+        store.load(target, rows)
+        assert rows_of(store.read(target)) == rows_of(tables.final_table(spark, data_dir, target))
