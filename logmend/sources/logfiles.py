@@ -10,6 +10,8 @@ complete part shrank below the previous end is read again from its start, as
 a new file.  The reading itself happens on executors, in byte ranges of at
 most ``maxBytesPerPartition`` that follow the usual split rule (a range emits
 the lines that start inside it), so a large append is read in parallel.
+Files are opened through pyarrow's filesystems, so the folder may be a local
+or mounted path or a URI such as ``hdfs://``.
 Offsets live in the query's checkpoint, so a restarted query resumes at the
 first byte it has not yet committed and never emits a line twice.
 """
@@ -18,9 +20,10 @@ from __future__ import annotations
 
 import fnmatch
 import hashlib
-import os
 from collections.abc import Iterator
 
+from pyarrow import fs as pafs
+
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -36,30 +39,38 @@ SCHEMA = StructType([
 
 HEAD_BYTES = 64
 TAIL_BLOCK = 64 * 1024
+READ_BLOCK = 1024 * 1024
 DEFAULT_PARTITION_BYTES = 64 * 1024 * 1024
 
 
-def _complete_end(path: str, size: int) -> int:
-    """Position after the last newline byte of the file's first ``size``
-    bytes (0 when there is none)."""
-    with open(path, "rb") as f:
-        pos = size
-        while pos > 0:
-            start = max(0, pos - TAIL_BLOCK)
-            f.seek(start)
-            block = f.read(pos - start)
-            i = block.rfind(b"\n")
-            if i >= 0:
-                return start + i + 1
-            pos = start
+def filesystem(path: str):
+    """The pyarrow filesystem and inner path of a folder or file: a URI
+    (``hdfs://``, ``s3://``, ``file://``...) or a local or mounted path."""
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
+
+
+def _complete_end(f, size: int) -> int:
+    """Position after the last newline byte of the first ``size`` bytes of
+    the open file ``f`` (0 when there is none)."""
+    pos = size
+    while pos > 0:
+        start = max(0, pos - TAIL_BLOCK)
+        f.seek(start)
+        block = f.read(pos - start)
+        i = block.rfind(b"\n")
+        if i >= 0:
+            return start + i + 1
+        pos = start
     return 0
 
 
-def _head(path: str) -> str:
+def _head(f) -> str:
     """Fingerprint of the file's first line (at most ``HEAD_BYTES`` bytes),
     which no longer changes once that line is complete."""
-    with open(path, "rb") as f:
-        head = f.read(HEAD_BYTES)
+    f.seek(0)
+    head = f.read(HEAD_BYTES)
     cut = head.find(b"\n")
     return hashlib.sha1(head if cut < 0 else head[:cut + 1]).hexdigest()
 
@@ -75,25 +86,41 @@ class ByteRange(InputPartition):
         self.start, self.end, self.split_start = start, end, split_start
 
 
+def _lines_from(f, pos: int) -> Iterator[tuple[int, bytes]]:
+    """``(start, line)`` for the complete lines of ``f`` from byte ``pos``."""
+    f.seek(pos)
+    buf = b""
+    while True:
+        block = f.read(READ_BLOCK)
+        if not block:
+            return
+        buf += block
+        cut = 0
+        while True:
+            i = buf.find(b"\n", cut)
+            if i < 0:
+                break
+            yield pos, buf[cut:i]
+            pos += i + 1 - cut
+            cut = i + 1
+        buf = buf[cut:]
+
+
 def read_range(part: ByteRange) -> Iterator[tuple[str, int, str]]:
     """Lines starting in ``[start, end)`` of one file; ``split_start`` is the
     start of the whole appended range, which always begins a line."""
-    with open(part.path, "rb") as f:
+    fs, path = filesystem(part.path)
+    with fs.open_input_file(path) as f:
         pos = part.start
         if pos > part.split_start:
             # Skip the line that began in the previous split.
             f.seek(pos - 1)
-            prev = f.read(1)
-            if prev != b"\n":
-                rest = f.readline()
-                pos += len(rest)
-        f.seek(pos)
-        while pos < part.end:
-            raw = f.readline()
-            if not raw.endswith(b"\n"):
-                break
-            yield part.name, pos, _decode(raw[:-1])
-            pos += len(raw)
+            if f.read(1) != b"\n":
+                pos = next((s + len(line) + 1 for s, line in _lines_from(f, pos)), part.end)
+        for start, line in _lines_from(f, pos):
+            if start >= part.end:
+                return
+            yield part.name, start, _decode(line)
 
 
 def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[ByteRange]:
@@ -107,7 +134,7 @@ def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[Byt
             begin = s["end"]
         if begin >= e["end"]:
             continue
-        path = os.path.join(folder, name)
+        path = f"{folder.rstrip('/')}/{name}"
         pos = begin
         while pos < e["end"]:
             stop = min(e["end"], pos + max_bytes)
@@ -126,14 +153,16 @@ class GrowingLogStreamReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
+        fs, root = filesystem(self.folder)
         out = {}
-        for name in sorted(os.listdir(self.folder)):
-            path = os.path.join(self.folder, name)
-            if not os.path.isfile(path) or not fnmatch.fnmatch(name, self.pattern):
+        for info in fs.get_file_info(pafs.FileSelector(root)):
+            name = info.base_name
+            if info.type != pafs.FileType.File or not fnmatch.fnmatch(name, self.pattern):
                 continue
-            end = _complete_end(path, os.path.getsize(path))
-            if end > 0:
-                out[name] = {"end": end, "head": _head(path)}
+            with fs.open_input_file(info.path) as f:
+                end = _complete_end(f, info.size)
+                if end > 0:
+                    out[name] = {"end": end, "head": _head(f)}
         return out
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:

@@ -39,7 +39,12 @@ def test_growing_files_with_partial_lines_and_truncation(spark, tmp_path):
     ])
 
 
-def test_ranges_split_on_line_starts(tmp_path):
+import pytest
+
+
+@pytest.mark.parametrize("block", [5, 1 << 20])
+def test_ranges_split_on_line_starts(tmp_path, monkeypatch, block):
+    monkeypatch.setattr(logfiles, "READ_BLOCK", block)
     path = tmp_path / "c.log"
     lines = [f"line-{i}" * (i % 4 + 1) for i in range(50)]
     path.write_bytes(("\n".join(lines) + "\n").encode())
