@@ -123,20 +123,25 @@ def is_standalone(fields: Column | str) -> Column:
     )
 
 
-def reject_reason(fields: Column | str) -> Column:
+def reject_reason(fields: Column | str, strict_tags: bool = False) -> Column:
     """Why a line cannot take part in pairing, or NULL when it can.
 
     ``no_key``: fewer than two fields, or a transaction line with fewer than
     three.  ``no_product``: an account line with fewer than five fields.
+    With ``strict_tags``, ``unknown_tag`` for a tag outside the six entity
+    tags (by default such lines join the customer route, as the producing
+    system's consumer does).
     """
     fields = _col(fields)
     n = F.size(fields)
     tag = field(fields, 0)
-    return (
+    reason = (
         F.when((n < 2) | (tag.isin(*COMPOSITE_KEY_TAGS) & (n < 3)), F.lit("no_key"))
         .when((tag == ACCOUNT_TAG) & (n < 5), F.lit("no_product"))
-        .otherwise(F.lit(None).cast("string"))
     )
+    if strict_tags:
+        reason = reason.when(~tag.isin(*ROUTE_OF_TAG), F.lit("unknown_tag"))
+    return reason.otherwise(F.lit(None).cast("string"))
 
 
 def format_app_record(key: Column | str, line: Column | str) -> Column:

@@ -19,16 +19,17 @@ def clean_lines(log: DataFrame, line: str = "line") -> DataFrame:
     return log.withColumn(line, fl.strip_cr(line))
 
 
-def parse_lines(log: DataFrame) -> DataFrame:
+def parse_lines(log: DataFrame, strict_tags: bool = False) -> DataFrame:
     """Add ``fields``, ``tag``, ``key``, ``route``, ``standalone`` and
-    ``reject_reason`` to a log whose ``line`` has lost its trailing CR."""
+    ``reject_reason`` to a log whose ``line`` has lost its trailing CR.
+    ``strict_tags`` rejects lines whose tag is not an entity tag."""
     split = pin(log, {"fields": fl.split_fields("line")})
     return pin(split, {
         "tag": fl.split_tag("line"),
         "key": fl.derive_key("fields"),
         "route": fl.route_of(fl.field("fields", 0)),
         "standalone": fl.is_standalone("fields") & (fl.route_of(fl.field("fields", 0)) == 2),
-        "reject_reason": fl.reject_reason("fields"),
+        "reject_reason": fl.reject_reason("fields", strict_tags),
     })
 
 

@@ -39,9 +39,13 @@ def seeded_store(spark: SparkSession, data_dir: str, name: str,
     return store
 
 
+class RejectedInput(ValueError):
+    """Raised by a load in fail mode when lines or pairs were rejected."""
+
+
 def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
              hot_key_rows: int | None = pairing_plans.HOT_KEY_ROWS,
-             row_bound: int | None = None) -> None:
+             row_bound: int | None = None, fail_on_reject: bool = False) -> None:
     """Rebuild the three target tables of ``store`` from a parsed log.
 
     Writes side tables ``rejected_lines``, ``emissions`` (every projected
@@ -50,6 +54,10 @@ def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
     while the emissions and pending lines are written, and every later step
     reads those written tables, so a lost executor costs a re-read, not a
     re-pairing.  Running the job again over the same log adds nothing.
+
+    With ``fail_on_reject`` the job stops with :class:`RejectedInput` before
+    loading anything when a line or a pair was rejected (the side tables
+    still hold them for inspection).
     """
     store.write_side("rejected_lines", routing.rejected_lines(parsed, order))
     actions = (pairing_plans.pair_actions(parsed, order, hot_key_rows, row_bound)
@@ -63,6 +71,12 @@ def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
         actions.unpersist()
     projected = store.read_side("emissions")
     store.write_side("rejected_pairs", entities.rejected_pairs(projected, order))
+    if fail_on_reject:
+        lines = store.read_side("rejected_lines").limit(1).count()
+        pairs = store.read_side("rejected_pairs").limit(1).count()
+        if lines or pairs:
+            raise RejectedInput("rejected lines or pairs; see the side tables under "
+                                f"{store.root}")
     for t in entities.TARGETS:
         store.load(t, entities.rows_of(projected, t, order), order)
 

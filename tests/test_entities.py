@@ -303,3 +303,21 @@ def test_split_hot_key_matches_single_window(spark):
     assert_same(rows_of(plain), rows_from(
         [dict(route=o[0], key=o[1], seq=o[2], master_line=o[3], detail_line=o[4]) for o in out],
         ["route", "key", "seq", "master_line", "detail_line"]))
+
+
+def test_strict_tags_and_fail_mode(spark, tmp_path):
+    # Made-up lines: a customer pair, an unknown tag and a line without a key.
+    lines = [CM, CU, CD, "고객"]
+    log = spark.createDataFrame([(i + 1, x) for i, x in enumerate(lines)], "seq long, line string")
+    strict = routing.parse_lines(log, strict_tags=True)
+    reasons = {r.seq: r.reason for r in routing.rejected_lines(strict).collect()}
+    assert reasons == {2: "unknown_tag", 4: "no_key"}
+    emitted = pairing.emissions(plans.pair_actions(strict, "seq", hot_key_rows=None)).collect()
+    assert [(r.master_line, r.detail_line) for r in emitted] == [(CM, CD)]
+    from logmend.sources.targets import ParquetTables
+    store = ParquetTables(spark, str(tmp_path / "t"))
+    for t in entities.TARGETS:
+        store.create(t, spark.createDataFrame([], t.ddl))
+    with pytest.raises(tables.RejectedInput):
+        tables.backfill(routing.parse_lines(log), store, fail_on_reject=True)
+    assert store.read(entities.CUSTOMER).count() == 0
