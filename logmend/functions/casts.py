@@ -24,11 +24,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_int32_text(text: Column | str) -> Column:
-    """True when the text is a valid 32-bit integer under :func:`to_int32`."""
-    return to_int32(text).isNotNull()
-
-
 def to_int32(text: Column | str) -> Column:
     """Parse ``[+-]digits`` as a 32-bit integer; NULL when invalid or out of
     range.  Leading zeros are allowed."""

@@ -54,7 +54,6 @@ TRANSACTION = Target(
     ("acct_no", "tx_seq"),
 )
 TARGETS = (CUSTOMER, ACCOUNT, TRANSACTION)
-TARGET_OF_ROUTE = {t.route: t for t in TARGETS}
 
 # Columns of the three tables side by side, in the order of a combined table.
 ALL_COLUMNS: tuple[tuple[str, str], ...] = (

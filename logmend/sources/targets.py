@@ -11,7 +11,7 @@ one.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,9 +163,3 @@ class JdbcTables(TableStore):
     def create(self, target: Target, rows: DataFrame) -> None:
         self._write(target, rows, "overwrite")
 
-
-def load_all(store: TableStore, targets: Sequence[Target], rows_of: Callable[[Target], DataFrame],
-             order: str = "seq") -> None:
-    """Load every target from ``rows_of(target)``."""
-    for t in targets:
-        store.load(t, rows_of(t), order)
