@@ -102,7 +102,7 @@ def fail_then_fail_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pattern(spark, data_dir, "fail").drop("next_type")
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 _TV = "SELECT key, v, CAST(ts AS TIMESTAMP) AS ts, arrival, epoch_us(CAST(ts AS TIMESTAMP)) AS us FROM timed_values"
 TUMBLING_SUM_SQL = f"""WITH t AS ({_TV})
 SELECT key, make_timestamp(us - us % 5000000) AS window_start,

@@ -25,7 +25,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.first_appearance(read_table(spark, data_dir, "pkg_snapshots"))
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 MANIFEST_RECONCILE_SQL = """WITH m AS (
   SELECT mirror, line_no, name, lower(name) AS ln, lower(split_part(name, '-', 1)) AS a,
          lower(CASE WHEN contains(name, '-') THEN split_part(name, '-', 2) ELSE name END) AS b

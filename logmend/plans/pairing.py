@@ -193,7 +193,7 @@ def pending_ttl_expiry(spark: SparkSession, data_dir: str,
     return pairing.expired_halves(actions, "seq", ttl_lines, now)
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 
 CUSTOMER_JOIN_SQL = (f"WITH {PROJECTED} SELECT seq, cust_no, cust_nm, rec_nm, sex_cd, cust_attr "
                      "FROM valid WHERE route = 1")

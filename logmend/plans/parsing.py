@@ -155,7 +155,7 @@ def approx_keys_per_route(spark: SparkSession, data_dir: str,
                  F.approx_count_distinct("key", rsd).cast("double").alias("est_keys")))
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 
 LOG_SCAN_SQL = f"WITH {PARSED} SELECT seq, line FROM log"
 SPLIT_FIELDS_SQL = f"WITH {PARSED} SELECT seq, f AS fields FROM parsed"

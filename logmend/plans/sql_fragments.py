@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that states the jobs' results.
+"""Shared pieces of the DuckDB SQL that states the jobs' results.
 
-Each job module keeps its own reference query as a constant beside the code
+Each job module keeps its own result query as a constant beside the code
 (``*_SQL``); these fragments are the common table expressions they build on,
 over tables registered under their own names.  Lists are 1-based in DuckDB,
 so field ``i`` of a split line is ``f[i + 1]``.

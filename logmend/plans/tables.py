@@ -190,7 +190,7 @@ def sql_over_entities(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ENT
     return spark.sql(sql)
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 CUSTOMER_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_customer"
 ACCOUNT_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_account"
 TRANSACTION_SINK_SQL = f"WITH {FINAL} SELECT * FROM final_transaction"

@@ -121,7 +121,7 @@ def consume_topic_to_tables(spark: SparkSession, data_dir: str,
     return table_plans.combined_tables(store)
 
 
-# DuckDB reference SQL stating each job's result over the input tables.
+# DuckDB SQL stating each job's result over the input tables.
 TOPIC_SOURCE_SQL = """SELECT "partition", "offset", CAST("timestamp" AS TIMESTAMP) AS "timestamp",
        key, value FROM wire_records WHERE topic = 'AppEvent'"""
 TOPIC_DUPLICATES_SQL = """WITH r AS (

@@ -88,7 +88,7 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, con, name):
+def test_job_matches_result_sql(spark, data_dir, con, name):
     from collections import Counter
     fn, sql = CASES[name]
     df = fn(spark, data_dir)
