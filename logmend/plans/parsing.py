@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logmend.functions import casts
 from logmend.functions import fields as fl
 from logmend.operators import routing
-from logmend.sources.tables import read_table
+from logmend.sources.tables import read_table, spread
 from logmend.plans.sql_fragments import PARSED, to_int, to_ts
 
 DEFAULT_TOPIC = "AppEvent"
@@ -23,7 +23,7 @@ DEFAULT_TOPIC = "AppEvent"
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as ``seq, line`` with one trailing CR removed from each line."""
-    return routing.clean_lines(read_table(spark, data_dir, "app_log").select("seq", "line"))
+    return routing.clean_lines(spread(read_table(spark, data_dir, "app_log").select("seq", "line")))
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,3 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the cluster's default parallelism.
+
+    A scan yields one task per file split; a log held in a few large or
+    unsplittable files would otherwise be parsed by a few tasks while the
+    rest of the cluster waits.  A scan that already has enough partitions is
+    returned unchanged, so a large log pays nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -18,7 +18,8 @@ def _plan(df) -> str:
 def test_pairing_is_one_shuffle_and_no_python(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     plan = _plan(pairing.transaction_join(spark, data_dir))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    shuffles = re.findall(r"Exchange hashpartitioning\([^)]*\)", plan)
+    assert len(shuffles) == 1, shuffles
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
