@@ -23,3 +23,4 @@ def test_pairing_matches_sequential_model(spark, sf001, hot_rows):
     assert got_pending == pending
     got_supp = sorted(tuple(r) for r in pairing.suppressed_repeats(actions).collect())
     assert got_supp == sorted(suppressed)
+    actions.unpersist()

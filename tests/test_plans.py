@@ -16,6 +16,7 @@ def _plan(df) -> str:
 
 
 def test_pairing_is_one_shuffle_and_no_python(spark, data_root):
+    spark.catalog.clearCache()
     data_dir = os.path.join(data_root, "sf0.01")
     plan = _plan(pairing.transaction_join(spark, data_dir))
     shuffles = re.findall(r"Exchange hashpartitioning\([^)]*\)", plan)
