@@ -18,45 +18,38 @@ def _lower(c: Column) -> Column:
     return F.lower(c)
 
 
-def prefix_match_counts(names: DataFrame, files: DataFrame, name: str, out: str) -> DataFrame:
-    """Add ``out`` to ``names`` (with ``mirror``, ``_id`` and the text column
-    ``name``): how many of the mirror's files start with it, ignoring case.
+def prefix_matches(needles: DataFrame, files: DataFrame) -> DataFrame:
+    """``(_id, kind, file_name)`` for every file whose lower-cased name starts
+    with the needle (``mirror, _id, kind, _needle``, already lower-cased).
 
-    Each file is cut to every distinct (lower-cased) name length of its
-    mirror; an empty name matches every file.
+    Each file is cut to every distinct needle length of its mirror, so the
+    match is an equi-join on ``(mirror, cut)``; an empty needle matches every
+    file.
     """
-    needles = names.select("mirror", "_id", _lower(F.col(name)).alias("_needle"))
     lengths = needles.select("mirror", F.char_length("_needle").alias("_len")).distinct()
     cut = (files.join(lengths, "mirror")
            .where(F.char_length("_lf") >= F.col("_len"))
            .select("mirror", "file_name", F.substring("_lf", 1, F.col("_len")).alias("_needle")))
-    counts = (needles.join(cut, ["mirror", "_needle"])
-              .groupBy("_id").agg(F.countDistinct("file_name").alias(out)))
-    return names.join(counts, "_id", "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+    return needles.join(cut, ["mirror", "_needle"]).select("_id", "kind", "file_name")
 
 
-def containment_counts(names: DataFrame, files: DataFrame, prefix: str, part: str,
-                       out: str) -> DataFrame:
-    """Add ``out``: how many of the mirror's files start with ``prefix`` and
-    contain ``part``, ignoring case.  ``part`` must not be empty.
+def containment_matches(needles: DataFrame, files: DataFrame) -> DataFrame:
+    """``(_id, kind, file_name)`` for every file whose lower-cased name
+    starts with ``_pre`` and contains ``_part`` (not empty).
 
-    Every substring of each file of every distinct ``part`` length is one row,
-    so containment is an equi-join on the substring.
+    Every substring of each file of every distinct ``_part`` length is one
+    row, so containment is an equi-join on the substring.
     """
-    needles = names.select("mirror", "_id", _lower(F.col(prefix)).alias("_pre"),
-                           _lower(F.col(part)).alias("_part"))
     lengths = needles.select("mirror", F.char_length("_part").alias("_len")).distinct()
     starts = files.join(lengths, "mirror").where(F.char_length("_lf") >= F.col("_len"))
     subs = (starts.select("mirror", "file_name", "_lf", "_len",
                           F.explode(F.sequence(F.lit(1), F.char_length("_lf") - F.col("_len") + 1))
                           .alias("_pos"))
             .select("mirror", "file_name", "_lf",
-                    F.substring("_lf", F.col("_pos"), F.col("_len")).alias("_part"))
-            .dropDuplicates(["mirror", "file_name", "_part"]))
-    matched = (needles.join(subs, ["mirror", "_part"])
-               .where(F.col("_lf").startswith(F.col("_pre"))))
-    counts = matched.groupBy("_id").agg(F.countDistinct("file_name").alias(out))
-    return names.join(counts, "_id", "left").withColumn(out, F.coalesce(F.col(out), F.lit(0)))
+                    F.substring("_lf", F.col("_pos"), F.col("_len")).alias("_part")))
+    return (needles.join(subs, ["mirror", "_part"])
+            .where(F.col("_lf").startswith(F.col("_pre")))
+            .select("_id", "kind", "file_name"))
 
 
 def reconcile_manifest(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -66,24 +59,33 @@ def reconcile_manifest(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     ``matches`` is the number of files starting with the name (ignoring
     case); when none does, the number starting with the name's first
     ``-``-separated token and containing its second (the whole name when it
-    has no ``-``).
+    has no ``-``).  Both counts come from one set of candidate matches,
+    counted once.
     """
     names = manifest.select("mirror", "line_no", "name",
                             F.struct("mirror", "line_no").alias("_id"))
     files = listing.select("mirror", "file_name", _lower(F.col("file_name")).alias("_lf"))
-    first = prefix_match_counts(names, files, "name", "_n1")
     has_dash = F.col("name").contains("-")
-    retry = (first.where(F.col("_n1") == 0)
-             .withColumn("_a", F.substring_index("name", "-", 1))
-             .withColumn("_b", F.when(has_dash, F.split("name", "-", -1).getItem(1))
-                         .otherwise(F.col("name"))))
-    # An empty second token is contained in every file: count prefix matches only.
-    empty_b = prefix_match_counts(retry.where(F.col("_b") == ""), files, "_a", "_n2")
-    with_b = containment_counts(retry.where(F.col("_b") != ""), files, "_a", "_b", "_n2")
-    second = empty_b.unionByName(with_b).select("_id", "_n2")
-    combined = (first.join(second, "_id", "left")
-                .withColumn("matches", F.when(F.col("_n1") > 0, F.col("_n1"))
-                            .otherwise(F.coalesce(F.col("_n2"), F.lit(0))).cast("bigint")))
+    split = names.select(
+        "mirror", "_id", _lower(F.col("name")).alias("_name"),
+        _lower(F.substring_index("name", "-", 1)).alias("_a"),
+        _lower(F.when(has_dash, F.split("name", "-", -1).getItem(1)).otherwise(F.col("name")))
+        .alias("_b"))
+    whole = split.select("mirror", "_id", F.lit(1).alias("kind"), F.col("_name").alias("_needle"))
+    # An empty second token is contained in every file: a prefix match on the first.
+    first_only = split.where(F.col("_b") == "").select(
+        "mirror", "_id", F.lit(2).alias("kind"), F.col("_a").alias("_needle"))
+    both = split.where(F.col("_b") != "").select(
+        "mirror", "_id", F.lit(2).alias("kind"), F.col("_a").alias("_pre"),
+        F.col("_b").alias("_part"))
+    candidates = (prefix_matches(whole.unionByName(first_only), files)
+                  .unionByName(containment_matches(both, files)))
+    counts = (candidates.groupBy("_id")
+              .agg(F.count_distinct(F.when(F.col("kind") == 1, F.col("file_name"))).alias("_n1"),
+                   F.count_distinct(F.when(F.col("kind") == 2, F.col("file_name"))).alias("_n2")))
+    combined = names.join(counts, "_id", "left").withColumn(
+        "matches", F.when(F.col("_n1") > 0, F.col("_n1"))
+        .otherwise(F.coalesce(F.col("_n2"), F.lit(0))).cast("bigint"))
     status = (F.when(F.col("matches") == 1, F.lit("ok"))
               .when(F.col("matches") == 0, F.lit("missing")).otherwise(F.lit("ambiguous")))
     return combined.select("mirror", "line_no", "name", "matches", status.alias("status"))
