@@ -8,17 +8,26 @@ which on a cluster names shared storage that survives a lost executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, on shared
+    storage); a local-mode session without one gets a new temporary folder,
+    since there every task runs on this machine.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to shared storage")
+        path = tempfile.mkdtemp(prefix="logmend-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
