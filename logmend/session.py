@@ -1,6 +1,6 @@
 """Session helpers: where jobs keep their checkpoints and intermediate tables.
 
-Jobs never invent a machine-local folder.  Durable state (streaming
+On a cluster, jobs never invent a machine-local folder.  Durable state (streaming
 checkpoints, materialised intermediate tables, target tables of the demo
 jobs) goes under the session's checkpoint folder, ``spark.checkpoint.dir``,
 which on a cluster names shared storage that survives a lost executor.
