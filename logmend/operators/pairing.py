@@ -63,6 +63,7 @@ def _annotate_window(rows: DataFrame, group: list[str], order: str,
         rows
         .withColumn("_rn", F.row_number().over(w))
         .withColumn("prev_line", F.lag("line").over(w))
+        .withColumn("prev_order", F.lag(order).over(w))
         .withColumn("_prev_standalone", F.lag("standalone").over(w))
         .withColumn("_gap_expired", F.lit(False) if ttl is None else
                     F.coalesce(F.col(order) - F.lag(order).over(w) > F.lit(ttl), F.lit(False)))
@@ -121,7 +122,8 @@ def annotate_pairs(routed: DataFrame, order: str = "seq",
     ``standalone`` and the arrival-order column ``order``; it should already
     exclude rejected lines.  The result keeps every input column and adds
     ``action`` (pending, suppressed, paired or alone), ``master_line`` and
-    ``detail_line`` (for paired and alone rows) and ``prev_line``.
+    ``detail_line`` (for paired and alone rows), ``prev_line`` and
+    ``prev_order`` (the key's previous row, which a paired row pairs with).
 
     ``hot_keys`` (``route``, ``key``) names keys to split into chunks of about
     ``chunk_rows`` rows in arrival order so that no task holds a whole hot

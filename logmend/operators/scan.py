@@ -31,7 +31,7 @@ from logmend.operators import skew
 def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
                          chunk_rows: int) -> DataFrame:
     """Same columns as the single-window annotation (``pos``, ``prev_pos``,
-    ``prev_line``), computed with hot keys split into chunks.
+    ``prev_line``, ``prev_order``), computed with hot keys split into chunks.
 
     ``hot_keys`` has ``route``, ``key``, ``_base`` and ``_width`` as made by
     :func:`logmend.operators.skew.hot_keys` with ``order``.
@@ -50,6 +50,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
     local = (
         rows.withColumn("_lrn", F.row_number().over(w))
         .withColumn("_lprev_line", F.lag("line").over(w))
+        .withColumn("_lprev_order", F.lag(order).over(w))
         .withColumn("_lprev_sa", F.lag("standalone").over(w))
     )
     lstart = (F.col("_lrn") > 1) & ((F.col("line") == F.col("_lprev_line"))
@@ -66,6 +67,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         .agg(F.count(F.lit(1)).alias("_n"),
              F.min_by("line", order).alias("_first_line"),
              F.max_by("line", order).alias("_last_line"),
+             F.max(order).alias("_last_order"),
              F.max_by("standalone", order).alias("_last_sa"),
              F.max("_lstart_rn").alias("_last_lseg"))
     )
@@ -75,6 +77,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         .withColumn("_offset", F.coalesce(
             F.sum("_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("_prev_last_line", F.lag("_last_line").over(wk))
+        .withColumn("_prev_last_order", F.lag("_last_order").over(wk))
         .withColumn("_prev_last_sa", F.lag("_last_sa").over(wk))
     )
     first_is_start = (F.col("_prev_last_line").isNull()
@@ -87,7 +90,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
             F.col("_last_lseg") + F.col("_offset")))
         .withColumn("_seg_carry", F.max("_chunk_seg").over(
             wk.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("route", "key", "_chunk", "_offset", "_prev_last_line",
+        .select("route", "key", "_chunk", "_offset", "_prev_last_line", "_prev_last_order",
                 "_first_start", "_seg_carry")
     )
 
@@ -101,9 +104,11 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         F.col("_lrn") == 1, F.col("_seg_carry")
     ).otherwise(F.greatest(F.col("_seg_carry"), first_seg, F.col("_lseg_before") + offset))
     prev_line = F.when(F.col("_lrn") == 1, F.col("_prev_last_line")).otherwise(F.col("_lprev_line"))
+    prev_order = F.when(F.col("_lrn") == 1, F.col("_prev_last_order")).otherwise(F.col("_lprev_order"))
     return joined.select(
         *routed.columns,
         (rn - seg).alias("pos"),
         (rn - 1 - seg_before).alias("prev_pos"),
         prev_line.alias("prev_line"),
+        prev_order.alias("prev_order"),
     )

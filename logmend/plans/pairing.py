@@ -174,6 +174,17 @@ def role_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pair_arrival_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, how far apart in the log the two halves of each emitted
+    pair arrive (in log lines): the number of pairs and the smallest, mean
+    and largest gap.  It sizes the time-to-live of pending halves."""
+    actions = log_actions(spark, data_dir).where(F.col("action") == pairing.PAIRED)
+    gap = F.col("seq") - F.col("prev_order")
+    return (actions.groupBy("route")
+            .agg(F.count(F.lit(1)).alias("pairs"), F.min(gap).alias("min_gap"),
+                 F.avg(gap).alias("avg_gap"), F.max(gap).alias("max_gap")))
+
+
 # Arrival positions a half may wait for its other half in pending_ttl_expiry.
 PENDING_TTL_LINES = 10_000
 
@@ -261,3 +272,7 @@ REJECT_SUMMARY_SQL = (
     "WHERE reason IS NOT NULL UNION ALL SELECT 'pair', route, reason FROM proj "
     "WHERE reason IS NOT NULL) SELECT stage, route, reason, count(*) AS n FROM r "
     "GROUP BY stage, route, reason")
+PAIR_ARRIVAL_GAP_SQL = (
+    f"WITH {PAIRED}, g AS (SELECT route, seq - lag(seq) OVER (PARTITION BY route, key ORDER BY seq) "
+    "AS gap, action FROM acts) SELECT route, count(*) AS pairs, min(gap) AS min_gap, "
+    "avg(gap) AS avg_gap, max(gap) AS max_gap FROM g WHERE action = 'paired' GROUP BY route")

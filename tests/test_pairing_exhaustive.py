@@ -45,3 +45,18 @@ def test_all_short_sequences(spark, log_rows, hot):
     assert got_pending == pending
     assert sorted(tuple(r) for r in pairing.suppressed_repeats(actions).collect()) == sorted(suppressed)
     actions.unpersist()
+
+
+@pytest.mark.parametrize("hot", [None, 2])
+def test_partner_positions(spark, log_rows, hot):
+    log = spark.createDataFrame(log_rows, "seq long, line string")
+    actions = plans.pair_actions(routing.parse_lines(log), "seq", hot_key_rows=hot)
+    prev = {}
+    want = []
+    for seq, line in sorted(log_rows):
+        f = model.split_fields(line)
+        k = (model.ROUTE.get(f[0], 1), model.derive_key(f))
+        want.append((seq, prev.get(k)))
+        prev[k] = seq
+    got = sorted((r.seq, r.prev_order) for r in actions.select("seq", "prev_order").collect())
+    assert got == sorted(want)

@@ -41,6 +41,7 @@ CASES = {
     "padded_key_mismatch": (pairing.padded_key_mismatch, pairing.PADDED_KEY_MISMATCH_SQL),
     "role_join": (pairing.role_join, pairing.ROLE_JOIN_SQL),
     "reject_summary": (pairing.reject_summary, pairing.REJECT_SUMMARY_SQL),
+    "pair_arrival_gap": (pairing.pair_arrival_gap, pairing.PAIR_ARRIVAL_GAP_SQL),
     "customer_sink": (tables.customer_sink, tables.CUSTOMER_SINK_SQL),
     "account_sink": (tables.account_sink, tables.ACCOUNT_SINK_SQL),
     "transaction_sink": (tables.transaction_sink, tables.TRANSACTION_SINK_SQL),
