@@ -25,7 +25,7 @@ from logmend.functions import fields as fl
 from logmend.operators import entities, routing
 from logmend.sources import topic as tp
 from logmend.sources.targets import ParquetTables, TableStore
-from logmend.streaming.pairing import PENDING_SCHEMA
+from logmend.streaming.pairing import PENDING_SCHEMA, step
 
 STEP_SCHEMA = StructType([
     StructField("route", IntegerType()), StructField("key", StringType()),
@@ -52,24 +52,10 @@ class PairOrRejectProcessor(StatefulProcessor):
         out = [(None, None, int(s), None, None, line, reason)
                for s, line, reason in zip(rejects["seq"], rejects["line"], rejects["reason"])]
         if len(good):
-            route, k = int(key[0]), key[1]
-            master_tag = fl.MASTER_TAG_OF_ROUTE.get(route)
             pending = self.pending.get() if self.pending.exists() else None
-            for seq, line, standalone in zip(good["seq"], good["line"], good["standalone"]):
-                if pending is None:
-                    if standalone:
-                        out.append((route, k, int(seq), line, None, None, None))
-                    else:
-                        pending = (int(seq), line)
-                elif pending[1] == line:
-                    continue
-                else:
-                    p_line = pending[1]
-                    if p_line.split(",", 1)[0] == master_tag:
-                        out.append((route, k, int(seq), p_line, line, None, None))
-                    else:
-                        out.append((route, k, int(seq), line, p_line, None, None))
-                    pending = None
+            emitted, pending = step(int(key[0]), key[1], pending,
+                                    zip(good["seq"], good["line"], good["standalone"]))
+            out += [(r, k, s, m, d, None, None) for r, k, s, m, d in emitted]
             if pending is None:
                 self.pending.clear()
             else:

@@ -28,6 +28,31 @@ EMISSION_SCHEMA = StructType([
 ])
 
 
+def step(route: int, key: str, pending: tuple | None, rows) -> tuple[list, tuple | None]:
+    """Run the pairing rules over one key's ``(seq, line, standalone)`` rows in
+    arrival order, starting from ``pending`` (``(seq, line)`` or None).
+    Returns the emissions ``(route, key, seq, master, detail)`` and the line
+    left pending."""
+    master_tag = fl.MASTER_TAG_OF_ROUTE.get(route)
+    out = []
+    for seq, line, standalone in rows:
+        if pending is None:
+            if standalone:
+                out.append((route, key, int(seq), line, None))
+            else:
+                pending = (int(seq), line)
+        elif pending[1] == line:
+            continue
+        else:
+            p_line = pending[1]
+            if p_line.split(",", 1)[0] == master_tag:
+                out.append((route, key, int(seq), p_line, line))
+            else:
+                out.append((route, key, int(seq), line, p_line))
+            pending = None
+    return out, pending
+
+
 class PairingProcessor(StatefulProcessor):
     """Pairs master and detail lines of one ``(route, key)``."""
 
@@ -39,25 +64,9 @@ class PairingProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
-        route = int(key[0])
-        master_tag = fl.MASTER_TAG_OF_ROUTE.get(route)
         pending = self.pending.get() if self.pending.exists() else None
-        out = []
-        for seq, line, standalone in zip(batch["seq"], batch["line"], batch["standalone"]):
-            if pending is None:
-                if standalone:
-                    out.append((route, key[1], int(seq), line, None))
-                else:
-                    pending = (int(seq), line)
-            elif pending[1] == line:
-                continue
-            else:
-                p_line = pending[1]
-                if p_line.split(",", 1)[0] == master_tag:
-                    out.append((route, key[1], int(seq), p_line, line))
-                else:
-                    out.append((route, key[1], int(seq), line, p_line))
-                pending = None
+        out, pending = step(int(key[0]), key[1], pending,
+                            zip(batch["seq"], batch["line"], batch["standalone"]))
         if pending is None:
             self.pending.clear()
         else:
