@@ -16,9 +16,9 @@ from logmend.functions import casts
 from logmend.functions import fields as fl
 from logmend.operators import routing
 from logmend.sources.tables import read_table, spread
+from logmend.sources.topic import DEFAULT_TOPIC
 from logmend.plans.sql_fragments import PARSED, to_int, to_ts
 
-DEFAULT_TOPIC = "AppEvent"
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
