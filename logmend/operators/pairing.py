@@ -130,13 +130,12 @@ def annotate_pairs(routed: DataFrame, order: str = "seq",
     key; the result is the same with or without it.
 
     ``ttl`` expires a pending line when its key's next row arrives more than
-    ``ttl`` later (in ``order`` units); see :func:`expired_halves`.  It runs
-    on one window per key.
+    ``ttl`` later (in ``order`` units); see :func:`expired_halves`.
     """
-    if hot_keys is None or ttl is not None:
+    if hot_keys is None:
         return classify_actions(_annotate_window(routed, ["route", "key"], order, ttl))
     from logmend.operators.scan import annotate_pairs_split
-    return classify_actions(annotate_pairs_split(routed, order, hot_keys, chunk_rows))
+    return classify_actions(annotate_pairs_split(routed, order, hot_keys, chunk_rows, ttl))
 
 
 def emissions(actions: DataFrame, order: str = "seq") -> DataFrame:
@@ -176,28 +175,26 @@ def suppressed_repeats(actions: DataFrame, order: str = "seq") -> DataFrame:
 
 def expired_halves(actions: DataFrame, order: str, ttl: int, now: Column) -> DataFrame:
     """Pending lines dropped by a time-to-live: ``route, key, <order>, line,
-    expired_by`` where ``expired_by`` is the row that found its key expired,
+    expired_by``.  Every arrival of a key refreshes its time-to-live, so a
+    half is reported with its latest arrival (``order``, the pending line or
+    its last repeat); ``expired_by`` is the row that found the key expired,
     NULL when the line was still waiting at ``now`` with its ttl passed.
 
     ``actions`` must come from :func:`annotate_pairs` with the same ``ttl``.
+    The previous row of a row that starts afresh after a gap held the key
+    pending exactly when its position was even and it was not an ordinary
+    account (repeats of a pending line carry the same text), so no per-key
+    window is needed here.
     """
-    w = Window.partitionBy("route", "key").orderBy(order)
-    held = F.when(F.col("action") == PENDING,
-                  F.struct(F.col(order).alias("o"), F.col("line").alias("l")))
-    marked = (
-        actions
-        .withColumn("_held", F.last(held, ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_prev_action", F.lag("action").over(w))
-    )
-    by_gap = (marked.where(F.col("_gap_expired")
-                           & F.col("_prev_action").isin(PENDING, SUPPRESSED))
-              .select("route", "key", F.col("_held.o").alias(order),
-                      F.col("_held.l").alias("line"), F.col(order).alias("expired_by")))
-    last_row = F.max_by(F.struct(F.col(order).alias("o"), F.col("action").alias("a")), F.col(order))
+    prev_alone = fl.is_standalone(fl.split_fields("prev_line")) & (F.col("route") == 2)
+    held = (F.col("_gap_expired") & ((F.col("prev_pos") % 2) == 0) & ~prev_alone)
+    by_gap = (actions.where(held)
+              .select("route", "key", F.col("prev_order").alias(order),
+                      F.col("prev_line").alias("line"), F.col(order).alias("expired_by")))
+    last_row = F.max(F.col(order))
     tails = actions.groupBy("route", "key").agg(last_row.alias("_last"))
-    waiting = pending_at_end(actions, order).join(tails, ["route", "key"])
-    at_end = (waiting.where(now - F.col("_last.o") > F.lit(ttl))
-              .select("route", "key", order, "line",
+    waiting = pending_at_end(actions, order).drop(order).join(tails, ["route", "key"])
+    at_end = (waiting.where(now - F.col("_last") > F.lit(ttl))
+              .select("route", "key", F.col("_last").alias(order), "line",
                       F.lit(None).cast(actions.schema[order].dataType).alias("expired_by")))
     return by_gap.unionByName(at_end)

@@ -29,12 +29,13 @@ from logmend.operators import skew
 
 
 def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
-                         chunk_rows: int) -> DataFrame:
+                         chunk_rows: int, ttl: int | None = None) -> DataFrame:
     """Same columns as the single-window annotation (``pos``, ``prev_pos``,
     ``prev_line``, ``prev_order``), computed with hot keys split into chunks.
 
     ``hot_keys`` has ``route``, ``key``, ``_base`` and ``_width`` as made by
-    :func:`logmend.operators.skew.hot_keys` with ``order``.
+    :func:`logmend.operators.skew.hot_keys` with ``order``.  ``ttl`` adds the
+    expiry rule (a gap above ``ttl`` starts afresh) and ``_gap_expired``.
     """
     group = ["route", "key"]
     with_hot = skew.join_small(routed, hot_keys, group, "left")
@@ -53,8 +54,14 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         .withColumn("_lprev_order", F.lag(order).over(w))
         .withColumn("_lprev_sa", F.lag("standalone").over(w))
     )
+    if ttl is None:
+        local = local.withColumn("_lgap", F.lit(False))
+    else:
+        local = local.withColumn("_lgap", F.coalesce(
+            F.col(order) - F.col("_lprev_order") > F.lit(ttl), F.lit(False)))
     lstart = (F.col("_lrn") > 1) & ((F.col("line") == F.col("_lprev_line"))
-                                    | F.coalesce(F.col("_lprev_sa"), F.lit(False)))
+                                    | F.coalesce(F.col("_lprev_sa"), F.lit(False))
+                                    | F.col("_lgap"))
     local = (
         local.withColumn("_lstart_rn", F.when(lstart, F.col("_lrn")))
         .withColumn("_lseg", F.max("_lstart_rn").over(upto))
@@ -68,6 +75,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
              F.min_by("line", order).alias("_first_line"),
              F.max_by("line", order).alias("_last_line"),
              F.max(order).alias("_last_order"),
+             F.min(order).alias("_first_order"),
              F.max_by("standalone", order).alias("_last_sa"),
              F.max("_lstart_rn").alias("_last_lseg"))
     )
@@ -80,9 +88,13 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         .withColumn("_prev_last_order", F.lag("_last_order").over(wk))
         .withColumn("_prev_last_sa", F.lag("_last_sa").over(wk))
     )
+    first_gap = (F.lit(False) if ttl is None else F.coalesce(
+        F.col("_first_order") - F.col("_prev_last_order") > F.lit(ttl), F.lit(False)))
+    carry = carry.withColumn("_first_gap", first_gap)
     first_is_start = (F.col("_prev_last_line").isNull()
                       | (F.col("_first_line") == F.col("_prev_last_line"))
-                      | F.coalesce(F.col("_prev_last_sa"), F.lit(False)))
+                      | F.coalesce(F.col("_prev_last_sa"), F.lit(False))
+                      | F.col("_first_gap"))
     carry = (
         carry.withColumn("_first_start", first_is_start)
         .withColumn("_chunk_seg", F.greatest(
@@ -91,7 +103,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         .withColumn("_seg_carry", F.max("_chunk_seg").over(
             wk.rowsBetween(Window.unboundedPreceding, -1)))
         .select("route", "key", "_chunk", "_offset", "_prev_last_line", "_prev_last_order",
-                "_first_start", "_seg_carry")
+                "_first_gap", "_first_start", "_seg_carry")
     )
 
     joined = skew.join_small(local, carry, ["route", "key", "_chunk"], "left")
@@ -111,4 +123,6 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
         (rn - 1 - seg_before).alias("prev_pos"),
         prev_line.alias("prev_line"),
         prev_order.alias("prev_order"),
+        F.when(F.col("_lrn") == 1, F.coalesce(F.col("_first_gap"), F.lit(False)))
+        .otherwise(F.col("_lgap")).alias("_gap_expired"),
     )

@@ -195,12 +195,17 @@ def pending_ttl_expiry(spark: SparkSession, data_dir: str,
 
     Arrival order stands in for time: a key's state expires when ``ttl_lines``
     log lines pass without a line of that key.  Lists each expired half with
-    the line that found it expired (NULL when the log ended first).
+    its latest arrival and the line that found it expired (NULL when the log
+    ended first).  Hot keys are split as in the pairing.
     """
     lines = routing.pairable_lines(parsed_log(spark, data_dir)).select(
         "route", "key", "seq", "line", "standalone")
-    actions = pairing.annotate_pairs(lines, "seq", ttl=ttl_lines)
-    now = F.lit(parsed_log(spark, data_dir).agg(F.max("seq")).first()[0])
+    bound = log_rows(spark, data_dir)
+    hot = skew.detect(lines, ["route", "key"], HOT_KEY_ROWS, order="seq",
+                      chunk_rows=HOT_KEY_ROWS, row_bound=bound)
+    actions = pairing.annotate_pairs(lines, "seq", hot_keys=hot, chunk_rows=HOT_KEY_ROWS,
+                                     ttl=ttl_lines)
+    now = F.lit(read_table(spark, data_dir, "app_log").agg(F.max("seq")).first()[0])
     return pairing.expired_halves(actions, "seq", ttl_lines, now)
 
 

@@ -153,3 +153,39 @@ def final_tables(emissions, priors):
             seen[target].add(k)
             out[target].append(row)
     return out
+
+
+def pair_with_ttl(rows, ttl):
+    """The pairing rules with a time-to-live: a key's state is dropped when
+    its next row arrives more than ``ttl`` after its previous row.  Returns
+    (emissions, expired) where expired lists (route, key, last arrival, line,
+    expired_by) for halves dropped by a gap."""
+    pending, last = {}, {}
+    out, expired = [], []
+    for seq, line in rows:
+        f = split_fields(line)
+        if reject_reason(f):
+            continue
+        key = derive_key(f)
+        route = ROUTE.get(f[0], 1)
+        k = (route, key)
+        if k in last and seq - last[k][0] > ttl:
+            if k in pending:
+                expired.append((route, key, last[k][0], pending[k][1], seq))
+                del pending[k]
+        p = pending.get(k)
+        if p is None:
+            if route == 2 and standalone(f):
+                out.append((route, key, seq, line, None))
+            else:
+                pending[k] = (seq, line)
+        elif p[1] == line:
+            pass
+        else:
+            del pending[k]
+            if split_fields(p[1])[0] == MASTER[route]:
+                out.append((route, key, seq, p[1], line))
+            else:
+                out.append((route, key, seq, line, p[1]))
+        last[k] = (seq, line)
+    return out, expired, pending, last

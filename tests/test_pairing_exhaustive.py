@@ -60,3 +60,35 @@ def test_partner_positions(spark, log_rows, hot):
         prev[k] = seq
     got = sorted((r.seq, r.prev_order) for r in actions.select("seq", "prev_order").collect())
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("hot", [None, 2])
+def test_time_to_live(spark, hot):
+    import random
+    rng = random.Random(11)
+    rows, seq = [], 0
+    for i in range(400):
+        for _ in range(rng.randint(1, 6)):
+            seq += rng.choice([1, 2, 30])
+            rows.append((seq, rng.choice(ACCOUNT_LINES + CUSTOMER_LINES).format(k=f"K{i % 40}")))
+    ttl = 25
+    out, expired, pending, last = model.pair_with_ttl(sorted(rows), ttl)
+    now = max(s for s, _ in rows)
+    expired += [(k[0], k[1], last[k][0], p[1], None) for k, p in pending.items()
+                if now - last[k][0] > ttl]
+    log = spark.createDataFrame(rows, "seq long, line string")
+    lines = routing.pairable_lines(routing.parse_lines(log)).select(
+        "route", "key", "seq", "line", "standalone")
+    hot_keys = None
+    if hot:
+        from logmend.operators import skew
+        hot_keys = skew.detect(lines, ["route", "key"], hot, order="seq", chunk_rows=hot)
+    actions = pairing.annotate_pairs(lines, "seq", hot_keys=hot_keys, chunk_rows=hot or 1, ttl=ttl)
+    cols = ["route", "key", "seq", "master_line", "detail_line"]
+    assert_same(rows_of(pairing.emissions(actions), cols),
+                rows_from([dict(zip(cols, o)) for o in out], cols))
+    from pyspark.sql import functions as F
+    got = rows_of(pairing.expired_halves(actions, "seq", ttl, F.lit(now)),
+                  ["route", "key", "seq", "line", "expired_by"])
+    ecols = ["route", "key", "seq", "line", "expired_by"]
+    assert_same(got, rows_from([dict(zip(ecols, e)) for e in expired], ecols))
