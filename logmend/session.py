@@ -8,6 +8,7 @@ which on a cluster names shared storage that survives a lost executor.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -23,7 +24,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "no checkpoint folder: set spark.checkpoint.dir to shared storage")
         path = tempfile.mkdtemp(prefix="logmend-checkpoints-")
@@ -31,15 +32,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the configured checkpoint folder, or ``default`` when none is set
-    (for local runs and tests)."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        spark.sparkContext.setCheckpointDir(default)
-    return checkpoint_dir(spark)
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the checkpoint
     folder."""
