@@ -20,9 +20,10 @@ PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # White space other than blank and line feed, and characters that some Unicode
 # versions count as white space.
 RARE_SPACE = re.compile("[^\\S \\n]|[\u180e\u200b\ufeff]")
-# Longer pieces are encoded each time; the table is emptied at its bound.
+# Longer pieces, and new ones once the table is full, are encoded each time;
+# the frequent pieces are in the table by then.
 MAX_KEPT_CHARS = 40
-MAX_KEPT_PIECES = 1_000_000
+MAX_KEPT_PIECES = 1_200_000
 
 
 class Encoder:
@@ -51,13 +52,10 @@ class Encoder:
         known = self.known
         new = [p for p in set(pieces) if p not in known]
         if new:
-            if len(known) + len(new) > MAX_KEPT_PIECES:
-                known.clear()
-                new = list(set(pieces))
             known.update(zip(new, self._encode(new)))
         out = b"".join(map(known.__getitem__, pieces))
         for p in new:
-            if len(p) > MAX_KEPT_CHARS:
+            if len(p) > MAX_KEPT_CHARS or len(known) > MAX_KEPT_PIECES:
                 del known[p]
         return out
 
