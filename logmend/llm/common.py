@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 
 from logmend.session import checkpoint_dir, work_dir
 
+# Rows of a few numbers or words that may be broadcast: some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a settled table of narrow rows, marked for broadcast if it has at most
+    ``MAX_BROADCAST_ROWS`` rows; a larger one is joined by shuffle."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder and

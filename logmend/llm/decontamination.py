@@ -10,7 +10,7 @@ the order differs but most of the window's words stand around the rarest one,
 it is a proximity match.
 
 Everything is DataFrame expressions.  The benchmark's word lists are broadcast
-only up to ``MAX_BROADCAST_TERMS`` rows and joined by shuffle beyond that.
+only up to a checked number of rows and joined by shuffle beyond that.
 
 Defined results: null and empty texts have no words and no matches; repeated
 documents keep a row each; repeated items count once and items without an id
@@ -24,13 +24,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.llm.common import settled, stored
+from logmend.llm.common import settled, small, stored
 from logmend.sources.tables import read_table, spread
 
 WINDOW_WORDS = 13
 # Share of a window's different words that must stand around its rarest word.
 NEAR_SHARE = 0.8
-MAX_BROADCAST_TERMS = 1_000_000
 # Posting that marks a document's end; its position is the number of words.
 END = ""
 
@@ -51,11 +50,6 @@ def item_windows(items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         "item", F.slice("all", F.col("at"), F.lit(window)).alias("words")).distinct()
 
 
-def small(terms: DataFrame) -> DataFrame:
-    """``terms`` marked for broadcast if it is known to be small enough."""
-    return F.broadcast(terms) if terms.count() <= MAX_BROADCAST_TERMS else terms
-
-
 def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each of ``windows`` with its word that is rarest in ``docs`` (``term``) and
     that word's offset."""

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import meetings, per_row, settled, stored
+from logmend.llm.common import meetings, per_row, settled, small, stored
 from logmend.llm.components import connected_components
 from logmend.sources.tables import read_table, spread
 
@@ -109,7 +109,7 @@ def similar_contents(docs: DataFrame, table: DataFrame) -> DataFrame:
                            "content", F.struct("doc_key", "start").alias("at"))
     shared = stored(entries.groupBy("bucket").agg(F.min("content").alias("lo"), F.max("content").alias("hi"))
                     .where("lo <> hi").select("bucket"), "shared-bands")
-    members = stored(entries.join(shared, "bucket").groupBy("bucket", "content").agg(F.min("at").alias("at")), "members")
+    members = stored(entries.join(small(shared), "bucket").groupBy("bucket", "content").agg(F.min("at").alias("at")), "members")
     places = members.groupBy("content").agg(F.min("at").alias("at")).groupBy("at.doc_key").agg(
         F.collect_list(F.struct("at.start", "content")).alias("places"))
 
@@ -119,7 +119,9 @@ def similar_contents(docs: DataFrame, table: DataFrame) -> DataFrame:
             for p in places:
                 yield p["content"], found[p["start"]:p["start"] + PARAGRAPH_WORDS - SHINGLE_WORDS + 1].tolist()
 
-    texts = keyed(docs).join(places, "doc_key").select("text", "places").mapInArrow(per_row(
+    places = settled(places)
+    holders = keyed(docs).join(small(places.select("doc_key")), "doc_key", "left_semi")
+    texts = holders.join(places, "doc_key").select("text", "places").mapInArrow(per_row(
         fetch, ["content", "shingles"], [pa.int64(), pa.list_(pa.int64())]), "content long, shingles array<long>")
     sets = texts.dropDuplicates(["content"])
 
@@ -149,13 +151,13 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     with the smallest id, which keeps it."""
     table = stored(paragraph_table(docs), "paragraphs")
     groups = settled(connected_components(similar_contents(docs, table)))
-    named = table.join(groups, table.content == groups.node, "left").select(
+    named = table.join(small(groups), table.content == groups.node, "left").select(
         "doc_id", "doc_key", "start", F.coalesce("root", "content").alias("component"))
-    first = named.groupBy("component").agg(
+    first = stored(named.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"),
         F.min("doc_key").alias("lo"), F.max("doc_key").alias("hi")).where("lo <> hi").select(
-        "component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key"))
-    return named.join(first, "component").select(
+        "component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key")), "first-places")
+    return named.join(small(first), "component").select(
         "doc_id", "doc_key", "start", "component", "first_doc_id",
         (F.col("doc_key") != F.col("first_key")).alias("removed"))
 
