@@ -23,7 +23,7 @@ RARE_SPACE = re.compile("[^\\S \\n]|[\u180e\u200b\ufeff]")
 # Longer pieces, and new ones once the table is full, are encoded each time;
 # the frequent pieces are in the table by then.
 MAX_KEPT_CHARS = 40
-MAX_KEPT_PIECES = 1_200_000
+MAX_KEPT_PIECES = 400_000
 
 
 class Encoder:
