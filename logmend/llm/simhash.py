@@ -134,18 +134,21 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE,
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, doc_key, fingerprint, component_id`` for every row of ``docs``
-    (``doc_id``, ``text``); ``component_id`` is the smallest id in its group."""
+    """``doc_id, doc_key, fingerprint, group_key, component_id`` for every row of
+    ``docs`` (``doc_id``, ``text``); ``component_id`` is the smallest id in its
+    group and ``group_key`` tells groups apart even where ids repeat."""
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = settled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     members = groups.join(distinct, groups.node == distinct.fingerprint).select(
         "node", "root", "first_id")
     names = members.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    named = members.join(names, "root").select(F.col("node").alias("fingerprint"), "group_id")
+    named = members.join(names, "root").select(F.col("node").alias("fingerprint"), "root", "group_id")
     each = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(each, "fingerprint").select("doc_id", "doc_key", "fingerprint", "component_id")
+        "fingerprint", F.coalesce("root", "fingerprint").alias("group_key"),
+        F.coalesce("group_id", "first_id").alias("component_id"))
+    return prints.join(each, "fingerprint").select(
+        "doc_id", "doc_key", "fingerprint", "group_key", "component_id")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +160,7 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: its smallest id."""
     groups = near_duplicates(docs)
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("k")).select("k.doc_key")
     return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(
         first.select(F.col("doc_key").alias("_key")), "_key", "left_semi").dropDuplicates(
