@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 
 def _lower(c: Column) -> Column:
-    """Simple lower-casing, applied to both sides of a match."""
-    return F.lower(c)
+    """Simple lower-casing, applied to both sides of a match: one character for
+    one, unlike full lower-casing of a dotted capital I or a final sigma."""
+    return F.lower(F.translate(c, "\u0130\u03a3", "i\u03c3"))
 
 
 def prefix_matches(needles: DataFrame, files: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ is narrow or a small aggregate on the same partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmend.functions import fields as fl
 from logmend.operators import entities, loading, pairing, routing
 from logmend.operators import skew
+from logmend.session import written
 from logmend.plans.parsing import parsed_log
 from logmend.sources.tables import read_table
 from logmend.plans.sql_fragments import PAIRED, PARSED, PENDING, PROJECTED
@@ -91,7 +92,7 @@ def project_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_bad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every emitted pair that fails its field checks, with the reason."""
-    return entities.rejected_pairs(log_projection(spark, data_dir))
+    return written(entities.rejected_pairs(log_projection(spark, data_dir)), "rejected-pairs")
 
 
 def suppress_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +178,13 @@ def role_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_arrival_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, how far apart in the log the two halves of each emitted
     pair arrive (in log lines): the number of pairs and the smallest, mean
-    and largest gap.  It sizes the time-to-live of pending halves."""
-    actions = log_actions(spark, data_dir).where(F.col("action") == pairing.PAIRED)
-    gap = F.col("seq") - F.col("prev_order")
+    and largest gap.  A half waits from its first arrival, however often it is
+    repeated.  The report sizes the time-to-live of pending halves."""
+    before = Window.partitionBy("route", "key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.max(F.when(F.col("action") == pairing.PENDING, F.col("seq"))).over(before)
+    actions = log_actions(spark, data_dir).withColumn("_waiting", waiting).where(
+        F.col("action") == pairing.PAIRED)
+    gap = F.col("seq") - F.col("_waiting")
     return (actions.groupBy("route")
             .agg(F.count(F.lit(1)).alias("pairs"), F.min(gap).alias("min_gap"),
                  F.avg(gap).alias("avg_gap"), F.max(gap).alias("max_gap")))
@@ -278,6 +283,6 @@ REJECT_SUMMARY_SQL = (
     "WHERE reason IS NOT NULL) SELECT stage, route, reason, count(*) AS n FROM r "
     "GROUP BY stage, route, reason")
 PAIR_ARRIVAL_GAP_SQL = (
-    f"WITH {PAIRED}, g AS (SELECT route, seq - lag(seq) OVER (PARTITION BY route, key ORDER BY seq) "
-    "AS gap, action FROM acts) SELECT route, count(*) AS pairs, min(gap) AS min_gap, "
+    f"WITH {PAIRED}, g AS (SELECT route, seq - max(CASE WHEN action = 'pending' THEN seq END) "
+    "OVER (PARTITION BY route, key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS gap, action FROM acts) SELECT route, count(*) AS pairs, min(gap) AS min_gap, "
     "avg(gap) AS avg_gap, max(gap) AS max_gap FROM g WHERE action = 'paired' GROUP BY route")

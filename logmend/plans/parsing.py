@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logmend.functions import casts
 from logmend.functions import fields as fl
 from logmend.operators import routing
+from logmend.session import written
 from logmend.sources.tables import read_table, spread
 from logmend.sources.topic import DEFAULT_TOPIC
 from logmend.plans.sql_fragments import PARSED, to_int, to_ts
@@ -139,7 +140,7 @@ def encode_records(spark: SparkSession, data_dir: str,
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line rejected before pairing, with its reason."""
-    return routing.rejected_lines(parsed_log(spark, data_dir))
+    return written(routing.rejected_lines(parsed_log(spark, data_dir)), "rejected-lines")
 
 
 def approx_keys_per_route(spark: SparkSession, data_dir: str,

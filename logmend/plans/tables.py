@@ -165,12 +165,14 @@ def customer_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # accounts and transactions and the sum of the latest balances.
 DEFAULT_ENTITY_SQL = """
 SELECT c.cust_no, c.cust_nm,
-       count(DISTINCT a.acct_no) AS n_accounts,
-       count(t.tx_seq) AS n_transactions,
-       sum(CAST(t.aftr_bal AS BIGINT)) AS sum_balance
+       count(a.acct_no) AS n_accounts,
+       coalesce(sum(t.n_transactions), 0) AS n_transactions,
+       sum(t.latest_balance) AS sum_balance
 FROM customers c
 LEFT JOIN accounts a ON a.cust_no = c.cust_no
-LEFT JOIN transactions t ON t.acct_no = a.acct_no
+LEFT JOIN (SELECT acct_no, count(*) AS n_transactions,
+                  max_by(CAST(aftr_bal AS BIGINT), tx_seq) AS latest_balance
+           FROM transactions GROUP BY acct_no) t ON t.acct_no = a.acct_no
 GROUP BY c.cust_no, c.cust_nm
 """
 

@@ -10,7 +10,7 @@ from logmend.functions import fields as fl
 from logmend.operators import ordinal, routing
 from logmend.plans import tables as table_plans
 from logmend.plans.parsing import parsed_log
-from logmend.session import work_dir
+from logmend.session import work_dir, written
 from logmend.sources import topic as tp
 from logmend.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def topic_source(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOP
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records decoded to keyed lines, trusting the record key; records
-    without a key or value are left out (see :func:`wire_quarantine`)."""
+    without a key or value are written to a quarantine table instead."""
+    written(wire_quarantine(spark, data_dir), "quarantined-records")
     return tp.decode(wire_records(spark, data_dir))
 
 

@@ -55,12 +55,6 @@ def user_map_filter(spark: SparkSession, data_dir: str,
     return map_filter(parsed, columns, predicate)
 
 
-def _fields_with_position(batch: pd.DataFrame) -> pd.DataFrame:
-    rows = [(s, i, f) for s, line in zip(batch["seq"], batch["line"])
-            for i, f in enumerate(line.split(","))]
-    return pd.DataFrame(rows, columns=["seq", "pos", "field"])
-
-
 def user_flat_map(spark: SparkSession, data_dir: str,
                   fn: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                   schema: str = "seq bigint, pos int, field string") -> DataFrame:
@@ -69,7 +63,7 @@ def user_flat_map(spark: SparkSession, data_dir: str,
     with their positions."""
     log = parsed_log(spark, data_dir).select("seq", "line")
     if fn is None:
-        fn = _fields_with_position
+        return log.select("seq", F.posexplode(F.split("line", ",")).alias("pos", "field"))
     return map_in_batches(log, fn, schema)
 
 
@@ -77,5 +71,7 @@ def user_reduce(spark: SparkSession, data_dir: str, fn: Callable | None = None)
     """Fold each terminal's values with a caller's two-argument function; by
     default their sum."""
     values = timed_values(spark, data_dir).select("key", F.col("v").cast("bigint").alias("v"))
-    return fold_by_key(values, "key", "v", fn or (lambda a, b: a + b), "key string, folded bigint")
+    if fn is None:
+        return values.where("v is not null").groupBy("key").agg(F.sum("v").alias("folded"))
+    return fold_by_key(values, "key", "v", fn, "key string, folded bigint")
 

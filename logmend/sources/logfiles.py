@@ -75,6 +75,25 @@ def _head(f) -> str:
     return hashlib.sha1(head if cut < 0 else head[:cut + 1]).hexdigest()
 
 
+def _before(f, end: int) -> str:
+    """Fingerprint of the last ``HEAD_BYTES`` bytes before position ``end``."""
+    start = max(0, end - HEAD_BYTES)
+    f.seek(start)
+    return hashlib.sha1(f.read(end - start)).hexdigest()
+
+
+def _continues(path: str, start: dict, end: dict) -> bool:
+    """Whether the file at ``path`` still holds what was read up to ``start``, so
+    that only later bytes are new; a replaced file is read from its start."""
+    if start["head"] != end["head"] or start["end"] > end["end"]:
+        return False
+    if "tail" not in start or start["end"] == end["end"]:
+        return start.get("tail") in (None, end.get("tail"))
+    fs, inner = filesystem(path)
+    with fs.open_input_file(inner) as f:
+        return _before(f, start["end"]) == start["tail"]
+
+
 def _decode(raw: bytes) -> str:
     text = raw.decode("utf-8", errors="replace")
     return text[:-1] if text.endswith("\r") else text
@@ -129,12 +148,10 @@ def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[Byt
     for name in sorted(end):
         e = end[name]
         s = start.get(name)
-        begin = 0
-        if s is not None and s["head"] == e["head"] and s["end"] <= e["end"]:
-            begin = s["end"]
+        path = f"{folder.rstrip('/')}/{name}"
+        begin = s["end"] if s is not None and _continues(path, s, e) else 0
         if begin >= e["end"]:
             continue
-        path = f"{folder.rstrip('/')}/{name}"
         pos = begin
         while pos < e["end"]:
             stop = min(e["end"], pos + max_bytes)
@@ -148,6 +165,8 @@ class GrowingLogStreamReader(DataSourceStreamReader):
         self.folder = options["path"]
         self.pattern = options.get("pattern", "*")
         self.max_bytes = int(options.get("maxBytesPerPartition", DEFAULT_PARTITION_BYTES))
+        # Size and time of each file at its last opening, and what was found.
+        self.known: dict[str, tuple] = {}
 
     def initialOffset(self) -> dict:
         return {}
@@ -159,10 +178,14 @@ class GrowingLogStreamReader(DataSourceStreamReader):
             name = info.base_name
             if info.type != pafs.FileType.File or not fnmatch.fnmatch(name, self.pattern):
                 continue
-            with fs.open_input_file(info.path) as f:
-                end = _complete_end(f, info.size)
-                if end > 0:
-                    out[name] = {"end": end, "head": _head(f)}
+            stamp = (info.size, info.mtime_ns)
+            if self.known.get(name, (None,))[0] != stamp:
+                with fs.open_input_file(info.path) as f:
+                    end = _complete_end(f, info.size)
+                    found = {"end": end, "head": _head(f), "tail": _before(f, end)} if end > 0 else None
+                self.known[name] = (stamp, found)
+            if self.known[name][1]:
+                out[name] = self.known[name][1]
         return out
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:

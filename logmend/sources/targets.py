@@ -21,19 +21,20 @@ from logmend.operators.entities import Target
 
 # JDBC rows per insert batch.
 JDBC_BATCH_ROWS = 1000
-# Attempts of one load before the error is raised.
-MAX_ATTEMPTS = 5
+# Times a failed load is tried again before its error is raised.
+MAX_RETRIES = 5
 
 
-def with_retries(action: Callable[[], None], attempts: int = MAX_ATTEMPTS,
+def with_retries(action: Callable[[], None], retries: int = MAX_RETRIES,
                  backoff_s: float = 0.2) -> None:
-    """Run ``action`` up to ``attempts`` times, backing off between tries."""
-    for i in range(attempts):
+    """Run ``action`` and, while it fails, run it again up to ``retries`` times,
+    backing off between tries."""
+    for i in range(retries + 1):
         try:
             action()
             return
         except Exception:
-            if i == attempts - 1:
+            if i == retries:
                 raise
             time.sleep(backoff_s * (2 ** i))
 
@@ -103,7 +104,7 @@ class ParquetTables(TableStore):
     def _write(self, target: Target, rows: DataFrame, mode: str) -> None:
         rows = rows.select(*target.column_names)
         if self.buckets:
-            rows.withColumn("_bucket", self.bucket_of(target)).write.mode(mode) \
+            rows.withColumn("_bucket", self.bucket_of(target)).repartition("_bucket").write.mode(mode) \
                 .partitionBy("_bucket").parquet(self.path(target))
         else:
             rows.write.mode(mode).parquet(self.path(target))

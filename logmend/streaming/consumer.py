@@ -88,7 +88,7 @@ def consumer_steps(records: DataFrame, ttl_ms: int | None = None) -> DataFrame:
         "seq", "line", "standalone", reason.alias("reason"))
     return keyed.groupBy("route", "key").transformWithStateInPandas(
         statefulProcessor=PairOrRejectProcessor(ttl_ms), outputStructType=STEP_SCHEMA,
-        outputMode="Append", timeMode="None")
+        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None")
 
 
 class TableLoader:

@@ -84,4 +84,4 @@ def pair_stream(lines: DataFrame, ttl_ms: int | None = None) -> DataFrame:
     grouped = lines.select("route", "key", "seq", "line", "standalone").groupBy("route", "key")
     return grouped.transformWithStateInPandas(
         statefulProcessor=PairingProcessor(ttl_ms), outputStructType=EMISSION_SCHEMA,
-        outputMode="Append", timeMode="None")
+        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None")

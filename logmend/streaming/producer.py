@@ -3,9 +3,10 @@
 Log lines (from files, or the growing-file source) are keyed and encoded;
 keyless lines go to a quarantine table with their reason.  With bootstrap
 servers the records are published to Kafka; otherwise to a Parquet topic
-folder.  Each micro-batch writes its Parquet outputs under its batch id, so
-a replayed batch overwrites instead of publishing again; together with the
-checkpointed source offsets, a restart publishes no line twice.  (Kafka's own
+folder.  Each micro-batch writes its records under its batch id, and a replayed
+batch whose records are complete is left alone, since consumers may have read
+them; together with the checkpointed source offsets, a restart publishes no
+line twice.  (Kafka's own
 sink is at-least-once: a replay may send a batch again.)
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmend.operators import routing
+from logmend.session import exists
 from logmend.sources import topic as tp
 
 
@@ -32,7 +34,15 @@ class TopicPublisher:
         self.strip_cr = strip_cr
         self.partitions = partitions
 
+    def _next_offsets(self, spark, batch_id: int) -> DataFrame:
+        """``partition, base``: where batch ``batch_id`` continues each partition."""
+        return spark.read.schema("partition int, base long").parquet(f"{self.folder}/offsets/before={batch_id}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        records_path = f"{self.folder}/records/batch_id={batch_id}"
+        if not self.servers and exists(spark, f"{records_path}/_SUCCESS"):
+            return
         lines = routing.clean_lines(batch) if self.strip_cr else batch
         parsed = routing.parse_lines(lines).persist()
         try:
@@ -46,13 +56,22 @@ class TopicPublisher:
             if self.servers:
                 tp.write_kafka(records, self.servers, self.topic)
             else:
-                # Kafka-shaped: a partition per key hash, offsets rising within
-                # a partition with the batch and the position in the batch.
+                # Kafka-shaped: a partition per key hash, offsets counting up
+                # within a partition over all batches.
                 w = Window.partitionBy("partition").orderBy(*self.keep)
-                shaped = (records.withColumn("partition", tp.partition_of("key", self.partitions))
-                          .withColumn("offset", F.lit(batch_id << 32) + F.row_number().over(w) - 1)
-                          .withColumn("timestamp", F.current_timestamp()))
-                shaped.write.mode("overwrite").parquet(f"{self.folder}/records/batch_id={batch_id}")
+                dealt = records.withColumn("partition", tp.partition_of("key", self.partitions))
+                bases = spark.range(self.partitions).select(
+                    F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("base"))
+                if exists(spark, f"{self.folder}/offsets/before={batch_id}/_SUCCESS"):
+                    bases = self._next_offsets(spark, batch_id)
+                counts = dealt.groupBy("partition").agg(F.count(F.lit(1)).alias("n"))
+                (bases.join(counts, "partition", "left")
+                 .select("partition", (F.col("base") + F.coalesce("n", F.lit(0))).alias("base"))
+                 .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/offsets/before={batch_id + 1}"))
+                shaped = (dealt.join(F.broadcast(bases), "partition")
+                          .withColumn("offset", F.col("base") + F.row_number().over(w) - 1)
+                          .withColumn("timestamp", F.current_timestamp()).drop("base"))
+                shaped.write.mode("overwrite").parquet(records_path)
         finally:
             parsed.unpersist()
 
