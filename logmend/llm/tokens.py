@@ -1,8 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once.
 
 Byte-pair tokenizers never merge across the place where white space follows a
-word, so a text's ids are the ids of its pieces ``white space + word`` in
-turn.  A task keeps the ids of the pieces it has met, up to a bound, and sends
+word, nor between a letter and ordinary punctuation or digits, so a text's ids
+are the ids of its pieces in turn.  An apostrophe, or a character outside the
+plain Latin letters, keeps what follows it up to the next white space in one
+piece.  A task keeps the ids of the pieces it has met, up to a bound, and sends
 only new ones to the tokenizer.  Texts with rarer white space, whose runs could
 be cut differently, go to the tokenizer whole.
 """
@@ -16,7 +18,11 @@ from functools import lru_cache
 
 import numpy as np
 
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# White space and then letters before ASCII, marks before a letter or white space, or
+# anything; the signs left out of the marks are white space and the apostrophe.
+PIECE = re.compile(rf"[ \n]*(?:[{LETTERS}]++(?=[\x00-@\[-`{{-\x7F]|\Z)"
+                   rf"|[!-&(-@\[-`{{-~]++(?=[{LETTERS} \n]|\Z)|[^ \n]+)|[ \n]+")
 # White space other than blank and line feed, and characters that some Unicode
 # versions count as white space.
 RARE_SPACE = re.compile("[^\\S \\n]|[\u180e\u200b\ufeff]")

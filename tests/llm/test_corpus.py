@@ -43,7 +43,7 @@ def no_docs(spark):
 def test_pieces_give_the_ids_of_the_whole_text(name):
     encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     for _ in range(3000):
-        text = "".join(random.choices(" \n\n \t\x85\xa0ab'sS.!9É́Σİß漢<|", k=random.randint(0, 14)))
+        text = "".join(random.choices(" \n\n \t\x85\xa0ab'sS.!9_=\u0338É́Σİß×ªяⅧ…漢<|", k=random.randint(0, 14)))
         want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want
 
