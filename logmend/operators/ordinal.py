@@ -36,11 +36,8 @@ def row_numbers(rows: DataFrame, group: Sequence[str], order: str, out: str = "r
         return rows.withColumn(out, F.row_number().over(w).cast("long"))
 
     with_hot = skew.join_small(rows, hot, group, "left")
-    chunk = F.when(F.col("_width").isNotNull(),
-                   F.floor((F.col(order) - F.col("_base")) / F.col("_width"))
-                   ).otherwise(F.lit(0)).cast("long")
-    chunked = with_hot.withColumn("_chunk", chunk).withColumn("_hot", F.col("_width").isNotNull()) \
-        .drop("_base", "_width")
+    chunked = with_hot.withColumn("_chunk", skew.chunk_of(order)).withColumn("_hot", F.col("_edges").isNotNull()) \
+        .drop("_edges")
     w = Window.partitionBy(*group, "_chunk").orderBy(order)
     local = chunked.withColumn("_lrn", F.row_number().over(w).cast("long"))
     counts = (chunked.where(F.col("_hot")).groupBy(*group, "_chunk")
@@ -48,6 +45,6 @@ def row_numbers(rows: DataFrame, group: Sequence[str], order: str, out: str = "r
     wk = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(wk), F.lit(0))) \
         .drop("_n")
-    joined = skew.join_small(local, offsets, [*group, "_chunk"], "left")
+    joined = local.join(offsets, [*group, "_chunk"], "left")
     return joined.select(*rows.columns,
                          (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_lrn")).alias(out))

@@ -41,11 +41,8 @@ def with_next(rows: DataFrame, group: str, order: Sequence[str], chunk_by: Colum
         return out.drop("_cb")
 
     joined = skew.join_small(rows, hot, [group], "left")
-    chunk = F.when(F.col("_width").isNotNull(),
-                   F.floor((F.col("_cb") - F.col("_base")) / F.col("_width"))
-                   ).otherwise(F.lit(0)).cast("long")
-    chunked = joined.withColumn("_chunk", chunk).withColumn("_hot", F.col("_width").isNotNull()) \
-        .drop("_base", "_width", "_cb")
+    chunked = joined.withColumn("_chunk", skew.chunk_of("_cb")).withColumn("_hot", F.col("_edges").isNotNull()) \
+        .drop("_edges", "_cb")
     w = Window.partitionBy(group, "_chunk").orderBy(*order)
     local = chunked.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     for c in carry:
@@ -54,7 +51,7 @@ def with_next(rows: DataFrame, group: str, order: Sequence[str], chunk_by: Colum
     heads = chunked.where(F.col("_hot")).groupBy(group, "_chunk").agg(first.alias("_first"))
     wk = Window.partitionBy(group).orderBy("_chunk")
     follow = heads.select(group, "_chunk", F.lead("_first").over(wk).alias("_following"))
-    out = skew.join_small(local, follow, [group, "_chunk"], "left")
+    out = local.join(follow, [group, "_chunk"], "left")
     # The last row of a chunk has no local next row: take the next chunk's head.
     for c in carry:
         out = out.withColumn(f"next_{c}", F.when(F.col("_is_last"), F.col(f"_following._f_{c}"))

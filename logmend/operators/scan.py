@@ -5,8 +5,8 @@ number, and the running maximum of the row numbers that start a segment.  Both
 are associative, so a key can be cut into arrival-ordered chunks that are
 scanned in parallel and stitched together:
 
-1. rows of a hot key go to chunk ``floor((seq - base) / width)``; other keys
-   stay whole in chunk 0;
+1. rows of a hot key go to chunks between sampled quantiles of their arrival;
+   other keys stay whole in chunk 0;
 2. one window over ``(route, key, chunk)`` gives local row numbers, local lags
    and local segment starts;
 3. per hot chunk a one-row summary (row count, first and last line, last
@@ -33,17 +33,14 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
     """Same columns as the single-window annotation (``pos``, ``prev_pos``,
     ``prev_line``, ``prev_order``), computed with hot keys split into chunks.
 
-    ``hot_keys`` has ``route``, ``key``, ``_base`` and ``_width`` as made by
+    ``hot_keys`` has ``route``, ``key`` and ``_edges`` as made by
     :func:`logmend.operators.skew.hot_keys` with ``order``.  ``ttl`` adds the
     expiry rule (a gap above ``ttl`` starts afresh) and ``_gap_expired``.
     """
     group = ["route", "key"]
     with_hot = skew.join_small(routed, hot_keys, group, "left")
-    chunk = F.when(F.col("_width").isNotNull(),
-                   F.floor((F.col(order) - F.col("_base")) / F.col("_width"))
-                   ).otherwise(F.lit(0)).cast("long")
-    rows = with_hot.withColumn("_chunk", chunk).withColumn("_hot", F.col("_width").isNotNull()) \
-        .drop("_base", "_width")
+    rows = with_hot.withColumn("_chunk", skew.chunk_of(order)).withColumn("_hot", F.col("_edges").isNotNull()) \
+        .drop("_edges")
 
     w = Window.partitionBy("route", "key", "_chunk").orderBy(order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -106,7 +103,7 @@ def annotate_pairs_split(routed: DataFrame, order: str, hot_keys: DataFrame,
                 "_first_gap", "_first_start", "_seg_carry")
     )
 
-    joined = skew.join_small(local, carry, ["route", "key", "_chunk"], "left")
+    joined = local.join(carry, ["route", "key", "_chunk"], "left")
     offset = F.coalesce(F.col("_offset"), F.lit(0))
     first_start = F.coalesce(F.col("_first_start"), F.lit(True))
     first_seg = F.when(first_start, offset + 1)

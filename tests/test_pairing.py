@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from logmend.operators import pairing
+from logmend.operators import pairing, skew
 from logmend.plans import pairing as plans
 from tests import model
 
@@ -24,3 +24,16 @@ def test_pairing_matches_sequential_model(spark, sf001, hot_rows):
     got_supp = sorted(tuple(r) for r in pairing.suppressed_repeats(actions).collect())
     assert got_supp == sorted(suppressed)
     actions.unpersist()
+
+
+@pytest.mark.parametrize("arrival", [
+    "if(id < 99000, id, id * 1000000)",        # nearly all rows in one burst
+    "id % 2 * 1099511627776 + id",             # two topic partitions
+])
+def test_hot_key_chunks_are_even_however_rows_arrive(spark, arrival):
+    rows = spark.range(100_000).selectExpr("'k' AS key", f"{arrival} AS seq").union(
+        spark.range(1000).selectExpr("concat('cold', id) AS key", "id AS seq"))
+    hot = skew.detect(rows, ["key"], 5000, order="seq", chunk_rows=5000)
+    assert [r.key for r in hot.collect()] == ["k"]
+    sizes = [r["count"] for r in rows.join(hot, "key").groupBy(skew.chunk_of("seq")).count().collect()]
+    assert len(sizes) >= 15 and max(sizes) <= 10_000
