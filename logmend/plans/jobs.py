@@ -52,18 +52,21 @@ def table_store(spark: SparkSession, jdbc_url: str | None = None,
 
 def consumer_job(spark: SparkSession, checkpoint: str, store: TableStore,
                  topic: str = tp.DEFAULT_TOPIC, servers: str | None = None,
-                 topic_folder: str | None = None, trigger: dict | None = None):
+                 topic_folder: str | None = None, trigger: dict | None = None,
+                 max_records: int = 5_000_000, max_files: int = 200):
     """Start loading ``topic`` (from Kafka ``servers``, or a Parquet
     ``topic_folder`` with the same columns) into ``store`` every 200 ms.
+    One micro-batch takes at most ``max_records`` Kafka records or ``max_files``
+    files, so that a first start works through a long topic in steps.
     Rejected records, lines and pairs go to side tables under the checkpoint."""
     from logmend.streaming import jobs
     jobs.use_rocksdb(spark)
     if servers:
-        records = tp.read_kafka(spark, servers, topic, stream=True)
+        records = tp.read_kafka(spark, servers, topic, stream=True, max_records=max_records)
     elif topic_folder:
         schema = ("topic string, partition int, offset bigint, timestamp timestamp, "
                   "key binary, value binary")
-        records = jobs.read_folder_stream(spark, topic_folder, schema)
+        records = jobs.read_folder_stream(spark, topic_folder, schema, max_files)
         records = tp.select_topic(records, topic)
     else:
         raise ValueError("give servers or topic_folder")

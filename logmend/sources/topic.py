@@ -21,10 +21,12 @@ OFFSET_BITS = 40
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, stream: bool = False,
-               starting_offsets: str = "earliest") -> DataFrame:
+               starting_offsets: str = "earliest", max_records: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` from the earliest offset, reading only committed
-    records."""
+    records; a stream takes at most ``max_records`` in one micro-batch."""
     reader = spark.readStream if stream else spark.read
+    if stream and max_records:
+        reader = reader.option("maxOffsetsPerTrigger", max_records)
     return (reader.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)

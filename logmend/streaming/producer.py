@@ -58,23 +58,39 @@ class TopicPublisher:
             else:
                 # Kafka-shaped: a partition per key hash, offsets counting up
                 # within a partition over all batches.
-                w = Window.partitionBy("partition").orderBy(*self.keep)
-                dealt = records.withColumn("partition", tp.partition_of("key", self.partitions))
-                bases = spark.range(self.partitions).select(
-                    F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("base"))
-                if exists(spark, f"{self.folder}/offsets/before={batch_id}/_SUCCESS"):
-                    bases = self._next_offsets(spark, batch_id)
-                counts = dealt.groupBy("partition").agg(F.count(F.lit(1)).alias("n"))
-                (bases.join(counts, "partition", "left")
-                 .select("partition", (F.col("base") + F.coalesce("n", F.lit(0))).alias("base"))
-                 .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/offsets/before={batch_id + 1}"))
-                shaped = (dealt.join(F.broadcast(bases), "partition")
-                          .withColumn("offset", F.col("base") + F.row_number().over(w) - 1)
-                          .withColumn("timestamp", F.current_timestamp()).drop("base"))
-                shaped.write.mode("overwrite").parquet(records_path)
+                self._write_numbered(records, batch_id)
         finally:
             parsed.unpersist()
 
+    def _write_numbered(self, records: DataFrame, batch_id: int) -> None:
+        """Write a batch with its offsets.  Rows are numbered within ranges of
+        their position and shifted by the rows of earlier ranges, so a large first
+        batch is sorted by many tasks rather than one for each topic partition."""
+        spark = records.sparkSession
+        ranged = (records.withColumn("partition", tp.partition_of("key", self.partitions))
+                  .repartitionByRange(*self.keep).withColumn("_range", F.spark_partition_id()).persist())
+        try:
+            counts = ranged.groupBy("partition", "_range").agg(F.count(F.lit(1)).alias("n"))
+            bases = spark.range(self.partitions).select(
+                F.col("id").cast("int").alias("partition"), F.lit(0).cast("long").alias("base"))
+            if exists(spark, f"{self.folder}/offsets/before={batch_id}/_SUCCESS"):
+                bases = self._next_offsets(spark, batch_id)
+            totals = counts.groupBy("partition").agg(F.sum("n").alias("n"))
+            (bases.join(totals, "partition", "left")
+             .select("partition", (F.col("base") + F.coalesce("n", F.lit(0))).alias("base"))
+             .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/offsets/before={batch_id + 1}"))
+
+            earlier = Window.partitionBy("partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+            firsts = counts.join(bases, "partition").select(
+                "partition", "_range", (F.col("base") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("_first"))
+            within = Window.partitionBy("partition", "_range").orderBy(*self.keep)
+            (ranged.withColumn("_n", F.row_number().over(within) - 1).join(firsts, ["partition", "_range"])
+             .select(*self.keep, "topic", "key", "value", "partition", (F.col("_first") + F.col("_n")).alias("offset"),
+                     F.current_timestamp().alias("timestamp"))
+             .write.mode("overwrite").parquet(f"{self.folder}/records/batch_id={batch_id}"))
+        finally:
+            ranged.unpersist()
+
     def read_records(self, spark) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/records").drop("batch_id")
 

@@ -46,6 +46,7 @@ class WatermarkedWindowSum:
         self.folder = folder.rstrip("/")
         self.delay_s = delay_s
         self.size_s = size_s
+        self._own_state: set[int] = set()
 
     def _path(self, part: str, batch_id: int | str) -> str:
         return f"{self.folder}/{part}/batch_id={batch_id}"
@@ -60,7 +61,17 @@ class WatermarkedWindowSum:
         return sums.select("key", "window_start", end.alias("window_end"),
                            F.when(F.col("n_v") > 0, F.col("sum_v")).alias("sum_v"))
 
+    def _forget(self, batch_id: int) -> None:
+        """Remove the open windows of a batch that can no longer be needed, if this
+        object wrote them."""
+        if batch_id in self._own_state:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path("state", batch_id))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._own_state.remove(batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch before is done, or this one would not run; only its state is read.
+        self._forget(batch_id - 2)
         prev_max = self._read("max", batch_id - 1, MAX_SCHEMA).agg(F.max("max_us")).first()[0]
         initial = (F.lit(None).cast("timestamp") if prev_max is None
                    else F.timestamp_micros(F.lit(prev_max)))
@@ -88,6 +99,7 @@ class WatermarkedWindowSum:
             self._windows(merged.where(closed)).write.mode("overwrite") \
                 .parquet(self._path("windows", batch_id))
             merged.where(~closed).write.mode("overwrite").parquet(self._path("state", batch_id))
+            self._own_state.add(batch_id)
             max_row.write.mode("overwrite").parquet(self._path("max", batch_id))
             merged.unpersist()
         finally:
