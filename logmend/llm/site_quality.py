@@ -8,8 +8,9 @@ the site and the site toward all documents, and shift each document's score as
 a prior would: a middling document of a good site is kept, the same one of a bad
 site is not.
 
-Models are fitted on about ``LABELLED`` labelled texts, chosen by a hash, of
-which near copies count once; rates cover all documents.
+Models are fitted on about ``LABELLED`` labelled texts, chosen by a hash.  Every
+different text among them is used; near copies with the same labels count once.
+Rates cover all documents.
 
 Defined results: null and empty texts have no words and are not kept; rows
 without site or section share one named by the empty string; without labels
@@ -19,14 +20,15 @@ every document scores one half; repeated rows keep a row each.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import per_row, settled, signed, stored
+from logmend.llm.common import per_row, settled, stored
+from logmend.llm.copies import signature, without_copies
 from logmend.llm.shrinkage import nested_rates
 from logmend.sources.tables import read_table, spread
 
@@ -66,23 +68,35 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> dict:
-    """Toxic terms and the two models from labelled documents."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, quality, toxic, terms`` of the labelled texts that models are fitted on."""
     labels = labels.where("quality is not null and toxic is not null").select("doc_id", "quality", "toxic")
     share = LABELLED / max(1, labels.count())
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
-    def alike(inputs):
-        for text, quality, toxic in inputs:
+    def measured(inputs):
+        for key, text, quality, toxic in inputs:
             found = terms(text)
-            yield signed(min(map(xxh3_64_intdigest, found), default=0)), text, quality, toxic, list(found)
+            yield key, signature(found), text, quality, toxic, list(found)
 
     texts = stored(docs.select("doc_id", F.col("text").cast("string")).join(labels, "doc_id").select(
-        "text", F.col("quality").cast("long"), F.col("toxic").cast("long")).mapInArrow(per_row(
-            alike, ["alike", "text", "quality", "toxic", "terms"],
-            [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())]),
-        "alike long, text string, quality long, toxic long, terms array<string>")
-        .dropDuplicates(["alike"]), "labelled")
+        F.xxhash64("text", "quality", "toxic").alias("key"), "text", F.col("quality").cast("long"),
+        F.col("toxic").cast("long")).dropDuplicates(["key"]).mapInArrow(per_row(
+            measured, ["key", "signature", "text", "quality", "toxic", "terms"],
+            [pa.int64(), pa.binary(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())]),
+        "key long, signature binary, text string, quality long, toxic long, terms array<string>"), "labelled")
+    # The sample's signatures are a few megabytes at most.
+    groups = defaultdict(list)
+    for row in texts.select("key", "signature", "quality", "toxic").orderBy("key").collect():
+        groups[row["quality"], row["toxic"]].append((row["key"], bytes(row["signature"])))
+    kept = [(rows[i][0],) for rows in groups.values() for i in without_copies([s for _, s in rows])]
+    return texts.join(F.broadcast(docs.sparkSession.createDataFrame(kept, "key long")), "key", "left_semi").select(
+        "text", "quality", "toxic", "terms")
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> dict:
+    """Toxic terms and the two models from labelled documents."""
+    texts = labelled_texts(docs, labels)
     usual = texts.agg((F.coalesce(F.sum("toxic"), F.lit(0)) + 1) / (F.count(F.lit(1)) + 2)).first()[0]
     share = F.col("hits") / F.col("n")
     rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)

@@ -201,3 +201,13 @@ def test_toxic_documents_are_caught(spark, no_docs):
     kept = {r.doc_id: r.kept for r in site_quality.document_scores(docs, labels).collect()}
     assert all(kept[i] == bool(i % 5) for i in range(300)) and not kept[999]
     assert site_quality.document_scores(no_docs, labels).count() == 0
+
+
+def test_every_different_labelled_text_is_used(spark):
+    usual = [words(1) for _ in range(60)]
+    texts = [" ".join(random.sample(usual, 25)) + " " + words(25) for _ in range(200)]
+    texts += [texts[0] + " " + words(1) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0, "") for i, t in enumerate(texts)], COMMON)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(len(texts))], "doc_id long, quality int, toxic int")
+    used = [r.text for r in site_quality.labelled_texts(docs, labels).collect()]
+    assert len(used) == 200 and set(texts[1:200]) <= set(used)
