@@ -137,6 +137,15 @@ def test_template_lines_and_depleted_documents(spark, no_docs):
     assert line_rules.cleaned(no_docs).count() == 0
 
 
+def test_documents_with_common_words_count_each_but_near_copies_once(spark):
+    template, copied, usual = words(12), words(100), [words(1) for _ in range(60)]
+    rows = [(i, f"{template}\n{' '.join(random.sample(usual, 30))} {words(40)}", "en", "a", 0, "") for i in range(16)]
+    rows += [(100 + i, f"{copied}\n{words(60) if not i else ''}{words(2)}", "en", "b", 0, "") for i in range(40)]
+    report = {r.doc_id: r for r in line_rules.line_report(spark.createDataFrame(rows, COMMON)).collect()}
+    assert all(report[i].shared_words == 12 for i in range(16))
+    assert all(report[100 + i].shared_words == 0 and report[100 + i].kept for i in range(40))
+
+
 def test_repeated_windows_by_brute_force():
     for _ in range(300):
         own = random.choices("abc", k=random.randint(0, 12))
