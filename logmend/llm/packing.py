@@ -82,7 +82,8 @@ def fit_repeats(counts: np.ndarray, patterns: np.ndarray, rounds: int = 100) ->
 
 
 def pack_best_fit(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:
-    """Best fit, longest first, for all pieces of a length at once."""
+    """Best fit, longest first, for all pieces of a length at once: the fullest
+    sequence with room takes as many pieces as fit before the next one is tried."""
     room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
     for length in range(size, 0, -1):
         left = int(counts[length])
@@ -99,11 +100,12 @@ def pack_best_fit(counts: np.ndarray, size: int) -> list[tuple[tuple[int, ...],
                     room[size - rest * length].append(((length,) * rest, 1))
                 break
             pattern, n = room[space].pop()
-            taken = min(n, left)
+            each = min(space // length, left)
+            taken = min(n, left // each)
             if n > taken:
                 room[space].append((pattern, n - taken))
-            room[space - length].append(((*pattern, length), taken))
-            left -= taken
+            room[space - each * length].append((pattern + (length,) * each, taken))
+            left -= each * taken
     return [x for group in room.values() for x in group]
 
 

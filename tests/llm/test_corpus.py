@@ -81,6 +81,19 @@ def test_packing_uses_every_piece_once_and_few_sequences(spark, docs, no_docs):
     assert sum(n for _, n in plan) <= 1.03 * (counts * np.arange(1025)).sum() / 1024
 
 
+def test_packing_fills_sequences_where_few_lengths_dominate():
+    for lengths, best in (({600: 1000, 100: 4000}, 1000), ({500: 999, 20: 1000}, 520), ({700: 300, 150: 600, 24: 300}, 300)):
+        counts = np.zeros(1025, np.int64)
+        counts[list(lengths)] = list(lengths.values())
+        plan = packing.plan_patterns(counts)
+        used = Counter()
+        for pattern, n in plan:
+            assert sum(pattern) <= 1024
+            for x in pattern:
+                used[x] += n
+        assert used == lengths and sum(n for _, n in plan) <= best
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
