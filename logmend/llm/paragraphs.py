@@ -42,8 +42,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_VALUES = 2, 4
 MAX_BUCKET = 5_000
-# A document with a smaller share of its words left is only scraps.
-MIN_LEFT_SHARE = 0.2
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FACTORS = np.random.default_rng(11).integers(0, 2**63, 32, np.uint64) * 2 + 1
 
@@ -180,8 +178,8 @@ def without(text: bytes, starts: list[int]) -> bytes:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated paragraphs left in one document only; a document of
-    which less than ``MIN_LEFT_SHARE`` is left goes.  ``n_chars`` follows the text."""
+    """``docs`` with repeated paragraphs left in one document only; a document
+    without any words left goes.  ``n_chars`` follows the text."""
     starts = repeated_paragraphs(docs).where("removed").groupBy(F.col("doc_key").alias("_key")).agg(
         F.collect_set("start").alias("_starts"))
 
@@ -192,8 +190,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pa.array([t if not s else without(t.encode(), s).decode() for t, s in zip(
             text.to_pylist(), found.to_pylist())], pa.string())
 
-    changed = joined.withColumn("_chars", F.length("text")).withColumn("text", shortened("text", "_starts"))
-    left = changed.where(F.col("_starts").isNull() | (F.length("text") >= MIN_LEFT_SHARE * F.col("_chars")))
+    changed = joined.withColumn("text", shortened("text", "_starts"))
+    left = changed.where(F.col("_starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

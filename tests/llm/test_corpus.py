@@ -136,6 +136,13 @@ def test_shared_passage_stays_in_one_document(docs, no_docs):
     assert paragraphs.without_repeats(no_docs).count() == 0
 
 
+def test_unique_rest_of_a_mostly_repeated_document_stays(spark):
+    shared, own = words(900), words(60)
+    rows = [(1, shared + " " + words(900), "en", "s", 0, ""), (2, shared + " " + own, "en", "s", 0, ""), (3, shared, "en", "s", 0, "")]
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(spark.createDataFrame(rows, COMMON)).collect()}
+    assert own in left[2] and shared in left[1]
+
+
 def test_template_lines_and_depleted_documents(spark, no_docs):
     template = words(12)
     rows = [(i, f"{template}\n{words(70)}", "en", "a", 0, "") for i in range(15)]
