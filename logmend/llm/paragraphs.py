@@ -1,23 +1,17 @@
-"""Passages that repeat across documents, by MinHash bands over paragraphs.
-
-A paragraph is a run of ``PARAGRAPH_WORDS`` words.  Where paragraphs begin
-depends on their own words only: in every ``SPACING`` five-word shingles in a
-row the one with the smallest hash begins one, wherever a writer broke lines.
-So any passage of 50 words copied into two documents has a whole paragraph in
-common there.  Equal paragraphs are one content.  Different contents that agree
-in a band of MinHash values meet in a bucket, their exact Jaccard similarity is
-taken over all shingles, and contents of at least ``MIN_SIMILARITY`` are joined
-into components.  The first document with a component keeps it; it is removed
-from all others.
-
-Bands: two of four values find a pair of similarity 0.8 with probability 0.65
-per paragraph, and a passage or near copy has several paragraphs; equal
-contents are always found.
-
-Defined results: null and short texts have no paragraphs; paragraphs that
-mostly repeat themselves are left to quality rules; repeats inside one document
-and repeated rows do not count as repeats across documents; an empty table
-gives no rows.
+"""Passages that repeat across documents, from exact seeds extended word by word.
+
+A seed is a run of ``SEED_WORDS`` words.  Where seeds begin depends on their own
+words only: in every ``SPACING`` five-word shingles in a row the one with the
+smallest hash begins one, wherever a writer broke lines.  So any 24 words copied
+into two documents have a whole seed in common there.  The first document with a
+seed keeps it.  Seeds that follow each other in the same two documents form a
+chain, and each chain is extended word by word to both sides against the document
+that keeps it.  What
+is found with at least ``PASSAGE_WORDS`` equal words is a repeated passage.
+
+Defined results: null and short texts have no passages; seeds that mostly repeat
+themselves are left to quality rules; repeats inside one document and repeated
+rows do not count as repeats across documents; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -32,16 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import meetings, per_row, settled, small, stored
-from logmend.llm.components import connected_components
+from logmend.llm.common import per_row, small, stored
 from logmend.sources.tables import read_table, spread
 
-PARAGRAPH_WORDS = 20
-SPACING = 27
+PASSAGE_WORDS = 20
+SEED_WORDS = 12
+SPACING = 13
 SHINGLE_WORDS = 5
-MIN_SIMILARITY = 0.8
-BANDS, BAND_VALUES = 2, 4
-MAX_BUCKET = 5_000
+# Words beside a chain that are compared; a longer run has seeds of its own there.
+REACH = 40
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FACTORS = np.random.default_rng(11).integers(0, 2**63, 32, np.uint64) * 2 + 1
 
@@ -52,48 +45,39 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """Hashes of all five-word shingles of a text, in order."""
-    words = np.fromiter(map(xxh3_64_intdigest, (text or b"").lower().split()), np.uint64)
-    if len(words) < PARAGRAPH_WORDS:
-        return words[:0]
-    return mixed(sliding_window_view(words, SHINGLE_WORDS) @ FACTORS[1:1 + SHINGLE_WORDS])
+def word_hashes(text: bytes | None) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, (text or b"").lower().split()), np.uint64)
 
 
-def paragraphs(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words of a text's paragraphs, their content hashes and their bands."""
-    found, size = shingles(text), PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-    if not len(found):
-        return np.zeros(0, np.int64), found, found.reshape(0, BANDS)
+def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """First words of a text's seeds and their content hashes."""
+    words = word_hashes(text)
+    if len(words) < PASSAGE_WORDS:
+        return np.zeros(0, np.int64), words[:0]
+    found, size = mixed(sliding_window_view(words, SHINGLE_WORDS) @ FACTORS[1:1 + SHINGLE_WORDS]), SEED_WORDS - SHINGLE_WORDS + 1
     views = sliding_window_view(found, min(SPACING, len(found)))
     starts = np.unique(views.argmin(1) + np.arange(len(views)))
     starts = starts[starts <= len(found) - size]
     own = found[starts[:, None] + np.arange(size)]
-    ordered = np.sort(own, 1)
-    varied = (np.diff(ordered, axis=1) != 0).sum(1) + 1 >= size // 2
-    starts, own = starts[varied], own[varied]
-    least = np.stack([mixed(own * f).min(1) for f in FACTORS[-BANDS * BAND_VALUES:]], 1)
-    bands = mixed(least.reshape(-1, BANDS, BAND_VALUES) @ FACTORS[6:6 + BAND_VALUES] + np.arange(BANDS, dtype=np.uint64))
-    return starts, mixed(own @ FACTORS[6:6 + size]), bands
+    varied = (np.diff(np.sort(own, 1), axis=1) != 0).sum(1) + 1 >= size // 2
+    return starts[varied], mixed(own[varied] @ FACTORS[6:6 + size])
 
 
-def paragraph_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, start, content, bands`` for every paragraph."""
+def seed_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, doc_key, start, content`` for every seed."""
     def run(batches):
         for batch in batches:
-            parts = [paragraphs(t) for t in batch.column(2).to_pylist()]
+            parts = [seeds(t) for t in batch.column(2).to_pylist()]
             n = [len(p[0]) for p in parts]
             if sum(n):
-                starts, contents, bands = (np.concatenate(x) for x in zip(*parts))
+                starts, contents = (np.concatenate(x) for x in zip(*parts))
+                rows = pa.array(np.repeat(np.arange(len(n)), n))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(np.repeat(np.arange(len(n)), n))),
-                    batch.column(1).take(pa.array(np.repeat(np.arange(len(n)), n))),
-                    pa.array(starts.astype(np.int32)), pa.array(contents.view(np.int64)),
-                    *(pa.array(np.ascontiguousarray(b).view(np.int64)) for b in bands.T)],
-                    names=["doc_id", "doc_key", "start", "content", *(f"band{i}" for i in range(BANDS))])
+                    batch.column(0).take(rows), batch.column(1).take(rows),
+                    pa.array(starts.astype(np.int32)), pa.array(contents.view(np.int64))],
+                    names=["doc_id", "doc_key", "start", "content"])
 
-    return keyed(docs).mapInArrow(run, "doc_id long, doc_key long, start int, content long, "
-                                  + ", ".join(f"band{i} long" for i in range(BANDS)))
+    return keyed(docs).mapInArrow(run, "doc_id long, doc_key long, start int, content long")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -101,97 +85,135 @@ def keyed(docs: DataFrame) -> DataFrame:
                               F.col("text").cast("binary").alias("text")))
 
 
-def similar_contents(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """``a, b``: links between different contents of at least ``MIN_SIMILARITY``."""
-    entries = table.select(F.explode(F.array(*(f"band{i}" for i in range(BANDS)))).alias("bucket"),
-                           "content", F.struct("doc_key", "start").alias("at"))
-    shared = stored(entries.groupBy("bucket").agg(F.min("content").alias("lo"), F.max("content").alias("hi"))
-                    .where("lo <> hi").select("bucket"), "shared-bands")
-    members = stored(entries.join(small(shared), "bucket").groupBy("bucket", "content").agg(F.min("at").alias("at")), "members")
-    places = members.groupBy("content").agg(F.min("at").alias("at")).groupBy("at.doc_key").agg(
-        F.collect_list(F.struct("at.start", "content")).alias("places"))
-
-    def fetch(inputs):
-        for text, places in inputs:
-            found = shingles(text).view(np.int64)
+def chained(inputs):
+    """Chains of seeds that follow each other in a document and its keeper."""
+    for *pair, shift, starts in inputs:
+        first = last = None
+        for start in sorted(starts):
+            if first is not None and start - last > SEED_WORDS:
+                yield *pair, first, first - shift, last + SEED_WORDS - first
+                first = None
+            first, last = start if first is None else first, start
+        yield *pair, first, first - shift, last + SEED_WORDS - first
+
+
+def reach(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
+    """How far two runs of words go together from their beginning, and how many
+    words are equal there."""
+    n = min(len(own), len(other))
+    same = own[:n] == other[:n]
+    exact = n if same.all() else int(same.argmin())
+    return exact, exact
+
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id, doc_key, start, n_words, first_doc_id, first_key, first_start`` for
+    every passage of ``docs`` (``doc_id``, ``text``) that an earlier document, by id,
+    keeps."""
+    table = stored(seed_table(docs), "seeds")
+    first = stored(table.groupBy("content").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key", "start")).alias("first"),
+        F.min("doc_key").alias("lo"), F.max("doc_key").alias("hi")).where("lo <> hi").select(
+        "content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key"),
+        F.col("first.start").alias("first_start")), "first-places")
+    ids = ["doc_id", "doc_key", "first_doc_id", "first_key"]
+    chains = stored(table.join(small(first), "content").where("doc_key <> first_key").groupBy(
+        *ids, (F.col("start") - F.col("first_start")).alias("shift")).agg(F.collect_set("start").alias("starts")).mapInArrow(
+        per_row(chained, [*ids, "start", "first_start", "n_words"], [pa.int64()] * 4 + [pa.int32()] * 3),
+        "doc_id long, doc_key long, first_doc_id long, first_key long, start int, first_start int, n_words int"), "chains")
+
+    def beside(inputs):
+        for key, text, places in inputs:
+            words = word_hashes(text)
             for p in places:
-                yield p["content"], found[p["start"]:p["start"] + PARAGRAPH_WORDS - SHINGLE_WORDS + 1].tolist()
-
-    places = settled(places)
-    holders = keyed(docs).join(small(places.select("doc_key")), "doc_key", "left_semi")
-    texts = holders.join(places, "doc_key").select("text", "places").mapInArrow(per_row(
-        fetch, ["content", "shingles"], [pa.int64(), pa.list_(pa.int64())]), "content long, shingles array<long>")
-    sets = texts.dropDuplicates(["content"])
-
-    def link(inputs):
-        for _, rows in groupby(inputs, key=lambda r: r[0]):
-            rest = [(c, frozenset(s)) for _, c, s in rows]
-            while rest:
-                front = [rest.pop()]
-                while front and rest:
-                    content, own = front.pop()
-                    near = [x for x in rest if len(own & x[1]) >= MIN_SIMILARITY * len(own | x[1])]
-                    if near:
-                        yield from ((content, x[0]) for x in near)
-                        taken = {x[0] for x in near}
-                        rest = [x for x in rest if x[0] not in taken]
-                        front += near
-
-    return meetings(members.select("bucket", "content"), "content", MAX_BUCKET).join(sets, "content").select(
-        "bucket", "content", "shingles").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        per_row(link, ["a", "b"], [pa.int64()] * 2), "a long, b long")
+                a, b = p["first_start"], p["first_start"] + p["n_words"]
+                yield key, a, p["n_words"], words[max(0, a - REACH):a].tobytes(), words[b:b + REACH].tobytes()
+
+    at = ["first_key", "first_start", "n_words"]
+    places = stored(chains.select(*at).distinct().groupBy("first_key").agg(
+        F.collect_list(F.struct("first_start", "n_words")).alias("places")), "kept-places")
+    kept = keyed(docs).join(small(places.select("first_key")), F.col("doc_key") == F.col("first_key"), "left_semi").join(
+        places, F.col("doc_key") == F.col("first_key")).select("first_key", "text", "places").mapInArrow(per_row(
+            beside, [*at, "before", "after"], [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]),
+        "first_key long, first_start int, n_words int, before binary, after binary").dropDuplicates(at)
+    found = chains.join(kept, at).groupBy("doc_key").agg(F.collect_list(F.struct(
+        "doc_id", "first_doc_id", "first_key", "start", "first_start", "n_words", "before", "after")).alias("chains"))
+
+    def extended(inputs):
+        for key, text, chains in inputs:
+            words, spans = word_hashes(text), set()
+            for c in chains:
+                a, b = c["start"], c["start"] + c["n_words"]
+                left, equal_left = reach(words[max(0, a - REACH):a][::-1], np.frombuffer(c["before"], np.uint64)[::-1])
+                right, equal_right = reach(words[b:b + REACH], np.frombuffer(c["after"], np.uint64))
+                if equal_left + c["n_words"] + equal_right >= PASSAGE_WORDS:
+                    spans.add((c["first_key"], c["start"] - c["first_start"], a - left, b + right, c["first_doc_id"]))
+            # Chains on both sides of a changed word reach into each other.
+            order = lambda s: (s[0], s[1])
+            for (first_key, shift), own in groupby(sorted(spans, key=lambda s: s[:4]), key=order):
+                own = list(own)
+                start, end = own[0][2:4]
+                for _, _, a, b, _ in own[1:]:
+                    if a > end:
+                        yield chains[0]["doc_id"], key, start, end - start, own[0][4], first_key, start - shift
+                        start = a
+                    end = max(end, b)
+                yield chains[0]["doc_id"], key, start, end - start, own[0][4], first_key, start - shift
+
+    found = stored(found, "extensions")
+    names = ["doc_id", "doc_key", "start", "n_words", "first_doc_id", "first_key", "first_start"]
+    return keyed(docs).join(small(found.select("doc_key")), "doc_key", "left_semi").join(found, "doc_key").select(
+        "doc_key", "text", "chains").mapInArrow(per_row(
+            extended, names, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]),
+        "doc_id long, doc_key long, start int, n_words int, first_doc_id long, first_key long, first_start int").distinct()
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, start, component, first_doc_id, removed`` for every
-    paragraph of ``docs`` (``doc_id``, ``text``) whose component occurs in several
-    documents; ``start`` is its first word.  ``removed`` is false in the document
-    with the smallest id, which keeps it."""
-    table = stored(paragraph_table(docs), "paragraphs")
-    groups = settled(connected_components(similar_contents(docs, table)))
-    named = table.join(small(groups), table.content == groups.node, "left").select(
-        "doc_id", "doc_key", "start", F.coalesce("root", "content").alias("component"))
-    first = stored(named.groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"),
-        F.min("doc_key").alias("lo"), F.max("doc_key").alias("hi")).where("lo <> hi").select(
-        "component", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key")), "first-places")
-    return named.join(small(first), "component").select(
-        "doc_id", "doc_key", "start", "component", "first_doc_id",
-        (F.col("doc_key") != F.col("first_key")).alias("removed"))
+    """``doc_id, doc_key, start, n_words, component, first_doc_id, removed`` for every
+    passage of ``docs`` (``doc_id``, ``text``) that several documents share; ``start``
+    is its first word.  ``removed`` is false in the document that keeps it, whose
+    passage gives the ``component``."""
+    found = stored(shared_passages(docs), "passages").withColumn(
+        "component", F.xxhash64("first_key", "first_start", "n_words"))
+    kept = found.select(F.col("first_doc_id").alias("doc_id"), F.col("first_key").alias("doc_key"),
+                        F.col("first_start").alias("start"), "n_words", "component", "first_doc_id",
+                        F.lit(False).alias("removed")).distinct()
+    return found.select("doc_id", "doc_key", "start", "n_words", "component", "first_doc_id",
+                        F.lit(True).alias("removed")).unionByName(kept)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph that several documents share, with the document that keeps it."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "start", F.lit(PARAGRAPH_WORDS).alias("n_words"), "component", "first_doc_id", "removed")
+    """Every passage that several documents share, with the document that keeps it."""
+    return repeated_paragraphs(read_table(spark, data_dir, "documents")).drop("doc_key").select(
+        "doc_id", "start", "n_words", "component", "first_doc_id", "removed")
 
 
-def without(text: bytes, starts: list[int]) -> bytes:
-    """``text`` without the paragraphs that begin at the given words."""
+def without(text: bytes, passages: list) -> bytes:
+    """``text`` without the passages given by their first word and number of words."""
     words = [m.span() for m in WORD.finditer(text)]
     out, at = [], 0
-    for start in sorted(starts):
-        a, b = words[start][0], words[start + PARAGRAPH_WORDS - 1][1]
+    for start, n in sorted((p["start"], p["n_words"]) for p in passages):
+        a, b = words[start][0], words[start + n - 1][1]
         out.append(text[at:max(a, at)])
         at = max(b, at)
     return b"".join([*out, text[at:]])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated paragraphs left in one document only; a document
+    """``docs`` with repeated passages left in one document only; a document
     without any words left goes.  ``n_chars`` follows the text."""
-    starts = repeated_paragraphs(docs).where("removed").groupBy(F.col("doc_key").alias("_key")).agg(
-        F.collect_set("start").alias("_starts"))
+    found = shared_passages(docs).groupBy(F.col("doc_key").alias("_key")).agg(
+        F.collect_list(F.struct("start", "n_words")).alias("_passages"))
 
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(starts, "_key", "left")
+    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(found, "_key", "left")
 
     @F.arrow_udf("string")
     def shortened(text: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([t if not s else without(t.encode(), s).decode() for t, s in zip(
             text.to_pylist(), found.to_pylist())], pa.string())
 
-    changed = joined.withColumn("text", shortened("text", "_starts"))
-    left = changed.where(F.col("_starts").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = joined.withColumn("text", shortened("text", "_passages"))
+    left = changed.where(F.col("_passages").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

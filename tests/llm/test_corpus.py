@@ -136,6 +136,20 @@ def test_shared_passage_stays_in_one_document(docs, no_docs):
     assert paragraphs.without_repeats(no_docs).count() == 0
 
 
+def test_whole_passages_are_found(spark):
+    rows, want = [], {}
+    for i in range(120):
+        passage = words(random.choice((50, 60, 100))).split()
+        before = random.randrange(90)
+        rows += [(i, " ".join([words(70), *passage, words(70)]), "en", "s", 0, ""),
+                 (1000 + i, " ".join([words(before), *passage, words(50)]), "en", "s", 0, "")]
+        want[1000 + i] = set(range(before, before + len(passage)))
+    found = {i: set() for i in want}
+    for r in paragraphs.repeated_paragraphs(spark.createDataFrame(rows, COMMON)).where("removed").collect():
+        found[r.doc_id] |= set(range(r.start, r.start + r.n_words))
+    assert all(found[i] == want[i] for i in want)
+
+
 def test_unique_rest_of_a_mostly_repeated_document_stays(spark):
     shared, own = words(900), words(60)
     rows = [(1, shared + " " + words(900), "en", "s", 0, ""), (2, shared + " " + own, "en", "s", 0, ""), (3, shared, "en", "s", 0, "")]
