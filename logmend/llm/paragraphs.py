@@ -6,9 +6,13 @@ smallest hash begins one, wherever a writer broke lines.  So any 24 words copied
 into two documents have a whole seed in common there.  The first document with a
 seed keeps it.  Seeds that follow each other in the same two documents form a
 chain, and each chain is extended word by word to both sides against the document
-that keeps it.  What
+that keeps it, across single changed words where enough equal words follow.  What
 is found with at least ``PASSAGE_WORDS`` equal words is a repeated passage.
 
+Near copies: two passages of 50 words or more whose sets of five-word shingles
+have a Jaccard similarity of at least 0.8 differ in at most one word in 45, so
+they share a run of 24 words and are always found.
+
 Defined results: null and short texts have no passages; seeds that mostly repeat
 themselves are left to quality rules; repeats inside one document and repeated
 rows do not count as repeats across documents; an empty table gives no rows.
@@ -33,8 +37,11 @@ PASSAGE_WORDS = 20
 SEED_WORDS = 12
 SPACING = 13
 SHINGLE_WORDS = 5
-# Words beside a chain that are compared; a longer run has seeds of its own there.
+# Words beside a chain that are compared: up to 12 before the next seed's run, a
+# changed word, and a rest too short for a seed of its own.
 REACH = 40
+# Equal words that outweigh a changed one.
+CHANGE_COST = 4
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 FACTORS = np.random.default_rng(11).integers(0, 2**63, 32, np.uint64) * 2 + 1
 
@@ -98,12 +105,14 @@ def chained(inputs):
 
 
 def reach(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
-    """How far two runs of words go together from their beginning, and how many
-    words are equal there."""
+    """How far two runs of words go together from their beginning, across changed
+    words that enough equal ones follow, and how many words are equal before the
+    first change."""
     n = min(len(own), len(other))
     same = own[:n] == other[:n]
+    score = np.cumsum(np.where(same, 1, -CHANGE_COST))
     exact = n if same.all() else int(same.argmin())
-    return exact, exact
+    return (int(score.argmax()) + 1 if n and score.max() > 0 else 0), exact
 
 
 def shared_passages(docs: DataFrame) -> DataFrame:

@@ -136,18 +136,23 @@ def test_shared_passage_stays_in_one_document(docs, no_docs):
     assert paragraphs.without_repeats(no_docs).count() == 0
 
 
-def test_whole_passages_are_found(spark):
+def test_whole_passages_and_edited_ones_are_found(spark):
     rows, want = [], {}
     for i in range(120):
         passage = words(random.choice((50, 60, 100))).split()
+        edited = list(passage)
+        if i % 2:
+            edited[random.randrange(len(edited))] = "changed"
         before = random.randrange(90)
         rows += [(i, " ".join([words(70), *passage, words(70)]), "en", "s", 0, ""),
-                 (1000 + i, " ".join([words(before), *passage, words(50)]), "en", "s", 0, "")]
-        want[1000 + i] = set(range(before, before + len(passage)))
+                 (1000 + i, " ".join([words(before), *edited, words(50)]), "en", "s", 0, "")]
+        want[1000 + i] = set(range(before, before + len(edited)))
     found = {i: set() for i in want}
     for r in paragraphs.repeated_paragraphs(spark.createDataFrame(rows, COMMON)).where("removed").collect():
         found[r.doc_id] |= set(range(r.start, r.start + r.n_words))
-    assert all(found[i] == want[i] for i in want)
+    assert all(found[i] == want[i] for i in want if i % 2 == 0)
+    # A changed word near an end may leave the few words beyond it.
+    assert all(found[i] <= want[i] and len(want[i] - found[i]) <= 5 for i in want)
 
 
 def test_unique_rest_of_a_mostly_repeated_document_stays(spark):
