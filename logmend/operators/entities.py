@@ -7,6 +7,7 @@ integer or timestamp) becomes a reject with a reason instead of a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -72,9 +73,9 @@ def _present(*cols: Column) -> Column:
     return out
 
 
-def project(emitted: DataFrame, order: str = "seq") -> DataFrame:
-    """Project emissions into the combined entity columns plus ``target`` and
-    ``reason`` (NULL for a valid row).
+def project(emitted: DataFrame, order: str = "seq", keep: Sequence[str] = ()) -> DataFrame:
+    """Project emissions into the combined entity columns plus ``target``,
+    ``reason`` (NULL for a valid row) and the columns ``keep`` as they are.
 
     ``emitted`` has ``route, key, <order>, master_line, detail_line``.
     """
@@ -130,7 +131,7 @@ def project(emitted: DataFrame, order: str = "seq") -> DataFrame:
                       **{c: cols[c].cast(t) for c, t in ALL_COLUMNS},
                       "reason": reason})
     return out.select("route", "key", order, "master_line", "detail_line", "target",
-                      *[c for c, _ in ALL_COLUMNS], "reason")
+                      *[c for c, _ in ALL_COLUMNS], "reason", *keep)
 
 
 def valid_rows(projected: DataFrame) -> DataFrame:

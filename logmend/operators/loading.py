@@ -11,9 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rank of a row among all loads into a table: the source it came from, then the time
+# (microseconds) and the place there of the line that completed it.
+RANK_TYPE = "struct<source:int,at:bigint,place:bigint>"
+PRIOR, LOG, TOPIC, REPAIR = 0, 1, 2, 3
+
+
+def rank(source: int, place: Column | str | None = None, at: Column | str | None = None) -> Column:
+    """The rank of rows from ``source``: ``PRIOR``, ``LOG``, ``TOPIC`` or ``REPAIR``."""
+    known = lambda c: F.lit(None) if c is None else F.col(c) if isinstance(c, str) else c
+    return F.struct(F.lit(source).alias("source"), known(at).cast("bigint").alias("at"),
+                    known(place).cast("bigint").alias("place"))
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
     """Per distinct ``key``, the row with the smallest ``order``.

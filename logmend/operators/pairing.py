@@ -28,6 +28,8 @@ are stitched together afterwards; see :func:`annotate_pairs`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,13 +140,14 @@ def annotate_pairs(routed: DataFrame, order: str = "seq",
     return classify_actions(annotate_pairs_split(routed, order, hot_keys, chunk_rows, ttl))
 
 
-def emissions(actions: DataFrame, order: str = "seq") -> DataFrame:
-    """One row per emission: ``route, key, <order>, master_line, detail_line``.
+def emissions(actions: DataFrame, order: str = "seq", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per emission: ``route, key, <order>, master_line, detail_line``
+    and the columns ``keep`` of the line that completed it.
 
     An ordinary account emitted alone has a NULL ``detail_line``.
     """
     return (actions.where(F.col("action").isin(PAIRED, ALONE))
-            .select("route", "key", order, "master_line", "detail_line"))
+            .select("route", "key", order, "master_line", "detail_line", *keep))
 
 
 def pending_at_end(actions: DataFrame, order: str = "seq") -> DataFrame:

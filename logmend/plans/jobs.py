@@ -9,11 +9,14 @@ checkpoint under ``checkpoint`` and resume from it after a stop.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from logmend.operators import loading, routing
+from logmend.plans.tables import backfill
+from logmend.session import exists
 from logmend.sources import logfiles
 from logmend.sources import topic as tp
-from logmend.sources.targets import JdbcTables, ParquetTables, TableStore
+from logmend.sources.targets import JdbcTables, ParquetTables, RankedTables, TableStore
 from logmend.streaming.consumer import start_consumer
 from logmend.streaming.producer import TopicPublisher, start_producer
 
@@ -47,18 +50,20 @@ def table_store(spark: SparkSession, jdbc_url: str | None = None,
         return JdbcTables(spark, jdbc_url, jdbc_properties)
     if not table_folder:
         raise ValueError("give jdbc_url or table_folder")
-    return ParquetTables(spark, table_folder, buckets)
+    return RankedTables(spark, table_folder, buckets)
 
 
 def consumer_job(spark: SparkSession, checkpoint: str, store: TableStore,
                  topic: str = tp.DEFAULT_TOPIC, servers: str | None = None,
                  topic_folder: str | None = None, trigger: dict | None = None,
-                 max_records: int = 5_000_000, max_files: int = 200):
+                 max_records: int = 5_000_000, max_files: int = 200, pending: DataFrame | None = None):
     """Start loading ``topic`` (from Kafka ``servers``, or a Parquet
     ``topic_folder`` with the same columns) into ``store`` every 200 ms.
     One micro-batch takes at most ``max_records`` Kafka records or ``max_files``
     files, so that a first start works through a long topic in steps.
-    Rejected records, lines and pairs go to side tables under the checkpoint."""
+    Rejected records, lines and pairs go to side tables under the checkpoint.
+    ``pending`` holds halves that wait when the topic begins, as
+    :func:`load_log_once` leaves them."""
     from logmend.streaming import jobs
     jobs.use_rocksdb(spark)
     if servers:
@@ -72,4 +77,18 @@ def consumer_job(spark: SparkSession, checkpoint: str, store: TableStore,
         raise ValueError("give servers or topic_folder")
     side = ParquetTables(spark, f"{checkpoint.rstrip('/')}/side")
     return start_consumer(spark, records, store, side, f"{checkpoint.rstrip('/')}/consumer",
-                          trigger or LOAD_EVERY)
+                          trigger or LOAD_EVERY, pending=pending)
+
+
+def load_log_once(log: DataFrame, store: RankedTables, row_bound: int | None = None) -> DataFrame:
+    """Load the whole ``log`` (``seq, line``) into ``store`` and return the halves
+    left pending, to start a consumer of the topic that follows the log.
+
+    A load that ended is not repeated; one that was stopped begins again, which
+    adds nothing twice.  Rows from the log rank before any from the topic."""
+    spark = log.sparkSession
+    if not exists(spark, f"{store.path('loaded_log')}/_SUCCESS"):
+        parsed = routing.parse_lines(routing.clean_lines(log)).withColumn("rank", loading.rank(loading.LOG, "seq"))
+        backfill(parsed, store, row_bound=row_bound, rank="rank")
+        store.write_side("loaded_log", store.read_side("pending_lines").groupBy("route").count())
+    return store.read_side("pending_lines")

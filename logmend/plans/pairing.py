@@ -8,6 +8,8 @@ is narrow or a small aggregate on the same partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,15 +27,16 @@ HOT_KEY_ROWS = 2_000_000
 
 def pair_actions(parsed: DataFrame, order: str = "seq",
                  hot_key_rows: int | None = HOT_KEY_ROWS,
-                 row_bound: int | None = None) -> DataFrame:
-    """Pairing actions of parsed lines; rejected lines take no part.
+                 row_bound: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Pairing actions of parsed lines; rejected lines take no part.  The columns
+    ``keep`` of the lines stay.
 
     Keys estimated to hold more than ``hot_key_rows`` lines are split into
     arrival-ordered chunks (the result is the same); ``None`` disables the
     split.  ``row_bound`` (at least the number of lines) skips the search
     for hot keys when no key can hold that many.
     """
-    lines = routing.pairable_lines(parsed).select("route", "key", order, "line", "standalone")
+    lines = routing.pairable_lines(parsed).select("route", "key", order, "line", "standalone", *keep)
     hot = None
     if hot_key_rows is not None:
         hot = skew.detect(lines, ["route", "key"], hot_key_rows, order=order,

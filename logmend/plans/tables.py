@@ -30,10 +30,10 @@ def prior_table(spark: SparkSession, data_dir: str, target: entities.Target) ->
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in target.columns])
 
 
-def seeded_store(spark: SparkSession, data_dir: str, name: str,
-                 buckets: int | None = None) -> ParquetTables:
+def seeded_store(spark: SparkSession, data_dir: str, name: str, buckets: int | None = None,
+                 kind: type[ParquetTables] = ParquetTables) -> ParquetTables:
     """A new Parquet table store whose targets start as the prior tables."""
-    store = ParquetTables(spark, work_dir(spark, name), buckets)
+    store = kind(spark, work_dir(spark, name), buckets)
     for t in entities.TARGETS:
         store.create(t, prior_table(spark, data_dir, t))
     return store
@@ -45,7 +45,8 @@ class RejectedInput(ValueError):
 
 def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
              hot_key_rows: int | None = pairing_plans.HOT_KEY_ROWS,
-             row_bound: int | None = None, fail_on_reject: bool = False) -> None:
+             row_bound: int | None = None, fail_on_reject: bool = False,
+             rank: str | None = None) -> None:
     """Rebuild the three target tables of ``store`` from a parsed log.
 
     Writes side tables ``rejected_lines``, ``emissions`` (every projected
@@ -55,16 +56,20 @@ def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
     reads those written tables, so a lost executor costs a re-read, not a
     re-pairing.  Running the job again over the same log adds nothing.
 
+    Of several rows for one key the table gets the first by ``rank``, a column
+    of ``parsed`` that ``order`` is taken for if not given.
+
     With ``fail_on_reject`` the job stops with :class:`RejectedInput` before
     loading anything when a line or a pair was rejected (the side tables
     still hold them for inspection).
     """
+    keep = [rank] if rank else []
     store.write_side("rejected_lines", routing.rejected_lines(parsed, order))
-    actions = (pairing_plans.pair_actions(parsed, order, hot_key_rows, row_bound)
-               .select("route", "key", order, "line", "action", "master_line", "detail_line")
+    actions = (pairing_plans.pair_actions(parsed, order, hot_key_rows, row_bound, keep)
+               .select("route", "key", order, "line", "action", "master_line", "detail_line", *keep)
                .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        (entities.project(pairing.emissions(actions, order), order)
+        (entities.project(pairing.emissions(actions, order, keep), order, keep)
          .write.mode("overwrite").partitionBy("route").parquet(store.path("emissions")))
         store.write_side("pending_lines", pairing.pending_at_end(actions, order))
     finally:
@@ -78,7 +83,7 @@ def backfill(parsed: DataFrame, store: ParquetTables, order: str = "seq",
             raise RejectedInput("rejected lines or pairs; see the side tables under "
                                 f"{store.root}")
     for t in entities.TARGETS:
-        store.load(t, entities.rows_of(projected, t, order), order)
+        store.load(t, entities.rows_of(projected, t, rank or order), rank or order)
 
 
 def combined_tables(store: ParquetTables) -> DataFrame:

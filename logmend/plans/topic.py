@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmend.functions import fields as fl
-from logmend.operators import ordinal, routing
+from logmend.operators import entities, loading, ordinal, pairing, routing
+from logmend.operators.running import SUM, running
 from logmend.plans import tables as table_plans
+from logmend.plans.pairing import pair_actions
 from logmend.plans.parsing import parsed_log
 from logmend.session import work_dir, written
 from logmend.sources import topic as tp
 from logmend.sources.tables import read_table
+from logmend.sources.targets import ParquetTables
 
 # Partitions of a topic created by topic_sink.
 TOPIC_PARTITIONS = 6
@@ -104,22 +107,58 @@ def topic_sink(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """Decoded records parsed like log lines, keyed by their wire key, with
-    the arrival order ``seq`` packed from (partition, offset)."""
-    decoded = tp.decode(records).withColumn("seq", tp.arrival_order())
-    wire_key = decoded.select("seq", "line", F.col("key").alias("_wire_key"))
+    the arrival order ``seq`` packed from (partition, offset) and the ``rank``
+    of rows that they complete: by timestamp, then partition and offset."""
+    decoded = tp.decode(records, keep=["timestamp"]).withColumn("seq", tp.arrival_order())
+    rank = loading.rank(loading.TOPIC, "seq", F.unix_micros("timestamp"))
+    wire_key = decoded.select("seq", "line", F.col("key").alias("_wire_key"), rank.alias("rank"))
     return routing.parse_lines(wire_key).withColumn("key", F.col("_wire_key")).drop("_wire_key")
 
 
-def consume_topic_to_tables(spark: SparkSession, data_dir: str,
-                            topic: str = tp.DEFAULT_TOPIC) -> DataFrame:
-    """Batch form of the consumer: the three tables after loading every record
-    of ``topic`` over the prior rows."""
+def consumed_tables(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC) -> ParquetTables:
+    """The prior tables after loading every record of ``topic``."""
     records = wire_records(spark, data_dir, topic)
     store = table_plans.seeded_store(spark, data_dir, "consume")
     store.write_side("rejected_records", tp.wire_rejects(records))
     bound = read_table(spark, data_dir, "wire_records").count()
-    table_plans.backfill(parsed_records(records), store, row_bound=bound)
-    return table_plans.combined_tables(store)
+    table_plans.backfill(parsed_records(records), store, row_bound=bound, rank="rank")
+    return store
+
+
+def consume_topic_to_tables(spark: SparkSession, data_dir: str,
+                            topic: str = tp.DEFAULT_TOPIC) -> DataFrame:
+    """Batch form of the consumer: the three tables after loading every record
+    of ``topic`` over the prior rows."""
+    return table_plans.combined_tables(consumed_tables(spark, data_dir, topic))
+
+
+def recover(records: DataFrame, store: ParquetTables) -> DataFrame:
+    """Load what the consumer missed in ``records`` and return those rows.
+
+    The consumer trusts record keys and reads values as UTF-8, so a record with
+    a missing or wrong key, or in the older Korean encoding, leaves its customer,
+    account or transaction out.  Here the line alone gives the key, and lines
+    pair in the order of their timestamps, as the partition of a wrong key says
+    nothing.  Rows already in ``store`` stay; a second run finds nothing more.
+    """
+    lines = records.where("value IS NOT NULL").select(
+        "timestamp", "partition", "offset", fl.strip_cr(tp.decode_korean("value")).alias("line"))
+    numbered = running(lines, [], ["timestamp", "partition", "offset"], {"seq": (SUM, F.lit(1))}).select("seq", "line")
+    actions = pair_actions(routing.parse_lines(numbered))
+    projected = written(entities.project(pairing.emissions(actions)), "recovered-pairs")
+    found = []
+    for t in entities.TARGETS:
+        rows = loading.new_rows(store.read(t), entities.rows_of(projected, t), list(t.key))
+        found.append(written(rows.select(*t.column_names), f"recovered-{t.name}"))
+        store.append(t, found[-1])
+    widened = [entities.widen(rows, t) for rows, t in zip(found, entities.TARGETS)]
+    return widened[0].unionByName(widened[1]).unionByName(widened[2])
+
+
+def recover_topic_rejects(spark: SparkSession, data_dir: str, topic: str = tp.DEFAULT_TOPIC) -> DataFrame:
+    """The rows that a second, more lenient reading of ``topic`` adds to the
+    tables its consumer left."""
+    return recover(wire_records(spark, data_dir, topic), consumed_tables(spark, data_dir, topic))
 
 
 # DuckDB SQL stating each job's result over the input tables.

@@ -87,22 +87,28 @@ class ParquetTables(TableStore):
     def bucket_of(self, target: Target) -> Column:
         return F.pmod(F.xxhash64(*target.key), F.lit(self.buckets)).cast("int")
 
+    def stored_ddl(self, target: Target) -> str:
+        """Columns of the table's files."""
+        return target.ddl
+
     def _scan(self, target: Target) -> DataFrame:
-        schema = target.ddl + (", _bucket int" if self.buckets else "")
+        schema = self.stored_ddl(target) + (", _bucket int" if self.buckets else "")
         return self.spark.read.schema(schema).parquet(self.path(target))
 
     def read(self, target: Target) -> DataFrame:
         return self._scan(target).select(*target.column_names)
 
-    def existing_keys(self, target: Target, rows: DataFrame) -> DataFrame:
+    def _touched(self, target: Target, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``rows`` fall in."""
         if not self.buckets:
-            return self.read(target)
+            return self._scan(target)
         touched = [r[0] for r in rows.select(self.bucket_of(target)).distinct().collect()]
-        return (self._scan(target).where(F.col("_bucket").isin(touched))
-                .select(*target.column_names))
+        return self._scan(target).where(F.col("_bucket").isin(touched))
+
+    def existing_keys(self, target: Target, rows: DataFrame) -> DataFrame:
+        return self._touched(target, rows).select(*target.column_names)
 
     def _write(self, target: Target, rows: DataFrame, mode: str) -> None:
-        rows = rows.select(*target.column_names)
         if self.buckets:
             rows.withColumn("_bucket", self.bucket_of(target)).repartition("_bucket").write.mode(mode) \
                 .partitionBy("_bucket").parquet(self.path(target))
@@ -110,10 +116,10 @@ class ParquetTables(TableStore):
             rows.write.mode(mode).parquet(self.path(target))
 
     def append(self, target: Target, rows: DataFrame) -> None:
-        self._write(target, rows, "append")
+        self._write(target, rows.select(*target.column_names), "append")
 
     def create(self, target: Target, rows: DataFrame) -> None:
-        self._write(target, rows, "overwrite")
+        self._write(target, rows.select(*target.column_names), "overwrite")
 
     def write_side(self, name: str, rows: DataFrame) -> None:
         """Write a side table (rejects, pending lines) next to the targets."""
@@ -123,6 +129,42 @@ class ParquetTables(TableStore):
         return self.spark.read.parquet(self.path(name))
 
 
+class RankedTables(ParquetTables):
+    """Parquet tables that keep each row's rank (see :func:`loading.rank`).
+
+    A stream loads rows in the order in which they arrive, which need not be
+    their rank: two partitions of a topic may complete rows for one key.  A row
+    that ranks before the loaded one of its key is added and counts from then on,
+    so the table ends the same wherever micro-batches are cut.  Rows from before
+    the loads rank first and are never replaced; replaced rows stay in the files,
+    where :meth:`read` passes over them.
+    """
+
+    def stored_ddl(self, target: Target) -> str:
+        return f"{target.ddl}, _rank {loading.RANK_TYPE}"
+
+    def read(self, target: Target) -> DataFrame:
+        stored = self._scan(target).select(*target.column_names, "_rank")
+        return loading.first_per_key(stored, target.key, "_rank").select(*target.column_names)
+
+    def create(self, target: Target, rows: DataFrame) -> None:
+        self._write(target, rows.select(*target.column_names, loading.rank(loading.PRIOR).alias("_rank")), "overwrite")
+
+    def append(self, target: Target, rows: DataFrame) -> None:
+        self._write(target, rows.select(*target.column_names, loading.rank(loading.REPAIR).alias("_rank")), "append")
+
+    def load(self, target: Target, rows: DataFrame, order: str = "rank") -> None:
+        """Add the first row of every key that has none or only later ones."""
+        key = list(target.key)
+
+        def attempt() -> None:
+            held = self._touched(target, rows).groupBy(*key).agg(F.min("_rank").alias("_held"))
+            firsts = loading.first_per_key(rows.withColumnRenamed(order, "_rank"), key, "_rank")
+            earlier = F.col("_held").isNull() | (F.col("_rank") < F.col("_held"))
+            self._write(target, firsts.join(held, key, "left").where(earlier).select(*target.column_names, "_rank"), "append")
+        with_retries(attempt)
+
+
 class JdbcTables(TableStore):
     """Target tables in a database reached over JDBC.
 

@@ -8,6 +8,9 @@ value``.  Decoding trusts the record key, as the consumer does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +63,24 @@ def wire_rejects(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "reason"))
 
 
-def decode(records: DataFrame) -> DataFrame:
-    """Records with a key and value as ``partition, offset, key, line``: both
-    decoded as UTF-8, the line without one trailing CR."""
+def decode_korean(binary: str) -> Column:
+    """Text of UTF-8 bytes or, where they are not valid UTF-8, of EUC-KR bytes;
+    what is neither becomes U+FFFD.  Only the latter leave the JVM."""
+    @F.pandas_udf("string")
+    def euc_kr(values: pd.Series) -> pd.Series:
+        return values.map(lambda b: None if b is None else bytes(b).decode("euc_kr", "replace"))
+
+    valid = is_utf8(binary)
+    return F.when(valid, F.col(binary).cast("string")).otherwise(euc_kr(F.when(~valid, F.col(binary))))
+
+
+def decode(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records with a key and value as ``partition, offset, key, line`` and the
+    columns ``keep``: both decoded as UTF-8, the line without one trailing CR."""
     usable = records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     return usable.select("partition", "offset",
                          decode_utf8("key").alias("key"),
-                         fl.strip_cr(decode_utf8("value")).alias("line"))
+                         fl.strip_cr(decode_utf8("value")).alias("line"), *keep)
 
 
 def arrival_order(partition: Column | str = "partition", offset: Column | str = "offset") -> Column:

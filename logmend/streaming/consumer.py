@@ -8,12 +8,18 @@ reach the batch writer with their reason; NULL records are rejected the same
 way.  One query therefore reads the topic once.  Each micro-batch writes its
 side tables under its batch id (a replay overwrites them) and loads the three
 targets insert-if-absent (a replay finds its rows present and adds none), so
-a batch that ran but was not recorded as done can simply run again.
+a batch that ran but was not recorded as done can simply run again.  Rows carry
+their rank, so tables that keep it end the same wherever batches are cut.
+
+The pairing can start from halves that another job left pending: those of a
+batch load of the log, or the savepoint of an earlier stream.  A savepoint is a
+plain table read from the stopped query's state; the new query may use another
+number of partitions, which a checkpoint fixes for good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,40 +28,47 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from logmend.functions import fields as fl
-from logmend.operators import entities, routing
+from logmend.operators import entities, loading, routing
 from logmend.sources import topic as tp
 from logmend.sources.targets import ParquetTables, TableStore
 from logmend.streaming.pairing import PENDING_SCHEMA, step
 
 STEP_SCHEMA = StructType([
     StructField("route", IntegerType()), StructField("key", StringType()),
-    StructField("seq", LongType()), StructField("master_line", StringType()),
+    StructField("seq", LongType()), StructField("at", LongType()),
+    StructField("master_line", StringType()),
     StructField("detail_line", StringType()), StructField("line", StringType()),
     StructField("reason", StringType()),
 ])
 
 
 class PairOrRejectProcessor(StatefulProcessor):
-    """Pairs the lines of one ``(route, key)``; rows that carry a reason are
-    passed through as rejects without touching the state."""
+    """Pairs the lines of one ``(route, key)`` in the order of the columns
+    ``order``; rows that carry a reason are passed through as rejects without
+    touching the state."""
 
-    def __init__(self, ttl_ms: int | None = None):
+    def __init__(self, ttl_ms: int | None = None, order: Sequence[str] = ("seq",)):
         self.ttl_ms = ttl_ms
+        self.order = list(order)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.pending = handle.getValueState("pending", PENDING_SCHEMA, self.ttl_ms)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        self.pending.update((int(initialState["seq"].iloc[0]), initialState["line"].iloc[0]))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
         rejects = batch[batch["reason"].notna()]
         good = batch[batch["reason"].isna()]
-        out = [(None, None, int(s), None, None, line, reason)
+        out = [(None, None, int(s), None, None, None, line, reason)
                for s, line, reason in zip(rejects["seq"], rejects["line"], rejects["reason"])]
         if len(good):
             pending = self.pending.get() if self.pending.exists() else None
             emitted, pending = step(int(key[0]), key[1], pending,
                                     zip(good["seq"], good["line"], good["standalone"]))
-            out += [(r, k, s, m, d, None, None) for r, k, s, m, d in emitted]
+            at = dict(zip(good["seq"], good["at"]))
+            out += [(r, k, s, int(at[s]), m, d, None, None) for r, k, s, m, d in emitted]
             if pending is None:
                 self.pending.clear()
             else:
@@ -67,14 +80,20 @@ class PairOrRejectProcessor(StatefulProcessor):
         pass
 
 
-def consumer_steps(records: DataFrame, ttl_ms: int | None = None) -> DataFrame:
+def consumer_steps(records: DataFrame, ttl_ms: int | None = None, pending: DataFrame | None = None,
+                   order: Sequence[str] = ("seq",)) -> DataFrame:
     """Pairing steps of a stream of topic records (Kafka's columns): pairs
-    and ordinary accounts (``reason`` NULL) and rejected records or lines."""
-    with_seq = records.withColumn("seq", tp.arrival_order())
+    and ordinary accounts (``reason`` NULL) and rejected records or lines.
+
+    ``seq`` is a record's partition and offset, ``at`` its timestamp in
+    microseconds.  ``pending`` (``route, key, seq, line``, one row per key) holds
+    halves that wait when the stream begins; a query that goes on from its
+    checkpoint takes no more from it."""
+    with_seq = records.withColumn("seq", tp.arrival_order()).withColumn("at", F.unix_micros("timestamp"))
     null_reason = (F.when(F.col("key").isNull(), F.lit("null_key"))
                    .when(F.col("value").isNull(), F.lit("null_value")))
     decoded = with_seq.select(
-        "seq", null_reason.alias("_null"),
+        "seq", "at", null_reason.alias("_null"),
         tp.decode_utf8("key").alias("_wire_key"),
         fl.strip_cr(tp.decode_utf8("value")).alias("line"))
     parsed = routing.parse_lines(decoded.withColumn("line", F.coalesce("line", F.lit(""))))
@@ -85,10 +104,18 @@ def consumer_steps(records: DataFrame, ttl_ms: int | None = None) -> DataFrame:
         F.when(rejected, F.lit(0)).otherwise(F.col("route")).alias("route"),
         F.when(rejected, F.concat(F.lit("#"), F.col("seq").cast("string")))
         .otherwise(F.col("_wire_key")).alias("key"),
-        "seq", "line", "standalone", reason.alias("reason"))
+        "seq", "at", "line", "standalone", reason.alias("reason"))
+    waiting = None if pending is None else pending.select(
+        F.col("route").cast("int").alias("route"), "key", "seq", "line").groupBy("route", "key")
     return keyed.groupBy("route", "key").transformWithStateInPandas(
-        statefulProcessor=PairOrRejectProcessor(ttl_ms), outputStructType=STEP_SCHEMA,
-        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None")
+        statefulProcessor=PairOrRejectProcessor(ttl_ms, order), outputStructType=STEP_SCHEMA,
+        outputMode="Append", timeMode="ProcessingTime" if ttl_ms else "None", initialState=waiting)
+
+
+def pending_lines(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``route, key, seq, line``: the halves that wait in a stopped query's state."""
+    state = spark.read.format("statestore").option("stateVarName", "pending").load(checkpoint)
+    return state.select("key.*", "value.*").select("route", "key", "seq", "line")
 
 
 class TableLoader:
@@ -108,24 +135,26 @@ class TableLoader:
             self.write_side("rejected_lines", steps.where(F.col("reason").isNotNull())
                             .select("seq", "line", "reason"), batch_id)
             emitted = steps.where(F.col("reason").isNull()).select(
-                "route", "key", "seq", "master_line", "detail_line")
-            projected = entities.project(emitted)
+                "route", "key", "seq", "master_line", "detail_line",
+                loading.rank(loading.TOPIC, "seq", "at").alias("rank"))
+            projected = entities.project(emitted, keep=["rank"])
             self.write_side("rejected_pairs", entities.rejected_pairs(projected), batch_id)
             for t in entities.TARGETS:
-                self.store.load(t, entities.rows_of(projected, t))
+                self.store.load(t, entities.rows_of(projected, t, "rank"), "rank")
         finally:
             steps.unpersist()
 
 
 def start_consumer(spark: SparkSession, records: DataFrame, store: TableStore, side: ParquetTables,
                    checkpoint: str, trigger: dict | None = None, loader: TableLoader | None = None,
-                   ttl_ms: int | None = None):
-    """Start the consumer on a stream of topic records; returns the query.
+                   ttl_ms: int | None = None, pending: DataFrame | None = None):
+    """Start the consumer on a stream of topic records, with the halves ``pending``
+    from before it (see :func:`consumer_steps`); returns the query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (by default every
     200 ms, the loading interval).
     """
-    steps = consumer_steps(records, ttl_ms)
+    steps = consumer_steps(records, ttl_ms, pending)
     writer = loader or TableLoader(store, side)
     return (steps.writeStream.foreachBatch(writer)
             .option("checkpointLocation", checkpoint)

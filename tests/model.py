@@ -189,3 +189,34 @@ def pair_with_ttl(rows, ttl):
                 out.append((route, key, seq, line, p[1]))
         last[k] = (seq, line)
     return out, expired, pending, last
+
+
+def consume(records, pending=None, order=("partition", "offset"), lenient=False):
+    """The pairing rules over topic records (dicts) in ``order``, from the halves
+    ``pending``: emissions whose third part is the rank of the record behind them,
+    and the halves left.  ``lenient`` derives keys from the lines and reads values
+    that are not UTF-8 as EUC-KR."""
+    pending, out = dict(pending or {}), []
+    for r in sorted(records, key=lambda r: tuple(r[c] for c in order)):
+        if r["value"] is None or (r["key"] is None and not lenient):
+            continue
+        try:
+            line = r["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            line = r["value"].decode(*(("euc_kr",) if lenient else ("utf-8",)), "replace")
+        line = strip_cr(line)
+        f = split_fields(line)
+        if reject_reason(f):
+            continue
+        route = ROUTE.get(f[0], 1)
+        k = route, derive_key(f) if lenient else r["key"].decode("utf-8", "replace")
+        rank = r["timestamp"], r["partition"], r["offset"]
+        p = pending.get(k)
+        if p is None and route == 2 and standalone(f):
+            out.append((*k, rank, line, None))
+        elif p is None:
+            pending[k] = line
+        elif p != line:
+            del pending[k]
+            out.append((*k, rank, *((p, line) if split_fields(p)[0] == MASTER[route] else (line, p))))
+    return out, pending

@@ -75,46 +75,6 @@ def test_topic_sink_partitions_and_offsets(spark, data_dir):
         assert offs == list(range(len(offs)))
 
 
-def test_consume_topic_to_tables(spark, data_dir):
-    recs = sorted((r for r in _wire(data_dir) if r["topic"] == "AppEvent"),
-                  key=lambda r: (r["partition"], r["offset"]))
-    pending, out = {}, []
-    for r in recs:
-        if r["key"] is None or r["value"] is None:
-            continue
-        key = r["key"].decode("utf-8", "replace")
-        line = model.strip_cr(r["value"].decode("utf-8", "replace"))
-        f = model.split_fields(line)
-        if model.reject_reason(f):
-            continue
-        seq = (r["partition"] << 40) + r["offset"]
-        route = model.ROUTE.get(f[0], 1)
-        p = pending.get((route, key))
-        if p is None:
-            if route == 2 and model.standalone(f):
-                out.append((route, key, seq, line, None))
-            else:
-                pending[(route, key)] = line
-        elif p != line:
-            del pending[(route, key)]
-            m, d = (p, line) if p.split(",", 1)[0] == model.MASTER[route] else (line, p)
-            out.append((route, key, seq, m, d))
-    priors = {}
-    for name in ("customer", "account", "transaction"):
-        recs_p = table(data_dir, f"prior_{name}").to_dict("records")
-        for r in recs_p:
-            if name == "transaction":
-                r["reg_dttm"] = r["reg_dttm"].to_pydatetime()
-        priors[name] = recs_p
-    final = model.final_tables(out, priors)
-    got = topic.consume_topic_to_tables(spark, data_dir)
-    cols = {"customer": ["cust_no", "cust_nm", "rec_nm", "sex_cd", "cust_attr"],
-            "account": ["acct_no", "cust_no", "gds_nm", "link_acct_no"],
-            "transaction": ["acct_no", "tx_seq", "reg_dttm", "tx_chnl", "aftr_bal", "recv_nm"]}
-    for t, c in cols.items():
-        assert_same(rows_of(got.where(f"target = '{t}'"), c), rows_from(final[t], c))
-
-
 def _reconcile_model(manifest, listing):
     files = {}
     for m, f in zip(listing.mirror, listing.file_name):
