@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmend.llm.common import per_row, settled, stored
-from logmend.llm.running import SUM, XOR, running
+from logmend.operators.running import SUM, XOR, running
 
 NODE = ["one", "two"]
 # Conversation ids joined before they are brought together for their digest.
