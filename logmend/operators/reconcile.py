@@ -1,9 +1,9 @@
 """Reconciling expected package names and folder snapshots.
 
-Prefix and substring matches are turned into equi-joins: a file name is cut
-to each distinct length the other side needs (a handful), so a match is a
-hash join on ``(mirror, text)`` and no name is compared with every file of its
-mirror.  The tables of distinct lengths are left to adaptive execution, which
+Prefix and substring matches are turned into equi-joins on ``(mirror, text)``: a
+file name is cut to each distinct length the other side needs, or found by its
+short runs of characters, so no name is compared with every file of its mirror.
+The tables of distinct lengths are left to adaptive execution, which
 broadcasts them when their measured size allows.
 """
 
@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logmend.session import written
+
+# Characters in a run of the index that finds names within file names.
+RUN = 3
+
 
 def _lower(c: Column) -> Column:
     """Simple lower-casing, applied to both sides of a match: one character for
@@ -20,8 +25,8 @@ def _lower(c: Column) -> Column:
 
 
 def prefix_matches(needles: DataFrame, files: DataFrame) -> DataFrame:
-    """``(_id, kind, file_name)`` for every file whose lower-cased name starts
-    with the needle (``mirror, _id, kind, _needle``, already lower-cased).
+    """``(_id, file_name)`` for every file whose lower-cased name starts with the
+    needle (``mirror, _id, _needle``, already lower-cased).
 
     Each file is cut to every distinct needle length of its mirror, so the
     match is an equi-join on ``(mirror, cut)``; an empty needle matches every
@@ -31,26 +36,35 @@ def prefix_matches(needles: DataFrame, files: DataFrame) -> DataFrame:
     cut = (files.join(lengths, "mirror")
            .where(F.char_length("_lf") >= F.col("_len"))
            .select("mirror", "file_name", F.substring("_lf", 1, F.col("_len")).alias("_needle")))
-    return needles.join(cut, ["mirror", "_needle"]).select("_id", "kind", "file_name")
+    return needles.join(cut, ["mirror", "_needle"]).select("_id", "file_name")
+
+
+def runs(text: str, length: Column) -> Column:
+    """The different runs of ``length`` characters in column ``text``."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(text) - length + 1),
+                                        lambda at: F.substring(F.col(text), at, length)))
 
 
 def containment_matches(needles: DataFrame, files: DataFrame) -> DataFrame:
-    """``(_id, kind, file_name)`` for every file whose lower-cased name
-    starts with ``_pre`` and contains ``_part`` (not empty).
+    """``(_id, file_name)`` for every file whose lower-cased name starts with
+    ``_pre`` and contains ``_part`` (not empty).
 
-    Every substring of each file of every distinct ``_part`` length is one
-    row, so containment is an equi-join on the substring.
+    Files are found through an index of their short runs of characters: a
+    needle is looked up by the rarest run of its ``_part`` only, and what is found
+    is compared in full.  The index has at most ``RUN`` rows per character of a
+    file name, whatever the needles' lengths.
     """
-    lengths = needles.select("mirror", F.char_length("_part").alias("_len")).distinct()
-    starts = files.join(lengths, "mirror").where(F.char_length("_lf") >= F.col("_len"))
-    subs = (starts.select("mirror", "file_name", "_lf", "_len",
-                          F.explode(F.sequence(F.lit(1), F.char_length("_lf") - F.col("_len") + 1))
-                          .alias("_pos"))
-            .select("mirror", "file_name", "_lf",
-                    F.substring("_lf", F.col("_pos"), F.col("_len")).alias("_part")))
-    return (needles.join(subs, ["mirror", "_part"])
-            .where(F.col("_lf").startswith(F.col("_pre")))
-            .select("_id", "kind", "file_name"))
+    sized = needles.withColumn("_n", F.least(F.char_length("_part"), F.lit(RUN)))
+    sizes = sized.select("mirror", "_n").distinct()
+    index = files.join(sizes, "mirror").where(F.char_length("_lf") >= F.col("_n")).select(
+        "mirror", "file_name", "_lf", F.explode(runs("_lf", F.col("_n"))).alias("_run"))
+    held = index.groupBy("mirror", "_run").agg(F.count(F.lit(1)).alias("_files"))
+    looked_up = sized.withColumn("_run", F.explode(runs("_part", F.col("_n")))).join(held, ["mirror", "_run"], "left")
+    rarest = looked_up.groupBy("mirror", "_id", "_pre", "_part").agg(
+        F.min_by("_run", F.coalesce("_files", F.lit(0))).alias("_run"))
+    return (rarest.join(index, ["mirror", "_run"])
+            .where(F.col("_lf").startswith(F.col("_pre")) & F.col("_lf").contains(F.col("_part")))
+            .select("_id", "file_name"))
 
 
 def reconcile_manifest(manifest: DataFrame, listing: DataFrame) -> DataFrame:
@@ -59,34 +73,24 @@ def reconcile_manifest(manifest: DataFrame, listing: DataFrame) -> DataFrame:
 
     ``matches`` is the number of files starting with the name (ignoring
     case); when none does, the number starting with the name's first
-    ``-``-separated token and containing its second (the whole name when it
-    has no ``-``).  Both counts come from one set of candidate matches,
-    counted once.
+    ``-``-separated token and containing its second.  Only names with a ``-``
+    and no file of their own are looked up a second time, since for others both
+    counts are the same.
     """
     names = manifest.select("mirror", "line_no", "name",
                             F.struct("mirror", "line_no").alias("_id"))
     files = listing.select("mirror", "file_name", _lower(F.col("file_name")).alias("_lf"))
-    has_dash = F.col("name").contains("-")
-    split = names.select(
-        "mirror", "_id", _lower(F.col("name")).alias("_name"),
-        _lower(F.substring_index("name", "-", 1)).alias("_a"),
-        _lower(F.when(has_dash, F.split("name", "-", -1).getItem(1)).otherwise(F.col("name")))
-        .alias("_b"))
-    whole = split.select("mirror", "_id", F.lit(1).alias("kind"), F.col("_name").alias("_needle"))
+    count = F.count_distinct("file_name")
+    whole = names.select("mirror", "_id", _lower(F.col("name")).alias("_needle"))
+    first = names.join(prefix_matches(whole, files).groupBy("_id").agg(count.alias("_n1")), "_id", "left")
+    first = written(first, "names-matched")
+    rest = first.where(F.col("_n1").isNull() & F.col("name").contains("-")).select(
+        "mirror", "_id", _lower(F.substring_index("name", "-", 1)).alias("_pre"),
+        _lower(F.split("name", "-", -1).getItem(1)).alias("_part"))
     # An empty second token is contained in every file: a prefix match on the first.
-    first_only = split.where(F.col("_b") == "").select(
-        "mirror", "_id", F.lit(2).alias("kind"), F.col("_a").alias("_needle"))
-    both = split.where(F.col("_b") != "").select(
-        "mirror", "_id", F.lit(2).alias("kind"), F.col("_a").alias("_pre"),
-        F.col("_b").alias("_part"))
-    candidates = (prefix_matches(whole.unionByName(first_only), files)
-                  .unionByName(containment_matches(both, files)))
-    counts = (candidates.groupBy("_id")
-              .agg(F.count_distinct(F.when(F.col("kind") == 1, F.col("file_name"))).alias("_n1"),
-                   F.count_distinct(F.when(F.col("kind") == 2, F.col("file_name"))).alias("_n2")))
-    combined = names.join(counts, "_id", "left").withColumn(
-        "matches", F.when(F.col("_n1") > 0, F.col("_n1"))
-        .otherwise(F.coalesce(F.col("_n2"), F.lit(0))).cast("bigint"))
+    second = prefix_matches(rest.where("_part = ''").select("mirror", "_id", F.col("_pre").alias("_needle")), files) \
+        .unionByName(containment_matches(rest.where("_part <> ''"), files)).groupBy("_id").agg(count.alias("_n2"))
+    combined = first.join(second, "_id", "left").withColumn("matches", F.coalesce("_n1", "_n2", F.lit(0)).cast("bigint"))
     status = (F.when(F.col("matches") == 1, F.lit("ok"))
               .when(F.col("matches") == 0, F.lit("missing")).otherwise(F.lit("ambiguous")))
     return combined.select("mirror", "line_no", "name", "matches", status.alias("status"))

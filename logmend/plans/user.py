@@ -1,19 +1,22 @@
 """Caller-supplied functions applied to log records and keyed values.
 
 Column expressions are the fast path and stay in the JVM.  A Python function
-runs through Arrow batches (``mapInPandas``) for maps and flat maps; a
-two-argument fold runs through ``reduceByKey``, whose map-side combine keeps a
-hot key from landing whole in one task.  The fold must be associative and
-commutative, as any parallel reduce requires.
+runs through Arrow batches for maps, flat maps and folds, or from SQL as a table
+function.  A fold must be associative, as any parallel reduce requires, but need
+not be commutative.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logmend.plans.events import timed_values
 from logmend.plans.parsing import parsed_log
@@ -35,11 +38,42 @@ def map_in_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sc
     return df.mapInPandas(run, schema)
 
 
-def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, schema: str) -> DataFrame:
-    """Fold each key's non-NULL values with an associative, commutative
-    two-argument function, combining map-side before the shuffle."""
-    pairs = df.where(F.col(value).isNotNull()).select(key, value).rdd.map(tuple)
-    return df.sparkSession.createDataFrame(pairs.reduceByKey(fn), schema)
+def register_flat_map(spark: SparkSession, name: str, fn: Callable[[Row], Iterable[tuple]], schema: str) -> None:
+    """Make ``fn``, which turns a row into zero or more tuples of ``schema``, a table
+    function of ``spark.sql``, for whole tables in any partitioning and order:
+
+        SELECT * FROM name(TABLE(log_lines) PARTITION BY file_name ORDER BY seq)
+    """
+    class FlatMap:
+        def eval(self, row: Row) -> Iterator[tuple]:
+            yield from fn(row)
+
+    spark.udtf.register(name, F.udtf(FlatMap, returnType=schema))
+
+
+def fold_by_key(df: DataFrame, key: str, value: str, fn: Callable, schema: str,
+                order: str | None = None) -> DataFrame:
+    """Fold each key's non-NULL values, in the order of column ``order``, with an
+    associative two-argument function.
+
+    Rows are cut into ranges of key and order; every range folds its part of a
+    key while it streams through Arrow batches, and the parts of a key, one per
+    range, are folded in the order of the ranges.  A hot key spreads over ranges,
+    and the result is that of one fold from the first value to the last."""
+    by = [key, *([order] if order else [])]
+    ranges = df.where(F.col(value).isNotNull()).select(*by, value).repartitionByRange(*by).sortWithinPartitions(*by)
+    names = StructType.fromDDL(schema).fieldNames()
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, rows = TaskContext.get().partitionId(), (r for b in batches for r in zip(b[key].tolist(), b[value].tolist()))
+        for k, own in groupby(rows, key=lambda r: r[0]):
+            yield pd.DataFrame([(at, k, reduce(fn, (v for _, v in own)))], columns=["_range", *names])
+
+    def whole(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("_range")
+        return pd.DataFrame([(parts[names[0]].iloc[0], reduce(fn, parts[names[1]].tolist()))], columns=names)
+
+    return ranges.mapInPandas(parts, f"_range int, {schema}").groupBy(names[0]).applyInPandas(whole, schema)
 
 
 def user_map_filter(spark: SparkSession, data_dir: str,
@@ -68,10 +102,10 @@ def user_flat_map(spark: SparkSession, data_dir: str,
 
 
 def user_reduce(spark: SparkSession, data_dir: str, fn: Callable | None = None) -> DataFrame:
-    """Fold each terminal's values with a caller's two-argument function; by
-    default their sum."""
-    values = timed_values(spark, data_dir).select("key", F.col("v").cast("bigint").alias("v"))
+    """Fold each terminal's values, in the order of their arrival, with a caller's
+    two-argument function; by default their sum."""
+    values = timed_values(spark, data_dir).select("key", "arrival", F.col("v").cast("bigint").alias("v"))
     if fn is None:
         return values.where("v is not null").groupBy("key").agg(F.sum("v").alias("folded"))
-    return fold_by_key(values, "key", "v", fn, "key string, folded bigint")
+    return fold_by_key(values, "key", "v", fn, "key string, folded bigint", "arrival")
 

@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import fnmatch
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyarrow import fs as pafs
 
@@ -41,6 +42,8 @@ HEAD_BYTES = 64
 TAIL_BLOCK = 64 * 1024
 READ_BLOCK = 1024 * 1024
 DEFAULT_PARTITION_BYTES = 64 * 1024 * 1024
+# Files that a poll looks into at the same time.
+OPEN_AT_ONCE = 64
 
 
 def filesystem(path: str):
@@ -51,6 +54,15 @@ def filesystem(path: str):
     return pafs.LocalFileSystem(), path
 
 
+def side_by_side(action: Callable, items: list) -> list:
+    """``action`` of each of ``items``, many at a time: a poll waits for storage, not
+    for the sum of all files' answers."""
+    if not items:
+        return []
+    with ThreadPoolExecutor(min(OPEN_AT_ONCE, len(items))) as pool:
+        return list(pool.map(action, items))
+
+
 def _complete_end(f, size: int) -> int:
     """Position after the last newline byte of the first ``size`` bytes of
     the open file ``f`` (0 when there is none)."""
@@ -145,11 +157,12 @@ def read_range(part: ByteRange) -> Iterator[tuple[str, int, str]]:
 def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[ByteRange]:
     """Byte ranges that take every file from offset ``start`` to ``end``."""
     parts: list[ByteRange] = []
+    path_of = lambda name: f"{folder.rstrip('/')}/{name}"
+    seen = [name for name in end if name in start]
+    goes_on = dict(zip(seen, side_by_side(lambda n: _continues(path_of(n), start[n], end[n]), seen)))
     for name in sorted(end):
-        e = end[name]
-        s = start.get(name)
-        path = f"{folder.rstrip('/')}/{name}"
-        begin = s["end"] if s is not None and _continues(path, s, e) else 0
+        e, path = end[name], path_of(name)
+        begin = start[name]["end"] if goes_on.get(name) else 0
         if begin >= e["end"]:
             continue
         pos = begin
@@ -173,20 +186,17 @@ class GrowingLogStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         fs, root = filesystem(self.folder)
-        out = {}
-        for info in fs.get_file_info(pafs.FileSelector(root)):
-            name = info.base_name
-            if info.type != pafs.FileType.File or not fnmatch.fnmatch(name, self.pattern):
-                continue
-            stamp = (info.size, info.mtime_ns)
-            if self.known.get(name, (None,))[0] != stamp:
-                with fs.open_input_file(info.path) as f:
-                    end = _complete_end(f, info.size)
-                    found = {"end": end, "head": _head(f), "tail": _before(f, end)} if end > 0 else None
-                self.known[name] = (stamp, found)
-            if self.known[name][1]:
-                out[name] = self.known[name][1]
-        return out
+
+        def look(info) -> tuple:
+            with fs.open_input_file(info.path) as f:
+                end = _complete_end(f, info.size)
+                return (info.size, info.mtime_ns), {"end": end, "head": _head(f), "tail": _before(f, end)} if end > 0 else None
+
+        files = {i.base_name: i for i in fs.get_file_info(pafs.FileSelector(root))
+                 if i.type == pafs.FileType.File and fnmatch.fnmatch(i.base_name, self.pattern)}
+        changed = [n for n, i in files.items() if self.known.get(n, (None,))[0] != (i.size, i.mtime_ns)]
+        self.known.update(zip(changed, side_by_side(look, [files[n] for n in changed])))
+        return {n: self.known[n][1] for n in files if self.known[n][1]}
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
         return plan_ranges(self.folder, start, end, self.max_bytes)
