@@ -4,8 +4,8 @@ Rules name a host and the beginning of a path; the longest that fits decides.
 Other pages are judged by their host: labelled page outcomes are counted per
 host and shrunk through beta-binomial priors from the public suffix to the
 registered domain to the host.  A host is blocked when even the lower bound of
-its share of bad pages is above the limit, so a host with few labels follows
-its domain and suffix.
+its share of bad pages is clearly above the share among all labelled pages, so a
+host with few labels follows its domain and suffix.
 
 Page outcomes come from labelled documents: a page takes the labels of the
 document whose letters its article repeats.
@@ -28,7 +28,8 @@ from logmend.sources.tables import read_table
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/")]
-MAX_BAD_RATE = 0.5
+# Share of bad pages, against that of all, above which a host is blocked.
+MAX_BAD_RATIO = 1.5
 # Standard deviations between the posterior mean and its bound.
 BOUND = 1.645
 # Second-level labels under which countries register domains.
@@ -67,24 +68,30 @@ def letters(text: Column) -> Column:
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``host, n, bad``: labelled pages and bad ones (low quality or toxic) per host."""
     bad = F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("long")).alias("bad")
-    known = docs.join(labels.select("doc_id", "quality", "toxic"), "doc_id").select(
-        letters(F.col("text")).alias("letters"), "quality", "toxic").groupBy("letters").agg(bad)
+    # Texts become hashes before any row moves.
+    known = docs.select("doc_id", letters(F.col("text")).alias("letters")).join(
+        labels.select("doc_id", "quality", "toxic"), "doc_id").groupBy("letters").agg(bad)
     article = F.regexp_extract("html", r"(?s)<article>.*?</h1>(.*?)</article>", 1)
     plain = F.regexp_replace(F.regexp_replace(article, r"(?s)<[^>]*>", ""), r"&#?\w+;", "")
-    return pages.select(host_and_path()[0].alias("host"), letters(plain).alias("letters")).join(
-        known.where("bad is not null"), "letters").groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("hits"))
+    # Pages of a host that repeat one article count together before the join.
+    return pages.select(host_and_path()[0].alias("host"), letters(plain).alias("letters")).groupBy("host", "letters").agg(
+        F.count(F.lit(1)).alias("n")).join(known.where("bad is not null"), "letters").groupBy("host").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("bad")).alias("hits"))
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host, bad_rate, bad_bound`` for every ``host`` of ``hosts``."""
+    """``host, bad_rate, bad_bound, worse`` for every ``host`` of ``hosts``; ``worse``
+    tells whether the bound is clearly above the rate of all labelled pages."""
     domain, suffix = domain_and_suffix(F.col("host"))
     counts = hosts.select("host").distinct().join(outcomes, "host", "left").select(
         suffix.alias("suffix"), domain.alias("domain"), "host", F.coalesce("n", F.lit(0)).alias("n"),
         F.coalesce("hits", F.lit(0)).alias("hits"))
-    return nested_rates(settled(counts), ["suffix", "domain", "host"]).select(
-        "host", F.col("rate").alias("bad_rate"),
-        F.greatest(F.lit(0.0), F.col("rate") - BOUND * F.col("spread")).alias("bad_bound"))
+    counts = settled(counts)
+    total = counts.agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")).first()
+    limit = MAX_BAD_RATIO * total["hits"] / total["n"] if total["n"] else 1.0
+    bound = F.greatest(F.lit(0.0), F.col("rate") - BOUND * F.col("spread"))
+    return nested_rates(counts, ["suffix", "domain", "host"]).select(
+        "host", F.col("rate").alias("bad_rate"), bound.alias("bad_bound"), (bound > limit).alias("worse"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
@@ -92,7 +99,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules=RULES) -> DataFrame:
     host, path = host_and_path()
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = rule_for(F.col("host"), F.col("path"), rules)
-    own = F.when(F.col("bad_bound") > MAX_BAD_RATE, "block").otherwise("allow")
+    own = F.when(F.col("worse"), "block").otherwise("allow")
     return judged.join(host_reputation(outcomes, judged), "host").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"),
         "bad_rate", "bad_bound")
