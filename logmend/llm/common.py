@@ -60,6 +60,8 @@ def per_row(rows: Callable[[Iterator], Iterator], names: list[str],
         if block:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*block), types)], schema=out_schema)
+        # The process waits for its next task without holding on to this one's batches.
+        pa.default_memory_pool().release_unused()
 
     return run
 

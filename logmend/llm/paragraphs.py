@@ -126,7 +126,8 @@ def shared_passages(docs: DataFrame) -> DataFrame:
         "content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key"),
         F.col("first.start").alias("first_start")), "first-places")
     ids = ["doc_id", "doc_key", "first_doc_id", "first_key"]
-    chains = stored(table.join(small(first), "content").where("doc_key <> first_key").groupBy(
+    # Sorted and merged at every size: the table of first places grows with the corpus.
+    chains = stored(table.join(first.hint("merge"), "content").where("doc_key <> first_key").groupBy(
         *ids, (F.col("start") - F.col("first_start")).alias("shift")).agg(F.collect_set("start").alias("starts")).mapInArrow(
         per_row(chained, [*ids, "start", "first_start", "n_words"], [pa.int64()] * 4 + [pa.int32()] * 3),
         "doc_id long, doc_key long, first_doc_id long, first_key long, start int, first_start int, n_words int"), "chains")
