@@ -16,12 +16,14 @@ from logmend.session import written
 # An aggregate and how two of its results are put together.
 SUM = (F.sum, lambda a, b: a + b)
 XOR = (F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+# Nulls count as nothing.
+MAX = (F.max, F.greatest)
 
 
 def running(rows: DataFrame, group: list[str], order: list[str],
             totals: dict[str, tuple[tuple, Column]]) -> DataFrame:
     """``rows`` with a column for each of ``totals``: its aggregate (``SUM`` or
-    ``XOR``) of a non-null value over the group's rows up to and with this one.
+    ``XOR`` of a non-null value, or ``MAX``) over the group's rows up to and with this one.
     Nulls come first; rows equal in ``group`` and ``order`` may swap places."""
     ranges = written(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

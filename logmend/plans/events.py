@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmend.operators import patterns, windows
+from logmend.session import written
 from logmend.sources.tables import read_table
 
 # Allowed disorder of the watermark and size of the tumbling windows.
@@ -74,6 +75,37 @@ def watermarked_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tumbling_sum(kept, "key", "ts", "v", f"{WINDOW_SIZE_S} seconds")
 
 
+def corrections(published: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The windows of ``flagged`` (see :func:`flagged_values`) that lost late rows:
+    their sum in the ``published`` table, NULL if it has none, the number of late
+    rows, and the sum over all rows.  Rows are summed anew, so corrections of a table
+    that holds them already change nothing."""
+    start = F.window("ts", f"{WINDOW_SIZE_S} seconds")
+    complete = flagged.groupBy("key", start.alias("_w")).agg(
+        F.count_if("late").alias("n_late"), F.sum(F.col("v").cast("bigint")).alias("sum_v")).where("n_late > 0").select(
+        "key", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n_late", "sum_v")
+    return complete.join(published.select("key", "window_start", F.col("sum_v").alias("published_sum")),
+                         ["key", "window_start"], "left").select(
+        "key", "window_start", "window_end", "published_sum", "n_late", "sum_v")
+
+
+def corrected(published: DataFrame, changes: DataFrame) -> DataFrame:
+    """``published`` with the sums of ``changes`` in place of its own."""
+    return published.join(changes, ["key", "window_start"], "left_anti").unionByName(
+        changes.select(*published.columns))
+
+
+def correct_window_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the published window sums with the rows that came too late for the
+    stream: write the corrected table and return what changed."""
+    flagged = written(flagged_values(spark, data_dir), "flagged-values")
+    kept = flagged.where(~F.col("late"))
+    published = written(windows.tumbling_sum(kept, "key", "ts", "v", f"{WINDOW_SIZE_S} seconds"), "published-sums")
+    changes = written(corrections(published, flagged), "corrections")
+    written(corrected(published, changes), "corrected-sums")
+    return changes
+
+
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login events, each event id once (repeated deliveries are copies)."""
     return (read_table(spark, data_dir, "login_events")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmend.functions import fields as fl
 from logmend.operators import entities, loading, pairing, routing
 from logmend.operators import skew
+from logmend.operators.running import MAX, running
 from logmend.session import written
 from logmend.plans.parsing import parsed_log
 from logmend.sources.tables import read_table
@@ -183,10 +184,9 @@ def pair_arrival_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     pair arrive (in log lines): the number of pairs and the smallest, mean
     and largest gap.  A half waits from its first arrival, however often it is
     repeated.  The report sizes the time-to-live of pending halves."""
-    before = Window.partitionBy("route", "key").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    waiting = F.max(F.when(F.col("action") == pairing.PENDING, F.col("seq"))).over(before)
-    actions = log_actions(spark, data_dir).withColumn("_waiting", waiting).where(
-        F.col("action") == pairing.PAIRED)
+    began = F.when(F.col("action") == pairing.PENDING, F.col("seq"))
+    actions = running(log_actions(spark, data_dir).select("route", "key", "seq", "action"), ["route", "key"], ["seq"],
+                      {"_waiting": (MAX, began)}).where(F.col("action") == pairing.PAIRED)
     gap = F.col("seq") - F.col("_waiting")
     return (actions.groupBy("route")
             .agg(F.count(F.lit(1)).alias("pairs"), F.min(gap).alias("min_gap"),
