@@ -31,6 +31,7 @@ from logmend.functions import fields as fl
 from logmend.operators import entities, loading, routing
 from logmend.sources import topic as tp
 from logmend.sources.targets import ParquetTables, TableStore
+from logmend.streaming.ordering import in_order
 from logmend.streaming.pairing import PENDING_SCHEMA, step
 
 STEP_SCHEMA = StructType([
@@ -58,23 +59,26 @@ class PairOrRejectProcessor(StatefulProcessor):
         self.pending.update((int(initialState["seq"].iloc[0]), initialState["line"].iloc[0]))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        rejects = batch[batch["reason"].notna()]
-        good = batch[batch["reason"].isna()]
-        out = [(None, None, int(s), None, None, None, line, reason)
-               for s, line, reason in zip(rejects["seq"], rejects["line"], rejects["reason"])]
-        if len(good):
-            pending = self.pending.get() if self.pending.exists() else None
-            emitted, pending = step(int(key[0]), key[1], pending,
-                                    zip(good["seq"], good["line"], good["standalone"]))
-            at = dict(zip(good["seq"], good["at"]))
-            out += [(r, k, s, int(at[s]), m, d, None, None) for r, k, s, m, d in emitted]
-            if pending is None:
-                self.pending.clear()
-            else:
-                self.pending.update(pending)
-        if out:
-            yield pd.DataFrame(out, columns=STEP_SCHEMA.fieldNames())
+        paired, pending = False, None
+        for batch in in_order(rows, self.order):
+            rejects = batch[batch["reason"].notna()]
+            good = batch[batch["reason"].isna()]
+            out = [(None, None, int(s), None, None, None, line, reason)
+                   for s, line, reason in zip(rejects["seq"], rejects["line"], rejects["reason"])]
+            if len(good):
+                if not paired and self.pending.exists():
+                    pending = self.pending.get()
+                paired = True
+                emitted, pending = step(int(key[0]), key[1], pending,
+                                        zip(good["seq"], good["line"], good["standalone"]))
+                at = dict(zip(good["seq"], good["at"]))
+                out += [(r, k, s, int(at[s]), m, d, None, None) for r, k, s, m, d in emitted]
+            if out:
+                yield pd.DataFrame(out, columns=STEP_SCHEMA.fieldNames())
+        if paired and pending is None:
+            self.pending.clear()
+        elif paired:
+            self.pending.update(pending)
 
     def close(self) -> None:
         pass

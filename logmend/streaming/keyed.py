@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import FractionalType, IntegralType, LongType, StructField, StructType
 
+from logmend.streaming.ordering import in_order
+
 WINDOW_STATE = StructType([
     StructField("n", LongType()), StructField("first_seq", LongType()),
     StructField("sum_v", LongType()),
@@ -40,23 +42,23 @@ class CountWindowProcessor(StatefulProcessor):
         self.window = handle.getValueState("window", WINDOW_STATE)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         n, first, total = self.window.get() if self.window.exists() else (0, None, 0)
-        out = []
-        for seq, v in zip(batch["seq"], batch["v"]):
-            if n == 0:
-                first, total = int(seq), 0
-            n += 1
-            total += int(v)
-            if n == self.size:
-                out.append((key[0], first, int(seq), total))
-                n, first, total = 0, None, 0
+        for batch in in_order(rows):
+            out = []
+            for seq, v in zip(batch["seq"], batch["v"]):
+                if n == 0:
+                    first, total = int(seq), 0
+                n += 1
+                total += int(v)
+                if n == self.size:
+                    out.append((key[0], first, int(seq), total))
+                    n, first, total = 0, None, 0
+            if out:
+                yield pd.DataFrame(out, columns=self.out.fieldNames())
         if n == 0:
             self.window.clear()
         else:
             self.window.update((n, first, total))
-        if out:
-            yield pd.DataFrame(out, columns=self.out.fieldNames())
 
     def close(self) -> None:
         pass
@@ -97,9 +99,8 @@ class FoldProcessor(StatefulProcessor):
         self.acc = handle.getValueState("acc", self.state_schema)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         acc = self.acc.get()[0] if self.acc.exists() else None
-        for v in batch["v"]:
+        for v in (v for batch in in_order(rows) for v in batch["v"]):
             if v is None or pd.isna(v):
                 continue
             v = self.convert(v.item() if hasattr(v, "item") else v)

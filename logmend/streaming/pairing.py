@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from logmend.functions import fields as fl
+from logmend.streaming.ordering import in_order
 
 PENDING_SCHEMA = StructType([StructField("seq", LongType()), StructField("line", StringType())])
 
@@ -63,16 +64,16 @@ class PairingProcessor(StatefulProcessor):
         self.pending = handle.getValueState("pending", PENDING_SCHEMA, self.ttl_ms)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         pending = self.pending.get() if self.pending.exists() else None
-        out, pending = step(int(key[0]), key[1], pending,
-                            zip(batch["seq"], batch["line"], batch["standalone"]))
+        for batch in in_order(rows):
+            out, pending = step(int(key[0]), key[1], pending,
+                                zip(batch["seq"], batch["line"], batch["standalone"]))
+            if out:
+                yield pd.DataFrame(out, columns=[f.name for f in EMISSION_SCHEMA.fields])
         if pending is None:
             self.pending.clear()
         else:
             self.pending.update(pending)
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in EMISSION_SCHEMA.fields])
 
     def close(self) -> None:
         pass

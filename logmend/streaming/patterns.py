@@ -74,9 +74,8 @@ class NextEventProcessor(StatefulProcessor):
             yield pd.DataFrame(out, columns=MATCH.fieldNames())
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
         new = [(int(t), int(i), None if y is None or (isinstance(y, float) and pd.isna(y)) else y)
-               for t, i, y in zip(batch["ts_us"], batch["event_id"], batch["event_type"])]
+               for batch in rows for t, i, y in zip(batch["ts_us"], batch["event_id"], batch["event_type"])]
         yield from self._drain(int(key[0]), timerValues.getCurrentWatermarkInMs(), new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
