@@ -38,6 +38,13 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer if need be, that no column of ``df`` has."""
+    while name in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name
+
+
 def per_row(rows: Callable[[Iterator], Iterator], names: list[str],
             types: list[pa.DataType], batch_rows: int = 2000) -> Callable:
     """An Arrow batch function from a generator over rows: ``rows`` takes tuples

@@ -24,7 +24,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.llm.common import settled, small, stored
+from logmend.llm.common import settled, small, stored, unused
 from logmend.sources.tables import read_table, spread
 
 WINDOW_WORDS = 13
@@ -129,5 +129,6 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones."""
-    bad = contamination(docs, items).where(contaminated()).select(F.col("doc_key").alias("_key")).distinct()
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(bad, "_key", "left_anti").select(*docs.columns)
+    key = unused(docs, "_key")
+    bad = contamination(docs, items).where(contaminated()).select(F.col("doc_key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(bad, key, "left_anti").select(*docs.columns)

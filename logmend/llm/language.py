@@ -9,7 +9,8 @@ the language of the centroid with the largest cosine; a text further from it
 than nearly all training texts of that centroid is marked as not accepted.
 
 Document frequencies come from all training texts.  The centroids are fitted on
-about ``PER_LANGUAGE`` texts of each language, chosen by a hash of their text.
+about ``PER_LANGUAGE`` texts of each language, chosen by a hash of their text; copies
+of a text count once there.
 
 Defined results: null texts and texts without a letter are ``und`` with score 0;
 without any training text every prediction is ``und``; repeated rows keep a row
@@ -91,7 +92,8 @@ def fit(training: DataFrame) -> dict:
     if not sizes:
         return model
     share = F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, PER_LANGUAGE / n))))
-    chosen = training.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = training.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(
+        ["lang", "text"])
     texts: dict[str, list] = {}
     for lang, values in chosen.mapInArrow(per_row(
             lambda rows: ((lang, vector(text, idf).astype("<f2").tobytes()) for lang, text in rows),

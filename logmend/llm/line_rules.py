@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import per_row, settled, signed, small, stored
+from logmend.llm.common import per_row, settled, signed, small, stored, unused
 from logmend.llm.copies import different, signature
 from logmend.sources.tables import read_table, spread
 
@@ -122,12 +122,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected rows and without template lines; ``n_chars``
     follows the text."""
+    key, lines = unused(docs, "_key"), unused(docs, "_lines")
     report = line_report(docs).where("kept").select(
-        F.col("doc_key").alias("_key"), "shared_lines").dropDuplicates(["_key"])
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(report.withColumnRenamed(
-        "shared_lines", "_lines"), "_key")
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_lines", at))
-    text = F.when(F.size("_lines") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
+        F.col("doc_key").alias(key), F.col("shared_lines").alias(lines)).dropDuplicates([key])
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(report, key)
+    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(lines, at))
+    text = F.when(F.size(lines) == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
     changed = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

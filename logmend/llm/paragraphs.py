@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import per_row, small, stored
+from logmend.llm.common import per_row, small, stored, unused
 from logmend.sources.tables import read_table, spread
 
 PASSAGE_WORDS = 20
@@ -212,18 +212,19 @@ def without(text: bytes, passages: list) -> bytes:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages left in one document only; a document
     without any words left goes.  ``n_chars`` follows the text."""
-    found = shared_passages(docs).groupBy(F.col("doc_key").alias("_key")).agg(
-        F.collect_list(F.struct("start", "n_words")).alias("_passages"))
+    key, passages = unused(docs, "_key"), unused(docs, "_passages")
+    found = shared_passages(docs).groupBy(F.col("doc_key").alias(key)).agg(
+        F.collect_list(F.struct("start", "n_words")).alias(passages))
 
-    joined = docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(found, "_key", "left")
+    joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left")
 
     @F.arrow_udf("string")
     def shortened(text: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([t if not s else without(t.encode(), s).decode() for t, s in zip(
             text.to_pylist(), found.to_pylist())], pa.string())
 
-    changed = joined.withColumn("text", shortened("text", "_passages"))
-    left = changed.where(F.col("_passages").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    changed = joined.withColumn("text", shortened("text", passages))
+    left = changed.where(F.col(passages).isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(*docs.columns)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from logmend.llm.common import meetings, per_row, settled, signed, stored
+from logmend.llm.common import meetings, per_row, settled, signed, stored, unused
 from logmend.llm.components import connected_components
 from logmend.sources.tables import read_table, spread
 
@@ -162,6 +162,7 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(docs)
     first = groups.groupBy("group_key").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("k")).select("k.doc_key")
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).join(
-        first.select(F.col("doc_key").alias("_key")), "_key", "left_semi").dropDuplicates(
-        ["_key"]).select(*docs.columns)
+    key = unused(docs, "_key")
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(
+        first.select(F.col("doc_key").alias(key)), key, "left_semi").dropDuplicates(
+        [key]).select(*docs.columns)
