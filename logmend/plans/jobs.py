@@ -1,9 +1,10 @@
-"""The two long-running jobs, started from their settings.
+"""The long-running jobs, started from their settings.
 
 ``producer_job`` follows growing log files and publishes each complete keyed
 line to a topic; ``consumer_job`` reads the topic from the earliest offset
-and loads customers, accounts and transactions insert-if-absent.  Every
-setting (paths, topic, servers, database) comes from the caller; both jobs
+and loads customers, accounts and transactions insert-if-absent.
+``log_loading_job`` does both in one, without a topic between.  Every
+setting (paths, topic, servers, database) comes from the caller; all jobs
 checkpoint under ``checkpoint`` and resume from it after a stop.
 """
 
@@ -17,7 +18,7 @@ from logmend.session import exists
 from logmend.sources import logfiles
 from logmend.sources import topic as tp
 from logmend.sources.targets import JdbcTables, ParquetTables, RankedTables, TableStore
-from logmend.streaming.consumer import start_consumer
+from logmend.streaming.consumer import LogLoader, start_consumer, start_log_loading
 from logmend.streaming.producer import TopicPublisher, start_producer
 
 POLL = {"processingTime": "1.5 seconds"}
@@ -80,6 +81,21 @@ def consumer_job(spark: SparkSession, checkpoint: str, store: TableStore,
                           trigger or LOAD_EVERY, pending=pending)
 
 
+def log_loading_job(spark: SparkSession, log_folder: str, checkpoint: str, store: TableStore,
+                    pattern: str = "*", trigger: dict | None = None, loader: LogLoader | None = None):
+    """Start loading the complete lines appended to the log files under
+    ``log_folder`` (polled every 1.5 s) into ``store``.  Rejected lines and pairs go
+    to side tables under the checkpoint.  Files must be named in the order in
+    which they are written."""
+    from logmend.streaming import jobs
+    jobs.use_rocksdb(spark)
+    logfiles.register(spark)
+    lines = (spark.readStream.format("growing_log").option("path", log_folder)
+             .option("pattern", pattern).load())
+    loader = loader or LogLoader(store, ParquetTables(spark, f"{checkpoint.rstrip('/')}/side"))
+    return start_log_loading(lines, loader, f"{checkpoint.rstrip('/')}/loading", trigger or POLL)
+
+
 def load_log_once(log: DataFrame, store: RankedTables, row_bound: int | None = None) -> DataFrame:
     """Load the whole ``log`` (``seq, line``) into ``store`` and return the halves
     left pending, to start a consumer of the topic that follows the log.

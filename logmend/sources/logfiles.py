@@ -35,8 +35,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("byte_offset", LongType()),
-    StructField("line", StringType()),
+    StructField("line", StringType()), StructField("arrival", LongType()),
 ])
+# Bits of ``arrival`` that hold a line's position in its file; the file's place among
+# all files by name stands above them.
+POSITION_BITS = 40
 
 HEAD_BYTES = 64
 TAIL_BLOCK = 64 * 1024
@@ -112,8 +115,8 @@ def _decode(raw: bytes) -> str:
 
 
 class ByteRange(InputPartition):
-    def __init__(self, path: str, name: str, start: int, end: int, split_start: int):
-        self.path, self.name = path, name
+    def __init__(self, path: str, name: str, start: int, end: int, split_start: int, place: int = 0):
+        self.path, self.name, self.place = path, name, place
         self.start, self.end, self.split_start = start, end, split_start
 
 
@@ -154,13 +157,19 @@ def read_range(part: ByteRange) -> Iterator[tuple[str, int, str]]:
             yield part.name, start, _decode(line)
 
 
+def read_in_order(part: ByteRange) -> Iterator[tuple[str, int, str, int]]:
+    """The lines of :func:`read_range` with their ``arrival``."""
+    for name, at, line in read_range(part):
+        yield name, at, line, part.place << POSITION_BITS | at
+
+
 def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[ByteRange]:
     """Byte ranges that take every file from offset ``start`` to ``end``."""
     parts: list[ByteRange] = []
     path_of = lambda name: f"{folder.rstrip('/')}/{name}"
     seen = [name for name in end if name in start]
     goes_on = dict(zip(seen, side_by_side(lambda n: _continues(path_of(n), start[n], end[n]), seen)))
-    for name in sorted(end):
+    for place, name in enumerate(sorted(end)):
         e, path = end[name], path_of(name)
         begin = start[name]["end"] if goes_on.get(name) else 0
         if begin >= e["end"]:
@@ -168,7 +177,7 @@ def plan_ranges(folder: str, start: dict, end: dict, max_bytes: int) -> list[Byt
         pos = begin
         while pos < e["end"]:
             stop = min(e["end"], pos + max_bytes)
-            parts.append(ByteRange(path, name, pos, stop, begin))
+            parts.append(ByteRange(path, name, pos, stop, begin, place))
             pos = stop
     return parts
 
@@ -201,8 +210,8 @@ class GrowingLogStreamReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
         return plan_ranges(self.folder, start, end, self.max_bytes)
 
-    def read(self, partition: ByteRange) -> Iterator[tuple[str, int, str]]:
-        return read_range(partition)
+    def read(self, partition: ByteRange) -> Iterator[tuple[str, int, str, int]]:
+        return read_in_order(partition)
 
     def commit(self, end: dict) -> None:
         pass
@@ -215,13 +224,15 @@ class GrowingLogBatchReader(DataSourceReader):
     def partitions(self) -> list[ByteRange]:
         return self.stream.partitions({}, self.stream.latestOffset())
 
-    def read(self, partition: ByteRange) -> Iterator[tuple[str, int, str]]:
-        return read_range(partition)
+    def read(self, partition: ByteRange) -> Iterator[tuple[str, int, str, int]]:
+        return read_in_order(partition)
 
 
 class GrowingLogSource(DataSource):
     """``spark.readStream.format("growing_log").option("path", folder)``:
-    complete lines of the folder's files with their byte position.  Options:
+    complete lines of the folder's files with their byte position.  ``arrival``
+    orders the lines of one read, given that files are named in the order in which
+    they are written, as rotated logs are.  Options:
     ``pattern`` (file name glob) and ``maxBytesPerPartition``."""
 
     @classmethod

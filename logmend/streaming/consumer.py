@@ -1,4 +1,4 @@
-"""The topic-to-tables consumer as one streaming query.
+"""Loading the tables from a topic, or from growing log files, as one streaming query.
 
 records -> decode -> parse -> keyed pairing state -> ``foreachBatch`` load.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -101,13 +101,26 @@ def consumer_steps(records: DataFrame, ttl_ms: int | None = None, pending: DataF
         tp.decode_utf8("key").alias("_wire_key"),
         fl.strip_cr(tp.decode_utf8("value")).alias("line"))
     parsed = routing.parse_lines(decoded.withColumn("line", F.coalesce("line", F.lit(""))))
-    reason = F.coalesce(F.col("_null"), F.col("reject_reason"))
+    return _paired(parsed, "_wire_key", F.coalesce("_null", "reject_reason"), ttl_ms, pending, order)
+
+
+def log_steps(lines: DataFrame) -> DataFrame:
+    """Pairing steps, as :func:`consumer_steps` gives them, of a stream of the lines
+    of growing log files; ``seq`` is a line's arrival within its micro-batch."""
+    parsed = routing.parse_lines(lines.select(
+        F.col("arrival").alias("seq"), F.lit(0).cast("long").alias("at"), "line"))
+    return _paired(parsed, "key", F.col("reject_reason"))
+
+
+def _paired(parsed: DataFrame, key: str, reason: Column, ttl_ms: int | None = None,
+            pending: DataFrame | None = None, order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Run parsed lines through the pairing state of their route and ``key``."""
     rejected = reason.isNotNull()
     keyed = parsed.select(
         # Rejected rows are grouped by their own position: no state, no hot group.
         F.when(rejected, F.lit(0)).otherwise(F.col("route")).alias("route"),
         F.when(rejected, F.concat(F.lit("#"), F.col("seq").cast("string")))
-        .otherwise(F.col("_wire_key")).alias("key"),
+        .otherwise(F.col(key)).alias("key"),
         "seq", "at", "line", "standalone", reason.alias("reason"))
     waiting = None if pending is None else pending.select(
         F.col("route").cast("int").alias("route"), "key", "seq", "line").groupBy("route", "key")
@@ -130,6 +143,10 @@ class TableLoader:
         self.store = store
         self.side = side
 
+    def rank(self, batch_id: int) -> Column:
+        """Rank of the batch's rows among all loads, from the record that completed each."""
+        return loading.rank(loading.TOPIC, "seq", "at")
+
     def write_side(self, name: str, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.side.path(name)}/batch_id={batch_id}")
 
@@ -140,7 +157,7 @@ class TableLoader:
                             .select("seq", "line", "reason"), batch_id)
             emitted = steps.where(F.col("reason").isNull()).select(
                 "route", "key", "seq", "master_line", "detail_line",
-                loading.rank(loading.TOPIC, "seq", "at").alias("rank"))
+                self.rank(batch_id).alias("rank"))
             projected = entities.project(emitted, keep=["rank"])
             self.write_side("rejected_pairs", entities.rejected_pairs(projected), batch_id)
             for t in entities.TARGETS:
@@ -149,6 +166,22 @@ class TableLoader:
             steps.unpersist()
 
 
+class LogLoader(TableLoader):
+    """The same for log lines, which arrive in the order that counts: by micro-batch,
+    then by their place in it."""
+
+    def rank(self, batch_id: int) -> Column:
+        return loading.rank(loading.LOG, "seq", F.lit(batch_id))
+
+
+def start_log_loading(lines: DataFrame, loader: LogLoader, checkpoint: str, trigger: dict | None = None):
+    """Start loading a stream of growing log files (by default polled every 1.5 s)
+    into the tables of ``loader``; returns the query.  File positions and pending
+    halves are kept under ``checkpoint``."""
+    return (log_steps(lines).writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "1.5 seconds"})).start())
+
+
 def start_consumer(spark: SparkSession, records: DataFrame, store: TableStore, side: ParquetTables,
                    checkpoint: str, trigger: dict | None = None, loader: TableLoader | None = None,
                    ttl_ms: int | None = None, pending: DataFrame | None = None):

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from logmend.plans import events, history, packages, pairing, parsing, tables, topic
+from logmend.plans import events, history, links, packages, pairing, parsing, tables, topic
 from tests.helpers import assert_same, norm
 
 TABLES = ["app_log", "wire_records", "timed_values", "counted_values", "login_events",
@@ -51,6 +51,7 @@ CASES = {
     "channel_daily_counts": (tables.channel_daily_counts, tables.CHANNEL_DAILY_COUNTS_SQL),
     "customer_account_summary": (tables.customer_account_summary,
                                  tables.CUSTOMER_ACCOUNT_SUMMARY_SQL),
+    "linked_account_groups": (links.linked_account_groups, links.LINKED_ACCOUNT_GROUPS_SQL),
     "customer_history": (history.customer_history, history.CUSTOMER_HISTORY_SQL),
     "customer_daily_balance": (history.customer_daily_balance, history.CUSTOMER_DAILY_BALANCE_SQL),
     "topic_source": (topic.topic_source, topic.TOPIC_SOURCE_SQL),
