@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,16 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
+def in_blocks(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined with ``wanted``, a settled table of narrow rows with different
+    ``key``s, which is broadcast in blocks of about ``MAX_BROADCAST_ROWS`` rows.
+    ``rows`` are computed once per block and never shuffled, however wide they are."""
+    n = max(1, -(-wanted.count() // MAX_BROADCAST_ROWS))
+    block = F.pmod(F.xxhash64(key), F.lit(n))
+    return reduce(DataFrame.unionByName, [
+        rows.join(F.broadcast(wanted.where(block == i) if n > 1 else wanted), key) for i in range(n)])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the session's checkpoint folder and
     read back, so that later steps neither repeat its work nor depend on the

@@ -9,8 +9,9 @@ every other word at its own offset from there: an exact phrase match.  Where
 the order differs but most of the window's words stand around the rarest one,
 it is a proximity match.
 
-Everything is DataFrame expressions.  The benchmark's word lists are broadcast
-only up to a checked number of rows and joined by shuffle beyond that.
+Everything is DataFrame expressions.  The benchmark's words are broadcast in
+blocks of a fixed number of rows, so the corpus stays where it is whatever the
+benchmark's size.
 
 Defined results: null and empty texts have no words and no matches; repeated
 documents keep a row each; repeated items count once and items without an id
@@ -24,7 +25,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmend.llm.common import settled, small, stored, unused
+from logmend.llm.common import in_blocks, settled, stored, unused
 from logmend.sources.tables import read_table, spread
 
 WINDOW_WORDS = 13
@@ -54,8 +55,8 @@ def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each of ``windows`` with its word that is rarest in ``docs`` (``term``) and
     that word's offset."""
     terms = windows.select("item", "words", F.posexplode("words").alias("offset", "term"))
-    known = small(settled(terms.select("term").distinct()))
-    counts = docs.select(F.explode(words_of()).alias("term")).join(known, "term").groupBy("term").count()
+    known = settled(terms.select("term").distinct())
+    counts = in_blocks(docs.select(F.explode(words_of()).alias("term")), known, "term").groupBy("term").count()
     rank = F.struct(F.coalesce("count", F.lit(0)), "offset", "term")
     return terms.join(counts, "term", "left").groupBy("item", "words").agg(F.min(rank).alias("r")).select(
         "item", "words", "r.offset", "r.term")
@@ -71,7 +72,8 @@ def postings(docs: DataFrame, terms: DataFrame, window: int = WINDOW_WORDS) -> D
     each = words.select("*", F.posexplode(F.concat("words", F.array(F.lit(END)))).alias("position", "term"))
     first = F.greatest(F.lit(0), F.col("position") - reach)
     around = F.when(F.col("term") != END, F.slice("words", first + 1, F.lit(2 * reach + 1)))
-    return each.join(small(terms.union(terms.sparkSession.range(1).select(F.lit(END))).distinct()), "term").select(
+    wanted = settled(terms.union(terms.sparkSession.range(1).select(F.lit(END))).distinct())
+    return in_blocks(each, wanted, "term").select(
         "term", "doc_id", "doc_key", "position", first.alias("first"), around.alias("around"))
 
 
