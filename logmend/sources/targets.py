@@ -21,6 +21,8 @@ from logmend.operators.entities import Target
 
 # JDBC rows per insert batch.
 JDBC_BATCH_ROWS = 1000
+# Different keys of a load up to which the database is asked for these keys alone.
+LOOKUP_KEYS = 1000
 # Times a failed load is tried again before its error is raised.
 MAX_RETRIES = 5
 
@@ -168,7 +170,9 @@ class RankedTables(ParquetTables):
 class JdbcTables(TableStore):
     """Target tables in a database reached over JDBC.
 
-    Rows are inserted in batches of :data:`JDBC_BATCH_ROWS`.  Connection
+    Rows are inserted in batches of :data:`JDBC_BATCH_ROWS`.  A load of at most
+    :data:`LOOKUP_KEYS` different keys, as a micro-batch brings, looks these keys up
+    through the table's index; a larger one reads all keys of the table.  Connection
     settings always come from the caller.  String columns are declared as
     ``VARCHAR(n)`` when the table is created by Spark.
     """
@@ -191,7 +195,18 @@ class JdbcTables(TableStore):
 
     def read(self, target: Target) -> DataFrame:
         df = self.spark.read.jdbc(self.url, self.table(target), properties=self.properties)
-        return df.select(*[df[c].cast(t).alias(c) for c, t in target.columns])
+        found = {c.lower(): t for c, t in df.dtypes}
+        # The database can filter a column only where it is not cast.
+        return df.select(*[(df[c] if found[c] == t else df[c].cast(t)).alias(c) for c, t in target.columns])
+
+    def existing_keys(self, target: Target, rows: DataFrame) -> DataFrame:
+        held = self.read(target).select(*target.key)
+        wanted = rows.select(*target.key).distinct().limit(LOOKUP_KEYS + 1).collect()
+        if len(wanted) > LOOKUP_KEYS:
+            return held
+        for column in target.key:
+            held = held.where(F.col(column).isin({k[column] for k in wanted} - {None}))
+        return held
 
     def _write(self, target: Target, rows: DataFrame, mode: str) -> None:
         (rows.select(*target.column_names).write.format("jdbc")
