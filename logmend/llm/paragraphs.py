@@ -1,27 +1,31 @@
-"""Passages that repeat across documents, from exact seeds extended word by word.
-
-A seed is a run of ``SEED_WORDS`` words.  Where seeds begin depends on their own
-words only: in every ``SPACING`` five-word shingles in a row the one with the
-smallest hash begins one, wherever a writer broke lines.  So any 24 words copied
-into two documents have a whole seed in common there.  The first document with a
-seed keeps it.  Seeds that follow each other in the same two documents form a
-chain, and each chain is extended word by word to both sides against the document
-that keeps it, across single changed words where enough equal words follow.  What
-is found with at least ``PASSAGE_WORDS`` equal words is a repeated passage.
-
-Near copies: two passages of 50 words or more whose sets of five-word shingles
-have a Jaccard similarity of at least 0.8 differ in at most one word in 45, so
-they share a run of 24 words and are always found.
-
-Defined results: null and short texts have no passages; seeds that mostly repeat
-themselves are left to quality rules; repeats inside one document and repeated
-rows do not count as repeats across documents; an empty table gives no rows.
+"""Paragraphs and passages that repeat across documents.
+
+A paragraph is a line of at least ``PARAGRAPH_WORDS`` words; very long lines are
+divided where their own words say so, hence alike in every copy.  Each paragraph
+gets MinHash values of its five-word shingles in ``BANDS`` bands of ``ROWS``
+values.  Two paragraphs with a Jaccard similarity of 0.8 agree in a whole band
+with a probability of 0.975, more similar ones more often.  Paragraphs that do are
+compared by the exact similarity of their shingle sets, and links of at least
+``MIN_SIMILARITY`` join them into components.  The first document of a component,
+by id, keeps its paragraph.
+
+Equal paragraphs are collapsed before bands are compared.  A bucket passes on just
+enough links to join what belongs together; one with very many different
+paragraphs is cut into parts, and every two parts meet in a task of their own.
+
+A passage copied into the middle of another paragraph makes no similar paragraph.
+``shared_runs`` finds those, and both results are joined here.
+
+Defined results: null and short texts have no paragraphs; repeats inside one
+document and repeated rows do not count as repeats across documents; an empty
+table gives no rows.
 """
 
 from __future__ import annotations
 
 import re
-from itertools import groupby
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,159 +34,149 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from logmend.llm.common import per_row, small, stored, unused
-from logmend.sources.tables import read_table, spread
+from logmend.llm.common import meetings, per_row, stored, unused
+from logmend.llm.components import connected_components
+from logmend.llm.shared_runs import keyed, mixed, shared_passages, word_hashes
+from logmend.sources.tables import read_table
 
-PASSAGE_WORDS = 20
-SEED_WORDS = 12
-SPACING = 13
+PARAGRAPH_WORDS = 20
 SHINGLE_WORDS = 5
-# Words beside a chain that are compared: up to 12 before the next seed's run, a
-# changed word, and a rest too short for a seed of its own.
-REACH = 40
-# Equal words that outweigh a changed one.
-CHANGE_COST = 4
+MIN_SIMILARITY = 0.8
+BANDS, ROWS = 7, 4
+# Lines of more words are divided at one in CUT_EVERY of their shingles.
+LONG_LINE, CUT_EVERY = 250, 64
+# Different paragraphs of one bucket that a task compares.
+PART_SIZE = 4000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-FACTORS = np.random.default_rng(11).integers(0, 2**63, 32, np.uint64) * 2 + 1
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    x = (x ^ (x >> np.uint64(32))) * FACTORS[0]
-    return x ^ (x >> np.uint64(29))
-
-
-def word_hashes(text: bytes | None) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, (text or b"").lower().split()), np.uint64)
-
-
-def seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """First words of a text's seeds and their content hashes."""
-    words = word_hashes(text)
-    if len(words) < PASSAGE_WORDS:
-        return np.zeros(0, np.int64), words[:0]
-    found, size = mixed(sliding_window_view(words, SHINGLE_WORDS) @ FACTORS[1:1 + SHINGLE_WORDS]), SEED_WORDS - SHINGLE_WORDS + 1
-    views = sliding_window_view(found, min(SPACING, len(found)))
-    starts = np.unique(views.argmin(1) + np.arange(len(views)))
-    starts = starts[starts <= len(found) - size]
-    own = found[starts[:, None] + np.arange(size)]
-    varied = (np.diff(np.sort(own, 1), axis=1) != 0).sum(1) + 1 >= size // 2
-    return starts[varied], mixed(own[varied] @ FACTORS[6:6 + size])
-
-
-def seed_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, start, content`` for every seed."""
+SHINGLE_FACTORS, ROW_FACTORS, BAND_FACTORS = (
+    np.random.default_rng(17).integers(0, 2**63, (3, BANDS * ROWS), np.uint64) * 2 + 1)
+PLACE = ["doc_id", "doc_key", "start", "n_words", "content"]
+BAND_NAMES = [f"band_{i}" for i in range(BANDS)]
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """A hash for every run of five words."""
+    if len(words) < SHINGLE_WORDS:
+        return words[:0]
+    return mixed(sliding_window_view(words, SHINGLE_WORDS) @ SHINGLE_FACTORS[:SHINGLE_WORDS])
+
+
+def paragraphs(text: bytes | None) -> tuple[np.ndarray, ...]:
+    """First words, numbers of words, content hashes and band values (a row per
+    band) of a text's paragraphs."""
+    lines = [line.split() for line in (text or b"").lower().split(b"\n")]
+    words = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(lines)), np.uint64)
+    runs, sizes = shingles(words), np.array([len(line) for line in lines])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    if sizes.max() > LONG_LINE:
+        cuts = np.flatnonzero(runs % np.uint64(CUT_EVERY) == 0)
+        starts = np.r_[starts, cuts[sizes[np.searchsorted(ends, cuts, "right")] > LONG_LINE]]
+    starts = np.unique(starts)
+    sizes = np.diff(np.r_[starts, len(words)])
+    starts, sizes = starts[sizes >= PARAGRAPH_WORDS], sizes[sizes >= PARAGRAPH_WORDS]
+    if not len(starts):
+        return starts, sizes, words[:0], np.zeros((BANDS, 0), np.uint64)
+    contents = [xxh3_64_intdigest(words[a:a + n].tobytes()) for a, n in zip(starts, sizes)]
+    # Every second stretch lies between two paragraphs.
+    runs, bounds = np.r_[runs, runs[:1]], np.stack([starts, starts + sizes - SHINGLE_WORDS + 1], 1).ravel()
+    bands = []
+    for own in np.split(np.arange(BANDS * ROWS), BANDS):
+        least = np.minimum.reduceat(runs * ROW_FACTORS[own, None], bounds, axis=1)[:, ::2]
+        bands.append(mixed((mixed(least) * BAND_FACTORS[own, None]).sum(0)))
+    return starts, sizes, np.array(contents, np.uint64), np.stack(bands)
+
+
+def paragraph_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, doc_key, start, n_words, content`` and a column per band for every
+    paragraph."""
     def run(batches):
         for batch in batches:
-            parts = [seeds(t) for t in batch.column(2).to_pylist()]
+            parts = [paragraphs(t) for t in batch.column(2).to_pylist()]
             n = [len(p[0]) for p in parts]
             if sum(n):
-                starts, contents = (np.concatenate(x) for x in zip(*parts))
+                starts, sizes, contents, bands = (np.concatenate(x, -1) for x in zip(*parts))
                 rows = pa.array(np.repeat(np.arange(len(n)), n))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(rows), batch.column(1).take(rows),
-                    pa.array(starts.astype(np.int32)), pa.array(contents.view(np.int64))],
-                    names=["doc_id", "doc_key", "start", "content"])
-
-    return keyed(docs).mapInArrow(run, "doc_id long, doc_key long, start int, content long")
-
-
-def keyed(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"),
-                              F.col("text").cast("binary").alias("text")))
-
-
-def chained(inputs):
-    """Chains of seeds that follow each other in a document and its keeper."""
-    for *pair, shift, starts in inputs:
-        first = last = None
-        for start in sorted(starts):
-            if first is not None and start - last > SEED_WORDS:
-                yield *pair, first, first - shift, last + SEED_WORDS - first
-                first = None
-            first, last = start if first is None else first, start
-        yield *pair, first, first - shift, last + SEED_WORDS - first
-
-
-def reach(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
-    """How far two runs of words go together from their beginning, across changed
-    words that enough equal ones follow, and how many words are equal before the
-    first change."""
-    n = min(len(own), len(other))
-    same = own[:n] == other[:n]
-    score = np.cumsum(np.where(same, 1, -CHANGE_COST))
-    exact = n if same.all() else int(same.argmin())
-    return (int(score.argmax()) + 1 if n and score.max() > 0 else 0), exact
-
-
-def shared_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, start, n_words, first_doc_id, first_key, first_start`` for
-    every passage of ``docs`` (``doc_id``, ``text``) that an earlier document, by id,
-    keeps."""
-    table = stored(seed_table(docs), "seeds")
-    first = stored(table.groupBy("content").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key", "start")).alias("first"),
-        F.min("doc_key").alias("lo"), F.max("doc_key").alias("hi")).where("lo <> hi").select(
-        "content", F.col("first.doc_id").alias("first_doc_id"), F.col("first.doc_key").alias("first_key"),
-        F.col("first.start").alias("first_start")), "first-places")
-    ids = ["doc_id", "doc_key", "first_doc_id", "first_key"]
-    # Sorted and merged at every size: the table of first places grows with the corpus.
-    chains = stored(table.join(first.hint("merge"), "content").where("doc_key <> first_key").groupBy(
-        *ids, (F.col("start") - F.col("first_start")).alias("shift")).agg(F.collect_set("start").alias("starts")).mapInArrow(
-        per_row(chained, [*ids, "start", "first_start", "n_words"], [pa.int64()] * 4 + [pa.int32()] * 3),
-        "doc_id long, doc_key long, first_doc_id long, first_key long, start int, first_start int, n_words int"), "chains")
-
-    def beside(inputs):
-        for key, text, places in inputs:
+                    batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts.astype(np.int32)),
+                    pa.array(sizes.astype(np.int32)), *(pa.array(c.view(np.int64)) for c in (contents, *bands))],
+                    names=[*PLACE, *BAND_NAMES])
+        pa.default_memory_pool().release_unused()
+
+    return keyed(docs).mapInArrow(run, "doc_id long, doc_key long, start int, n_words int, content long, "
+                                  + ", ".join(f"{b} long" for b in BAND_NAMES))
+
+
+def similar(inputs):
+    """Links that join all similar paragraphs of each bucket, from rows ``bucket,
+    content, shingles`` in the order of their buckets."""
+    for _, rows in groupby(inputs, itemgetter(0)):
+        groups = []
+        for content, own in {c: frozenset(np.frombuffer(s, np.uint64).tolist()) for _, c, s in rows}.items():
+            apart, joined = [], [(content, own)]
+            for group in groups:
+                partner = next((c for c, other in group if alike(own, other)), None)
+                if partner is None:
+                    apart.append(group)
+                else:
+                    yield content, partner
+                    joined = group + joined
+            groups = [*apart, joined]
+
+
+def alike(one: frozenset, other: frozenset) -> bool:
+    """Whether the Jaccard similarity of two sets reaches ``MIN_SIMILARITY``."""
+    few, many = sorted((len(one), len(other)))
+    if few < MIN_SIMILARITY * many:
+        return False
+    common = len(one & other)
+    return common >= MIN_SIMILARITY * (few + many - common)
+
+
+def similar_paragraphs(docs: DataFrame, table: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """``a, b``: links that connect the contents of all similar paragraphs in
+    ``table``, which holds the paragraphs of ``docs``."""
+    different = stored(table.dropDuplicates(["content"]).drop("doc_id"), "different-paragraphs")
+    entries = different.select(F.explode(F.array(*(
+        F.xxhash64(F.lit(i), b) for i, b in enumerate(BAND_NAMES)))).alias("bucket"), "content")
+    shared = stored(entries.groupBy("bucket").agg(F.min("content").alias("lo"), F.max("content").alias("hi"))
+                    .where("lo <> hi").select("bucket"), "shared-bands")
+    met = stored(entries.join(shared, "bucket", "left_semi"), "band-members")
+
+    def sets(inputs):
+        for text, places in inputs:
             words = word_hashes(text)
             for p in places:
-                a, b = p["first_start"], p["first_start"] + p["n_words"]
-                yield key, a, p["n_words"], words[max(0, a - REACH):a].tobytes(), words[b:b + REACH].tobytes()
-
-    at = ["first_key", "first_start", "n_words"]
-    places = stored(chains.select(*at).distinct().groupBy("first_key").agg(
-        F.collect_list(F.struct("first_start", "n_words")).alias("places")), "kept-places")
-    kept = keyed(docs).join(small(places.select("first_key")), F.col("doc_key") == F.col("first_key"), "left_semi").join(
-        places, F.col("doc_key") == F.col("first_key")).select("first_key", "text", "places").mapInArrow(per_row(
-            beside, [*at, "before", "after"], [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]),
-        "first_key long, first_start int, n_words int, before binary, after binary").dropDuplicates(at)
-    found = chains.join(kept, at).groupBy("doc_key").agg(F.collect_list(F.struct(
-        "doc_id", "first_doc_id", "first_key", "start", "first_start", "n_words", "before", "after")).alias("chains"))
-
-    def extended(inputs):
-        for key, text, chains in inputs:
-            words, spans = word_hashes(text), set()
-            for c in chains:
-                a, b = c["start"], c["start"] + c["n_words"]
-                left, equal_left = reach(words[max(0, a - REACH):a][::-1], np.frombuffer(c["before"], np.uint64)[::-1])
-                right, equal_right = reach(words[b:b + REACH], np.frombuffer(c["after"], np.uint64))
-                if equal_left + c["n_words"] + equal_right >= PASSAGE_WORDS:
-                    spans.add((c["first_key"], c["start"] - c["first_start"], a - left, b + right, c["first_doc_id"]))
-            # Chains on both sides of a changed word reach into each other.
-            order = lambda s: (s[0], s[1])
-            for (first_key, shift), own in groupby(sorted(spans, key=lambda s: s[:4]), key=order):
-                own = list(own)
-                start, end = own[0][2:4]
-                for _, _, a, b, _ in own[1:]:
-                    if a > end:
-                        yield chains[0]["doc_id"], key, start, end - start, own[0][4], first_key, start - shift
-                        start = a
-                    end = max(end, b)
-                yield chains[0]["doc_id"], key, start, end - start, own[0][4], first_key, start - shift
-
-    found = stored(found, "extensions")
-    names = ["doc_id", "doc_key", "start", "n_words", "first_doc_id", "first_key", "first_start"]
-    return keyed(docs).join(small(found.select("doc_key")), "doc_key", "left_semi").join(found, "doc_key").select(
-        "doc_key", "text", "chains").mapInArrow(per_row(
-            extended, names, [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]),
-        "doc_id long, doc_key long, start int, n_words int, first_doc_id long, first_key long, first_start int").distinct()
+                yield p["content"], np.unique(shingles(words[p["start"]:p["start"] + p["n_words"]])).tobytes()
 
+    places = stored(different.join(met.select("content").distinct(), "content", "left_semi").groupBy("doc_key").agg(
+        F.collect_list(F.struct("start", "n_words", "content")).alias("places")), "compared-places")
+    compared = stored(keyed(docs).join(places, "doc_key").select("text", "places").mapInArrow(
+        per_row(sets, ["content", "shingles"], [pa.int64(), pa.binary()]), "content long, shingles binary")
+        .dropDuplicates(["content"]), "shingle-sets")
+    return meetings(met, "content", part_size).join(compared, "content").select("bucket", "content", "shingles").repartition(
+        "bucket").sortWithinPartitions("bucket").mapInArrow(
+        per_row(similar, ["a", "b"], [pa.int64()] * 2), "a long, b long")
 
-def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+
+def near_paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id, doc_key, start, n_words, component, first_doc_id, removed`` for every
-    passage of ``docs`` (``doc_id``, ``text``) that several documents share; ``start``
-    is its first word.  ``removed`` is false in the document that keeps it, whose
-    passage gives the ``component``."""
+    paragraph of ``docs`` (``doc_id``, ``text``) with an equal or similar one in
+    another document."""
+    table = stored(paragraph_table(docs), "paragraphs")
+    groups = connected_components(similar_paragraphs(docs, table)).select(F.col("node").alias("content"), "root")
+    placed = table.select(*PLACE).join(groups, "content", "left").withColumn("component", F.coalesce("root", "content"))
+    first = placed.groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "doc_key")).alias("first"),
+        F.min("doc_key").alias("lo"), F.max("doc_key").alias("hi")).where("lo <> hi").select("component", "first")
+    return placed.join(first, "component").select(
+        "doc_id", "doc_key", "start", "n_words", "component", F.col("first.doc_id").alias("first_doc_id"),
+        (F.col("doc_key") != F.col("first.doc_key")).alias("removed"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The columns of ``near_paragraphs`` for every run of words that several documents
+    share.  The run in the document that keeps it gives the ``component``."""
     found = stored(shared_passages(docs), "passages").withColumn(
         "component", F.xxhash64("first_key", "first_start", "n_words"))
     kept = found.select(F.col("first_doc_id").alias("doc_id"), F.col("first_key").alias("doc_key"),
@@ -192,10 +186,18 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
                         F.lit(True).alias("removed")).unionByName(kept)
 
 
+def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+    """Near paragraphs and shared runs of ``docs`` (``doc_id``, ``text``) with their
+    ``kind``; ``start`` is the first word and ``removed`` is false in the document that
+    keeps the passage."""
+    return near_paragraphs(docs).withColumn("kind", F.lit("paragraph")).unionByName(
+        repeated_runs(docs).withColumn("kind", F.lit("run")))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that several documents share, with the document that keeps it."""
     return repeated_paragraphs(read_table(spark, data_dir, "documents")).drop("doc_key").select(
-        "doc_id", "start", "n_words", "component", "first_doc_id", "removed")
+        "doc_id", "start", "n_words", "component", "first_doc_id", "removed", "kind")
 
 
 def without(text: bytes, passages: list) -> bytes:
@@ -213,7 +215,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages left in one document only; a document
     without any words left goes.  ``n_chars`` follows the text."""
     key, passages = unused(docs, "_key"), unused(docs, "_passages")
-    found = shared_passages(docs).groupBy(F.col("doc_key").alias(key)).agg(
+    found = near_paragraphs(docs).where("removed").select("doc_key", "start", "n_words").union(
+        shared_passages(docs).select("doc_key", "start", "n_words")).groupBy(F.col("doc_key").alias(key)).agg(
         F.collect_list(F.struct("start", "n_words")).alias(passages))
 
     joined = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left")
