@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime, timedelta
 
 import pandas as pd
 
-from logmend.streaming import groups, jobs, pairing
+from logmend.streaming import consumer, groups, jobs, pairing
 from tests import model
 from tests.test_busy_keys import Value, frames
 
 KEYS = 2000
+START = datetime(2026, 3, 1)
+RECORDS = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
 ONCE = {"availableNow": True}
 
 
@@ -23,6 +26,13 @@ def state_rows(spark, path, name, variable):
     return spark.read.format("statestore").option("stateVarName", variable).load(str(path / name)).count()
 
 
+def records(spark, tag, first_offset):
+    """Made-up topic records, one per key."""
+    return spark.createDataFrame(
+        [(0, first_offset + i, START + timedelta(seconds=first_offset // KEYS), str(i).encode(), f"{tag},{i},x,y,z".encode())
+         for i in range(KEYS)], RECORDS)
+
+
 def test_a_group_pairs_each_key_by_itself():
     random.seed(1)
     # Made-up halves of eight accounts, with repeats.
@@ -50,3 +60,16 @@ def test_pairing_keeps_many_keys_in_few_groups(spark, tmp_path):
         run(pairing.pair_stream(jobs.read_folder_stream(spark, str(tmp_path / "in"), schema)), tmp_path, "pairs")
         assert state_rows(spark, tmp_path, "pairs", "pending") == (0 if i else groups.KEY_GROUPS)
     assert spark.read.parquet(str(tmp_path / "pairs-out")).where("master_line = concat('고객,', key)").count() == KEYS
+
+
+def test_consumer_hands_on_all_halves_of_few_groups(spark, tmp_path):
+    jobs.use_rocksdb(spark)
+    pending = None
+    for i, tag in enumerate(("고객", "고객상세")):
+        records(spark, tag, i * KEYS).write.parquet(str(tmp_path / f"in-{i}/0"))
+        steps = consumer.consumer_steps(jobs.read_folder_stream(spark, str(tmp_path / f"in-{i}"), RECORDS), pending=pending)
+        run(steps, tmp_path, f"job-{i}")
+        assert state_rows(spark, tmp_path, f"job-{i}", "pending") == (0 if i else groups.KEY_GROUPS)
+        pending = consumer.pending_lines(spark, str(tmp_path / f"job-{i}"))
+        assert pending.count() == (0 if i else KEYS)
+    assert spark.read.parquet(str(tmp_path / "job-1-out")).where("master_line is not null and reason is null").count() == KEYS
