@@ -17,26 +17,31 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from logmend.functions import fields as fl
 from logmend.operators import routing
 from logmend.sources import topic as tp
+from logmend.streaming.groups import KEY_GROUPS, group_of
 from logmend.streaming.jobs import use_rocksdb
 
 MAX_WAIT_S = 24 * 60 * 60
 
 LINE = StructType([
-    StructField("us", LongType()), StructField("seq", LongType()), StructField("line", StringType()),
+    StructField("us", LongType()), StructField("seq", LongType()),
+    StructField("route", IntegerType()), StructField("key", StringType()), StructField("line", StringType()),
     StructField("master", BooleanType()), StructField("standalone", BooleanType())])
 
 # The first master and detail line of a round; an empty line stands for none.
 ROUND = StructType([
+    StructField("route", IntegerType()), StructField("key", StringType()),
     StructField("start_us", LongType()),
     StructField("master_us", LongType()), StructField("master_line", StringType()),
     StructField("standalone", BooleanType()),
     StructField("detail_us", LongType()), StructField("detail_line", StringType())])
 
+OPEN = StructType([StructField("lines", ArrayType(LINE)), StructField("rounds", ArrayType(ROUND))])
+
 JOINED = StructType([
     StructField("route", IntegerType()), StructField("key", StringType()),
     StructField("master_us", LongType()), StructField("master_line", StringType()),
@@ -44,72 +49,68 @@ JOINED = StructType([
 
 
 class RoundProcessor(StatefulProcessor):
-    """Rounds of one ``(route, key)``."""
+    """Rounds of a group of keys (see :mod:`logmend.streaming.groups`)."""
 
     def __init__(self, max_wait_us: int):
         self.max_wait_us = max_wait_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.buffer = handle.getListState("buffer", LINE)
-        self.round = handle.getValueState("round", ROUND)
+        self.open = handle.getValueState("open", OPEN)
 
-    def _advance(self, key, watermark_ms: int, new: list) -> Iterator[pd.DataFrame]:
+    def _advance(self, watermark_ms: int, new: list) -> Iterator[pd.DataFrame]:
         final_us = watermark_ms * 1000
-        lines = sorted([*(tuple(x) for x in self.buffer.get()), *(x for x in new if x[0] >= final_us)])
-        current = tuple(self.round.get()) if self.round.exists() else None
+        buffered, held = self.open.get() if self.open.exists() else ((), ())
+        lines = sorted([*(tuple(x) for x in buffered), *(x for x in new if x[0] >= final_us)])
+        rounds = {(route, key): tuple(rest) for route, key, *rest in held}
         out = []
 
-        def close() -> None:
-            _, master_us, master, standalone, detail_us, detail = current
+        def close(key: tuple) -> None:
+            _, master_us, master, standalone, detail_us, detail = rounds.pop(key)
             if master and detail:
-                out.append((int(key[0]), key[1], master_us, master, detail_us, detail))
+                out.append((*key, master_us, master, detail_us, detail))
             elif master and standalone:
-                out.append((int(key[0]), key[1], master_us, master, None, None))
+                out.append((*key, master_us, master, None, None))
 
         waiting = [x for x in lines if x[0] >= final_us]
-        for us, _, line, master, standalone in lines[:len(lines) - len(waiting)]:
-            if current and us > current[0] + self.max_wait_us:
-                close()
-                current = None
-            current = current or (us, 0, "", False, 0, "")
+        for us, _, route, k, line, master, standalone in lines[:len(lines) - len(waiting)]:
+            key = route, k
+            if key in rounds and us > rounds[key][0] + self.max_wait_us:
+                close(key)
+            current = rounds.get(key, (us, 0, "", False, 0, ""))
             if master and not current[2]:
                 current = (current[0], us, line, standalone, *current[4:])
             elif not master and not current[5]:
                 current = (*current[:4], us, line)
-        if current and current[0] + self.max_wait_us < final_us:
-            close()
-            current = None
+            rounds[key] = current
+        for key in [k for k, r in rounds.items() if r[0] + self.max_wait_us < final_us]:
+            close(key)
 
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if waiting:
-            self.buffer.put(waiting)
-        else:
-            self.buffer.clear()
-        if current:
-            self.round.update(current)
-            self.handle.registerTimer((current[0] + self.max_wait_us) // 1000 + 1)
+        if waiting or rounds:
+            self.open.update((waiting, [(*k, *r) for k, r in rounds.items()]))
+            # No round ends before the earliest line has waited its time.
+            first_us = min([x[0] for x in waiting[:1]] + [r[0] for r in rounds.values()])
+            self.handle.registerTimer((first_us + self.max_wait_us) // 1000 + 1)
         else:
-            self.round.clear()
-            if waiting:
-                self.handle.registerTimer(waiting[0][0] // 1000 + 1)
+            self.open.clear()
         if out:
             yield pd.DataFrame(out, columns=JOINED.fieldNames(), dtype=object)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = [(int(us), int(seq), line, bool(master), bool(standalone)) for frame in rows
-               for us, seq, line, master, standalone in zip(*(frame[c] for c in LINE.fieldNames()))]
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), new)
+        new = [x for frame in rows for x in zip(*(frame[c].tolist() for c in LINE.fieldNames()))]
+        yield from self._advance(timerValues.getCurrentWatermarkInMs(), new)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, timerValues.getCurrentWatermarkInMs(), [])
+        yield from self._advance(timerValues.getCurrentWatermarkInMs(), [])
 
     def close(self) -> None:
         pass
 
 
-def first_of_each_role(records: DataFrame, max_wait_s: int = MAX_WAIT_S, delay: str = "20 seconds") -> DataFrame:
+def first_of_each_role(records: DataFrame, max_wait_s: int = MAX_WAIT_S, delay: str = "20 seconds",
+                       key_groups: int = KEY_GROUPS) -> DataFrame:
     """``route, key, master_ts, master_line, detail_ts, detail_line`` per round of a
     stream of topic records (Kafka's columns) that come up to ``delay`` late.
     Ordinary accounts need no detail line."""
@@ -121,7 +122,7 @@ def first_of_each_role(records: DataFrame, max_wait_s: int = MAX_WAIT_S, delay:
     lines = routing.pairable_lines(routing.parse_lines(decoded)).where(F.col("tag").isin(*fl.ROUTE_OF_TAG)).select(
         "timestamp", "route", F.col("_wire_key").alias("key"), F.unix_micros("timestamp").alias("us"),
         "seq", "line", master.alias("master"), "standalone")
-    joined = lines.groupBy("route", "key").transformWithStateInPandas(
+    joined = lines.select(group_of(key_groups), "*").groupBy("key_group").transformWithStateInPandas(
         statefulProcessor=RoundProcessor(max_wait_s * 1_000_000), outputStructType=JOINED,
         outputMode="Append", timeMode="EventTime")
     return joined.select("route", "key", F.timestamp_micros("master_us").alias("master_ts"), "master_line",

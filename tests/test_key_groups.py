@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pandas as pd
 
-from logmend.streaming import consumer, groups, jobs, pairing
+from logmend.streaming import consumer, groups, jobs, pairing, roles
 from tests import model
 from tests.test_busy_keys import Value, frames
 
@@ -73,3 +73,11 @@ def test_consumer_hands_on_all_halves_of_few_groups(spark, tmp_path):
         pending = consumer.pending_lines(spark, str(tmp_path / f"job-{i}"))
         assert pending.count() == (0 if i else KEYS)
     assert spark.read.parquet(str(tmp_path / "job-1-out")).where("master_line is not null and reason is null").count() == KEYS
+
+
+def test_role_join_keeps_many_keys_in_few_groups(spark, tmp_path):
+    for i, tag in enumerate(("고객", "고객상세")):
+        records(spark, tag, i * KEYS).write.parquet(str(tmp_path / f"in/{i}"))
+        stream = jobs.read_folder_stream(spark, str(tmp_path / "in"), RECORDS)
+        roles.start_role_join(stream, str(tmp_path / "out"), str(tmp_path / "roles"), ONCE).awaitTermination()
+        assert state_rows(spark, tmp_path, "roles", "open") == groups.KEY_GROUPS
