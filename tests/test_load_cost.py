@@ -7,9 +7,9 @@ from threading import Barrier
 from pyspark.sql import functions as F
 
 from logmend.functions import casts
-from logmend.operators import entities
+from logmend.operators import entities, loading
 from logmend.plans import tables, topic
-from logmend.sources.targets import ParquetTables
+from logmend.sources.targets import ParquetTables, RankedTables
 from logmend.streaming.consumer import TableLoader
 from tests.test_topic_loads import RECORDS, record
 
@@ -58,3 +58,19 @@ def test_micro_batch_loads_the_tables_at_the_same_time(spark, tmp_path):
     assert [r.cust_nm for r in store.read(entities.CUSTOMER).collect()] == ["a"]
     assert [tuple(r)[:3] for r in side.read_side("rejected_lines").collect()] == [(4, "bad", "no_key")]
     assert [(r.key, r.reason) for r in side.read_side("rejected_pairs").collect()] == [("8", "missing_field")]
+
+
+def test_load_does_not_aggregate_the_stored_rows(spark, tmp_path):
+    written = []
+
+    class Watched(RankedTables):
+        def _write(self, target, rows, mode):
+            written.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            super()._write(target, rows, mode)
+
+    store = Watched(spark, str(tmp_path))
+    store.create(entities.CUSTOMER, spark.createDataFrame([("1", "prior", "", "", "")], entities.CUSTOMER.ddl))
+    rows = spark.createDataFrame([("1", "x", "", "", ""), ("2", "y", "", "", "")], entities.CUSTOMER.ddl)
+    store.load(entities.CUSTOMER, rows.withColumn("rank", loading.rank(loading.TOPIC, F.lit(0), F.lit(1))))
+    assert written[-1].count("Aggregate") == 1
+    assert {r.cust_no: r.cust_nm for r in store.read(entities.CUSTOMER).collect()} == {"1": "prior", "2": "y"}
