@@ -48,8 +48,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if ids is None:
                 store.create_dir(root, recursive=True)
                 ids = store.open_output_stream(f"{root}/{name}.ids")
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                tokens = np.frombuffer(next(iter(encode_texts([text], tokenizer, end_id))), "<u4")
+            doc_ids, texts = (c.to_pylist() for c in batch.columns)
+            for doc_id, encoded in zip(doc_ids, encode_texts(texts, tokenizer, end_id)):
+                tokens = np.frombuffer(encoded, "<u4")
                 ids.write(tokens.astype(width).tobytes())
                 docs_seen.append(NO_ID if doc_id is None else doc_id)
                 sizes.append(len(tokens))

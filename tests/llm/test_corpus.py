@@ -48,6 +48,24 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == want
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_taken_together_keep_their_own_ids(name):
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = [None, "", *("".join(random.choices(" \n\t\xa0ab'sS.!90_=\u0338É́Σİß×÷ªя漢", k=random.randint(0, 14)))
+                         for _ in range(3000)), " 0", "a 0 b", "end. ", None]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids_of(texts)] == want
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_of_many_texts_share_calls_to_the_tokenizer(name):
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    sent, encode = [], encoder._encode
+    encoder._encode = lambda texts: sent.extend(texts) or encode(texts)
+    list(encoder.ids_of([words(50) for _ in range(100)]))
+    assert len(sent) < 200
+
+
 def test_token_files_give_back_every_document(spark, docs, no_docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, f"file://{tmp_path}/a", path)
