@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
     cut only if longer than ``max_tokens``; then every piece but the first is
     full.  ``ids`` holds little-endian unsigned 32-bit integers."""
     def rows(inputs):
-        for doc_id, text in inputs:
-            ids = next(iter(encode_texts([text], tokenizer, end_id)))
-            n = len(ids) // 4
-            first = (n - 1) % max_tokens + 1
-            cuts = [0, *range(first, n + 1, max_tokens)]
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                yield doc_id, k, a, b - a, ids[4 * a:4 * b]
+        for group in batched(inputs, 2000):
+            for (doc_id, _), ids in zip(group, encode_texts((text for _, text in group), tokenizer, end_id)):
+                n = len(ids) // 4
+                first = (n - 1) % max_tokens + 1
+                cuts = [0, *range(first, n + 1, max_tokens)]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    yield doc_id, k, a, b - a, ids[4 * a:4 * b]
 
     return spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).mapInArrow(
         per_row(rows, ["doc_id", "piece", "start", "length", "ids"],
